@@ -1,17 +1,35 @@
 """The jobs of a warehouse of school records.
 
-A job takes a session and `data_dir`, the folder of the input tables, and returns its result as a
-DataFrame. Jobs that store tables also take `lake_dir`; without it they use a fresh folder in the
-shared workspace. A `.sql` file with a job's name states the same result in plain DuckDB SQL, and
-the tests hold the job to it.
+A job is a function that takes a session first and returns its result as a DataFrame. Most read
+`data_dir`, the folder of the input tables. Those that store tables also take `lake_dir`; without
+it they use a fresh folder in the shared workspace. A `.sql` file with a job's name states the same
+result in plain DuckDB SQL, and the tests hold the job to it.
 """
 
+import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 from pathlib import Path
 
+from pyspark.sql import DataFrame
 
-def equivalent_sql(job: Callable) -> str | None:
+Job = Callable[..., DataFrame]
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job in this package, by name."""
+    jobs = {}
+    for found in pkgutil.walk_packages(__path__, f"{__name__}."):
+        module = importlib.import_module(found.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == found.name and not name.startswith("_")
+            if is_own and list(inspect.signature(function).parameters)[:1] == ["spark"]:
+                jobs[name] = function
+    return jobs
+
+
+def equivalent_sql(job: Job) -> str | None:
     """The DuckDB query that states the job's result, if one can."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

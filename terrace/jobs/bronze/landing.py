@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.functions.compare import any_of, holds
+from terrace.functions.compare import all_of, any_of, holds
 from terrace.functions.dates import moment, utc_now
 from terrace.functions.hashing import folder_name
 from terrace.functions.parsing import strict_date
@@ -138,6 +138,10 @@ def clear_blank_emails(students: LakeTable) -> int:
     return students.replace(students.read().withColumn("email", blank_to_null("email")))
 
 
+def enrollment_load_events(run_log: DataFrame) -> DataFrame:
+    return run_log.where(all_of(F.col(name) == value for name, value in ENROLLMENT_LOAD.items()))
+
+
 def pending_batch_load(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
@@ -147,9 +151,7 @@ def pending_batch_load(
     nothing to load, and reports each batch it has stored, with what the given log said about it.
     """
     inputs, lake = Inputs(spark, data_dir), Lake(spark, lake_dir)
-    given_log = inputs["run_log"]
-    for column, value in ENROLLMENT_LOAD.items():
-        given_log = given_log.where(F.col(column) == value)
+    given_log = enrollment_load_events(inputs["run_log"])
     log = lake.seeded("logs/enrollment_batches", given_log)
     bronze = lake.table("bronze/enrollment_batches", partition_by="batch")
     while load_pending_batches(inputs["source_enrollments"], log, bronze):

@@ -109,11 +109,15 @@ class Warehouse:
         return stage_enrollment_link(self.lake, *map(self.lake.read, names)).publish()
 
     def _build_key_dimension(self, entity: str) -> int:
-        return stage_dimension(self.lake, entity, self._hub_keys(entity)).publish()
+        return self._publish_dimension(entity, self._hub_keys(entity))
 
     def _build_dimension(self, entity: str) -> int:
         rows = self._hub_keys(entity).join(self._latest_state(entity), HUBS[entity].key, "left")
-        return stage_dimension(self.lake, entity, rows).publish()
+        return self._publish_dimension(entity, rows)
+
+    def _publish_dimension(self, entity: str, rows: DataFrame) -> int:
+        table = self.lake.table(f"gold/dim_{entity}")
+        return stage_dimension(table, rows, HUBS[entity].key).publish()
 
     def _build_fact(self) -> int:
         enrollments = materialize(self._latest_state("enrollment"))
@@ -138,7 +142,10 @@ def enrollment_report(lake: Lake) -> DataFrame:
         lake.read("gold/fact_enrollment")
         .where("dim_student_id IS NOT NULL AND dim_school_id IS NOT NULL")
         .groupBy("dim_school_id", "enrollment_status")
-        .agg(F.expr("count(*) AS enrollments"), F.expr("count(DISTINCT dim_student_id) AS students"))
+        .agg(
+            F.count("*").alias("enrollments"),
+            F.count_distinct("dim_student_id").alias("students"),
+        )
     )
     return balanced_join(counts, lake.read("gold/dim_school"), "dim_school_id").select(
         "school_id", "enrollment_status", "school_name", "enrollments", "students"

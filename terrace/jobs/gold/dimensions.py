@@ -11,24 +11,24 @@ from terrace.jobs.silver.model import HUB_SCHOOL, HUB_STUDENT, with_vault_keys
 from terrace.operators import checks
 from terrace.operators.latest import latest_per_key
 from terrace.operators.surrogate import number_new_keys, number_rows
-from terrace.sources.lake import Lake, StagedWrite
+from terrace.sources.lake import Lake, LakeTable, StagedWrite
 from terrace.sources.workspace import materialize
 
 STUDENT_ATTRIBUTES = ("first_name", "last_surname", "email")
 SCHOOL_ATTRIBUTES = ("school_name", "address", "district_id")
 
 
-def stage_dimension(lake: Lake, entity: str, rows: DataFrame) -> StagedWrite:
-    """Stage `gold/dim_<entity>` from one row per `<entity>_id`, and check its surrogate keys."""
-    id_column = f"dim_{entity}_id"
-    dimension = number_rows(rows, [f"{entity}_id"], id_column)
-    return lake.table(f"gold/dim_{entity}").stage(dimension, checks=[checks.not_null(id_column)])
+def stage_dimension(table: LakeTable, rows: DataFrame, key: str) -> StagedWrite:
+    """Stage a dimension from one row per key, numbered in `dim_<key>`, and check those numbers."""
+    id_column = f"dim_{key}"
+    return table.stage(number_rows(rows, [key], id_column), checks=[checks.not_null(id_column)])
 
 
 def dim_student_build(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Flatten the student hub and the last loaded demographics into a dimension.
 
-    A student whom the feed never described stays, with `has_demographics` false.
+    A student whom the feed never described stays, with `has_demographics` false. The star schema's
+    `gold/dim_student` lacks those students and so numbers the others differently.
     """
     inputs = Inputs(spark, data_dir)
     known = with_vault_keys(inputs["target_students"])
@@ -40,7 +40,8 @@ def dim_student_build(spark: SparkSession, data_dir: str, lake_dir: str | None =
         .join(demographics.withColumn("has_demographics", F.lit(True)), "student_id", "left")
         .fillna(False, "has_demographics")
     )
-    dimension = stage_dimension(Lake(spark, lake_dir), "student", students)
+    table = Lake(spark, lake_dir).table("gold/dim_hub_student")
+    dimension = stage_dimension(table, students, "student_id")
     dimension.publish()
     return dimension.read()
 
@@ -48,8 +49,8 @@ def dim_student_build(spark: SparkSession, data_dir: str, lake_dir: str | None =
 def dim_school_build(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build the school dimension from the school hub alone."""
     hub = HUB_SCHOOL.new_rows({"source_schools": Inputs(spark, data_dir)["source_schools"]})
-    schools = hub.select("school_id", "load_date")
-    dimension = stage_dimension(Lake(spark, lake_dir), "school", schools)
+    table = Lake(spark, lake_dir).table("gold/dim_hub_school")
+    dimension = stage_dimension(table, hub.select("school_id", "load_date"), "school_id")
     dimension.publish()
     return dimension.read()
 

@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrace.functions.dates import day_of
+from terrace.functions.text import code_word
 from terrace.jobs.gold.dimensions import SCHOOL_ATTRIBUTES, STUDENT_ATTRIBUTES, stage_dimension
 from terrace.jobs.inputs import ENROLLMENT_OWNER, Inputs, starts_after_graduation
 from terrace.jobs.silver.model import with_vault_keys
@@ -19,6 +21,14 @@ from terrace.sources.workspace import materialize
 
 ENROLLMENT_MEASURES = ("enrollment_status", "enrollment_date", "graduation_date")
 
+# Each milestone of an enrollment, and the statuses that reach it.
+MILESTONES = {
+    "registered_on": ("REGISTERED",),
+    "started_on": ("ACTIVE",),
+    "left_on": ("TRANSFERRED", "WITHDRAWN"),
+    "graduated_on": ("GRADUATED",),
+}
+
 _ARRIVAL_DIMENSION = """
     student_key bigint, dim_student_id bigint, arrival_date date, first_used_date date,
     is_placeholder boolean
@@ -54,8 +64,8 @@ def gold_star_build(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     latest = inputs.latest("source_enrollments", *ENROLLMENT_OWNER, *ENROLLMENT_MEASURES)
     dim_student, dim_school, enrollments = run_together(
         spark,
-        lambda: stage_dimension(lake, "student", students),
-        lambda: stage_dimension(lake, "school", schools),
+        lambda: stage_dimension(lake.table("gold/dim_student"), students, "student_id"),
+        lambda: stage_dimension(lake.table("gold/dim_school"), schools, "school_id"),
         lambda: materialize(with_vault_keys(latest)),
     )
     fact = stage_enrollment_fact(lake, enrollments, dim_student.read(), dim_school.read())
@@ -82,6 +92,29 @@ def fact_school_version_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.distinct()
 
 
+def fact_enrollment_lifecycle(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Store an accumulating snapshot: per enrollment, the day it first reached each milestone.
+
+    Questions such as how long registration takes then need no history. `days_to_start` is null
+    unless the enrollment was seen registered and then active.
+    """
+    changes = Inputs(spark, data_dir).keyed("source_enrollments")
+    first_days = (
+        F.min(F.when(F.col("status").isin(*statuses), day_of("modified_at"))).alias(name)
+        for name, statuses in MILESTONES.items()
+    )
+    days_to_start = F.datediff("started_on", "registered_on")
+    lifecycles = (
+        changes.withColumn("status", code_word("enrollment_status"))
+        .groupBy("enrollment_key")
+        .agg(*first_days)
+        .withColumn("days_to_start", F.when(days_to_start >= 0, days_to_start))
+    )
+    return Lake(spark, lake_dir).store("gold/fact_enrollment_lifecycle", lifecycles)
+
+
 def association_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the keys and codes of each school association by readable names."""
     inputs = Inputs(spark, data_dir)

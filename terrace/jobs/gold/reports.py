@@ -12,7 +12,7 @@ from terrace.jobs.inputs import CHANGE_ORDER, ENROLLMENT_KEY, Inputs
 from terrace.operators.joins import balanced_join
 from terrace.operators.periods import merge_periods
 from terrace.operators.scd import pair_states
-from terrace.operators.sequences import value_runs, with_neighbours
+from terrace.operators.sequences import gathered_by_key, value_runs, with_neighbours
 from terrace.sources.lake import Lake
 from terrace.sources.workspace import materialize
 
@@ -69,7 +69,7 @@ def school_monthly_headcount(
     )
     newcomers = F.sum(F.expr("IF(month = period_start, count, 0)"))
     headcounts = (
-        merge_periods(stays, keys, "since", "until", max_gap=1)
+        merge_periods(gathered_by_key(stays, keys), keys, "since", "until", max_gap=1)
         .groupBy("school_id", "period_start", "period_end")
         .count()
         .withColumn("month", F.explode(F.sequence("period_start", "period_end")))
@@ -107,6 +107,33 @@ def school_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def school_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each school's students into the next school year: stayed, moved or gone.
+
+    `gone` counts graduates and leavers alike. In the last year on record that is everybody.
+    """
+    attended = materialize(
+        Inputs(spark, data_dir)["school_associations"]
+        .selectExpr("student_usi", "bigint(school_year) AS year", "school_id")
+        .dropna()
+        .distinct()
+    )
+    next_year = attended.withColumn("year", F.col("year") - 1)
+    same_school = next_year.withColumn("stays", F.lit(True))
+    any_school = next_year.drop("school_id").distinct().withColumn("goes_on", F.lit(True))
+    followed = attended.join(same_school, attended.columns, "left")
+    return (
+        balanced_join(followed, any_school, ["student_usi", "year"], "left")
+        .groupBy("school_id", F.col("year").cast("int").alias("school_year"))
+        .agg(
+            F.expr("count(*) AS students"),
+            F.expr("count(stays) AS stayed"),
+            F.expr("count(goes_on) - count(stays) AS moved"),
+            F.expr("count(*) - count(goes_on) AS gone"),
+        )
+    )
+
+
 def enrollment_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often one enrollment status follows another, and how long the first one lasted.
 

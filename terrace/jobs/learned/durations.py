@@ -72,10 +72,10 @@ def _fit_lines(training: DataFrame) -> DataFrame:
             (F.count("*") / _median("seconds") ** 2).alias("weight"),
         )
     )
-    moments = {"x": "x", "y": "y", "xx": "x * x", "xy": "x * y"}
+    terms = {"x": "x", "y": "y", "xx": "x * x", "xy": "x * y"}
     means = bins.groupBy("step_name").agg(
         F.expr("min(y) / 2 AS least_sec"),
-        *(F.expr(f"sum(weight * {term}) / sum(weight) AS {name}") for name, term in moments.items()),
+        *(F.expr(f"sum(weight * {term}) / sum(weight) AS {name}") for name, term in terms.items()),
     )
     slope = "IF(xx - x * x > 1e-9 * xx, greatest((xy - x * y) / (xx - x * x), 0), 0)"
     return means.withColumn("sec_per_row", F.expr(slope)).selectExpr(

@@ -70,22 +70,25 @@ def _birth_dates(inputs: Inputs) -> DataFrame:
 
 
 def _signs() -> dict[str, Column]:
-    """How a row's values relate, as categories. Which of them point to a fault is learned."""
+    """How a row's values relate, as categories. Which of them point to a fault is learned.
+
+    Stays that are still open are the rule in the current year and rare in the audited ones, so
+    nothing may be learned from that alone: a missing date counts as a date that fits.
+    """
     year = F.col("school_year").cast("bigint")
+    mismatches = {
+        "entry_year": school_year("entry_date") - year,
+        "exit_year": school_year("exit_date") - year,
+        "stay_years": F.floor(F.datediff("exit_date", "entry_date") / 366),
+        "exit_fields": F.expr("int(exit_type_id IS NULL) - int(exit_date IS NULL)"),
+    }
     signs = {
-        "entry_year_offset": _clipped(school_year("entry_date") - year, -1, 1),
-        "exit_year_offset": _clipped(school_year("exit_date") - year, -1, 1),
-        "stay_years": _clipped(F.floor(F.datediff("exit_date", "entry_date") / 366), -1, 1),
+        **{name: F.signum(F.zeroifnull(mismatch)) for name, mismatch in mismatches.items()},
         "age_at_grade_zero": _clipped(year - F.year("born") - F.col("grade_level"), 3, 10),
-        "exit_fields": _filled("exit_date", "exit_type_id"),
-        "key_fields": _filled("student_usi", "school_id", "entry_type_id"),
+        "missing_keys": F.expr("int(student_usi IS NULL) + int(school_id IS NULL)"),
     }
     return {name: F.coalesce(sign.cast("string"), F.lit("unknown")) for name, sign in signs.items()}
 
 
 def _clipped(value: Column, lowest: int, highest: int) -> Column:
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
-
-
-def _filled(*columns: str) -> Column:
-    return F.concat_ws(",", *(F.when(F.isnotnull(name), name) for name in columns))

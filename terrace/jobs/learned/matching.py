@@ -140,7 +140,6 @@ def _weigh_groups(
         balanced_join(shared.withColumn("term", F.explode("terms")), holders, "term")
         .groupBy("match_key", "terms", "matched_usi", "size")
         .agg((1 / (1 + F.exp(-log_odds))).alias("match_probability"))
-        .select(
-            "terms", "matched_usi", "match_probability", F.get(names, "match_key").alias("matched_on")
-        )
+        .withColumn("matched_on", F.get(names, "match_key"))
+        .drop("match_key", "size")
     )

@@ -9,6 +9,8 @@ from terrace.operators.joins import balanced_join
 from terrace.plans.runlog import RUN_KEY, STEP_END, STEP_FAIL, STEP_KEY, is_event
 from terrace.sources.workspace import materialize
 
+STAGES = ("bronze", "silver", "gold")
+
 _DEFINITION_KEY = ("pipeline_name", "step_name")
 _UPSTREAM_KEY = ("pipeline_name", "upstream_step")
 
@@ -43,6 +45,35 @@ def step_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flow_definition_lint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the mistakes in the flow definitions, so that they are fixed before a night's run.
+
+    A step can be 'defined_twice' or 'on_cycle'. Its dependency on `upstream_step` can be
+    'undefined', or point to a 'later_stage' than the step's own.
+    """
+    flow_steps = Inputs(spark, data_dir)["flow_steps"]
+    stage = F.nullif(F.array_position(F.lit(list(STAGES)), F.col("stage_name")), F.lit(0))
+    steps = flow_steps.groupBy(*_DEFINITION_KEY).agg(
+        F.count("*").alias("definitions"), F.min(stage).alias("stage")
+    )
+    upstreams = steps.toDF(*_UPSTREAM_KEY, "upstream_definitions", "upstream_stage")
+    needs = balanced_join(dependencies(flow_steps), steps, _DEFINITION_KEY)
+    needs = balanced_join(needs, upstreams, _UPSTREAM_KEY, "left")
+    bad_needs = needs.selectExpr(
+        *_DEFINITION_KEY,
+        "CASE WHEN upstream_definitions IS NULL THEN 'undefined'"
+        " WHEN upstream_stage > stage THEN 'later_stage' END AS mistake",
+        "upstream_step",
+    )
+    repeated = steps.where("definitions > 1")
+    cyclic = upstream_paths(flow_steps).where("step_name = upstream_step")
+    return (
+        bad_needs.where("mistake IS NOT NULL")
+        .union(repeated.selectExpr(*_DEFINITION_KEY, "'defined_twice'", "NULL"))
+        .union(cyclic.selectExpr(*_DEFINITION_KEY, "'on_cycle'", "NULL"))
+    )
+
+
 def run_failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the steps downstream of a failure that was never made good.
 

@@ -98,6 +98,33 @@ def run_step_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how often a step still finished after one, two, ... failures, to set its retries by.
+
+    Of the `executions` that failed at least `failures` times, `recovered` finished without failing
+    again and `abandoned` never finished nor failed again. The rest went on to fail once more.
+    """
+    executions = (
+        Inputs(spark, data_dir)["run_log"]
+        .dropna(subset=STEP_KEY)
+        .where(is_event(STEP_END, STEP_FAIL))
+        .groupBy(*STEP_KEY)
+        .agg(
+            F.count_distinct(F.when(is_event(STEP_FAIL), F.col("logged_at"))).alias("failures"),
+            F.bool_or(is_event(STEP_END)).alias("finished"),
+        )
+    )
+    # k different failure counts take about k * k / 2 events, so this window is always small.
+    at_least = Window.partitionBy("step_name").orderBy(F.desc("failures"))
+    return (
+        executions.where("failures > 0")
+        .groupBy("step_name", "failures")
+        .agg(F.expr("count_if(finished) AS recovered"), F.expr("count_if(!finished) AS abandoned"))
+        .withColumn("executions", F.sum(F.expr("recovered + abandoned")).over(at_least))
+        .withColumn("recovery_rate", F.expr("recovered / executions"))
+    )
+
+
 def run_slow_steps(
     spark: SparkSession, data_dir: str, history: int = 10, min_history: int = 5, factor: float = 3.0
 ) -> DataFrame:

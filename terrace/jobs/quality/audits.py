@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.parsing import csv_raw_fields, strict_date, strict_integer
@@ -20,6 +20,14 @@ FOREIGN_KEYS = (
     ("school_associations", "school_id", "source_schools"),
 )
 
+# Each code column as table, column and the code set that its values must come from.
+CODE_COLUMNS = (
+    ("source_students", "language_id", "language"),
+    ("source_schools", "category_id", "school_category"),
+    ("school_associations", "entry_type_id", "entry_type"),
+    ("school_associations", "exit_type_id", "exit_type"),
+)
+
 STUDENT_TEXT_COLUMNS = (
     "student_unique_id",
     "first_name",
@@ -52,6 +60,19 @@ def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, orphans)
 
 
+def dq_unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the codes in use that their own code set lacks. Reports show those as null or wrong."""
+    inputs = Inputs(spark, data_dir)
+
+    def unknown(table: str, column: str, code_set: str) -> DataFrame:
+        codes = inputs["code_values"].where(F.col("code_set") == code_set)
+        orphans = profiling.orphan_keys(inputs[table], column, codes, "code_id")
+        return orphans.select(F.lit(table), F.lit(column), "*")
+
+    found = reduce(DataFrame.union, (unknown(*code_column) for code_column in CODE_COLUMNS))
+    return found.toDF("table_name", "column_name", "code_id", "row_count")
+
+
 def dq_valid_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw text values that are not what their column is meant to hold."""
     inputs = Inputs(spark, data_dir)
@@ -103,18 +124,11 @@ def dq_batch_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered file for a changed header, no records and lines of the wrong width."""
-    agreed = F.coalesce(
-        *(
-            F.when(
-                F.col("entity") == entity,
-                F.struct(F.lit(agreed_header(entity)).alias("header"), F.lit(len(names)).alias("width")),
-            )
-            for entity, names in EXPORT_COLUMNS.items()
-        )
-    )
+    header = _by_entity({entity: agreed_header(entity) for entity in EXPORT_COLUMNS})
+    width = _by_entity({entity: len(names) for entity, names in EXPORT_COLUMNS.items()})
     is_first = F.col("line_no") == 1
-    is_header = is_first & (F.col("line_text") == agreed["header"])
-    is_ragged = is_data_line() & (F.size(csv_raw_fields("line_text")) != agreed["width"])
+    is_header = is_first & (F.col("line_text") == header)
+    is_ragged = is_data_line() & (F.size(csv_raw_fields("line_text")) != width)
     return (
         Inputs(spark, data_dir)["csv_lines"]
         .where(F.col("entity").isin(*EXPORT_COLUMNS))
@@ -165,3 +179,7 @@ def dq_layer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
             "published",
         )
     )
+
+
+def _by_entity(values: dict[str, str | int]) -> Column:
+    return F.coalesce(*(F.when(F.col("entity") == name, value) for name, value in values.items()))

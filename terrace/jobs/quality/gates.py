@@ -17,7 +17,7 @@ from terrace.jobs.inputs import (
 from terrace.operators.checks import check_report
 from terrace.operators.joins import balanced_join
 from terrace.operators.profiling import evaluate_rules
-from terrace.plans.config import sql_check
+from terrace.plans.sql import sql_check
 from terrace.session import run_together
 from terrace.sources.lake import Lake
 

@@ -19,7 +19,7 @@ from terrace.jobs.inputs import (
 from terrace.operators.joins import balanced_join
 from terrace.operators.latest import latest_per_key
 from terrace.operators.periods import merge_periods
-from terrace.operators.sequences import value_runs
+from terrace.operators.sequences import gathered_by_key, value_runs
 from terrace.sources.keyed import KeyedTable
 from terrace.sources.lake import Lake
 from terrace.streaming.replay import replay
@@ -181,10 +181,9 @@ def _school_versions(changes: DataFrame) -> DataFrame:
 
 
 def _bursts(changes: DataFrame) -> DataFrame:
-    time = "modified_at"
-    hour = time_slot(time, BURST_GAP)
+    distinct, time = gathered_by_key(changes, ENROLLMENT_KEY).distinct(), "modified_at"
     return (
-        merge_periods(changes.distinct(), ENROLLMENT_KEY, time, time, BURST_GAP, slot=hour)
+        merge_periods(distinct, ENROLLMENT_KEY, time, time, BURST_GAP, time_slot(time, BURST_GAP))
         .toDF(*ENROLLMENT_KEY, "first_change_at", "last_change_at", "changes")
         .where(F.col("changes") >= MIN_BURST_CHANGES)
     )

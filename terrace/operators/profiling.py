@@ -56,15 +56,11 @@ def evaluate_rules(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
         .distinct()
         .collect()
     )
-    metrics = reduce(
-        DataFrame.unionByName,
-        (
-            _table_metrics(table, [metric[1:] for metric in wanted if metric[0] == name]).withColumn(
-                "table_name", F.lit(name)
-            )
-            for name, table in tables.items()
-        ),
-    )
+    per_table = []
+    for name, table in tables.items():
+        own = [(column, kind) for table_name, column, kind in wanted if table_name == name]
+        per_table.append(_table_metrics(table, own).withColumn("table_name", F.lit(name)))
+    metrics = reduce(DataFrame.unionByName, per_table)
     verdict = F.coalesce(
         *(
             F.when(F.col("check_operator") == symbol, compare(F.col("metric"), F.col("expected")))
@@ -142,7 +138,9 @@ def nightly_counts(feeds: Mapping[str, DataFrame]) -> DataFrame:
         .count()
         .withColumn("until", F.coalesce(F.date_sub(next_load, 1), "load_date"))
         .withColumn("night", F.explode(F.sequence("load_date", "until")))
-        .selectExpr("table_name", "night AS load_date", "IF(night = load_date, count, 0) AS row_count")
+        .selectExpr(
+            "table_name", "night AS load_date", "IF(night = load_date, count, 0) AS row_count"
+        )
     )
 
 
@@ -182,12 +180,15 @@ def _with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _table_metrics(table: DataFrame, wanted: Sequence[tuple[str, str]]) -> DataFrame:
     """The row count and the wanted (column, kind) metrics. Only counts of values need a shuffle."""
-    totals = {(_WHOLE_TABLE, "row_count"): F.count("*")} | {
-        (column, kind): F.count_if(F.isnull(column)) for column, kind in wanted if kind == "null_count"
-    }
+    totals = {(_WHOLE_TABLE, "row_count"): F.count("*")}
+    for column, kind in wanted:
+        if kind == "null_count":
+            totals[column, kind] = F.count_if(F.isnull(column))
     packed = [
         F.struct(
-            F.lit(column).alias("column_name"), F.lit(kind).alias("rule_kind"), total.alias("metric")
+            F.lit(column).alias("column_name"),
+            F.lit(kind).alias("rule_kind"),
+            total.alias("metric"),
         )
         for (column, kind), total in totals.items()
     ]

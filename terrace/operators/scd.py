@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from terrace.functions.compare import all_of, fields_differ
 from terrace.operators.joins import balanced_join
 from terrace.operators.latest import latest_per_key
-from terrace.operators.sequences import differs_from_previous, with_neighbours
+from terrace.operators.sequences import differs_from_previous, gathered_by_key, with_neighbours
 
 VERSION_COLUMNS = ("start_date", "end_date", "current_flag")
 
 
-def pair_states(old: DataFrame, new: DataFrame, keys: Sequence[str], how: str = "full") -> DataFrame:
+def pair_states(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], how: str = "full"
+) -> DataFrame:
     """Join two states of a table by key, packing their other columns into `old` and `new`.
 
     A struct is null exactly when its side lacks the key, even if all of a row's values are null.
@@ -110,7 +112,7 @@ def daily_changes(
 
     The reduction to days comes first, so the calendar bounds the rows of a key in the window.
     """
-    daily = latest_per_key(rows, [*keys, day], order)
+    daily = latest_per_key(gathered_by_key(rows, keys), [*keys, day], order)
     changed = differs_from_previous(tracked, Window.partitionBy(*keys).orderBy(day))
     return daily.withColumn("_changed", changed).where("_changed").drop("_changed")
 

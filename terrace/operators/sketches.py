@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 # HyperLogLog with 2^14 registers: at most 16 KB, and a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
 
-# A frequent-items summary with this many counters miscounts by less than 0.1% of all rows.
+# As a share of all rows, a frequent-items summary miscounts a value by at most 3.5 / counters, and
+# a value that is not among those kept holds at most 1 / kept.
 FREQUENT_ITEM_COUNTERS = 4096
+FREQUENT_ITEMS_KEPT = 1024
+FREQUENT_ITEM_ERROR = 3.5 / FREQUENT_ITEM_COUNTERS + 1 / FREQUENT_ITEMS_KEPT
+SUMMARY_GROUPS = 512
 
 
 def distinct_sketch(column: str) -> Column:
@@ -38,25 +42,24 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     """Values that hold at least `share` of the rows: `column_name`, `key_value`, `approx_rows`.
 
     All columns are summarized in one scan that shuffles nothing but the summaries. The cut-off is
-    lowered by the summary's error, so no frequent value is missed, and a few that are nearly
-    frequent may appear.
+    lowered by their error, so no frequent value is missed, and a few that are nearly frequent may
+    appear.
     """
-    cutoff = share - 4 / FREQUENT_ITEM_COUNTERS
-    if cutoff < share / 2:
-        raise ValueError(f"a share of {share} is too small for {FREQUENT_ITEM_COUNTERS} counters")
-    most = F.lit(int(1 / cutoff) + 1)
-    summaries = rows.agg(
-        F.count("*").alias("_rows"),
-        *(
-            F.call_function("approx_top_k", F.col(name), most, F.lit(FREQUENT_ITEM_COUNTERS))
-            .cast("array<struct<key_value: string, approx_rows: bigint>>")
-            .alias(name)
-            for name in columns
-        ),
+    if share < 2 * FREQUENT_ITEM_ERROR:
+        raise ValueError(f"the share must be at least {2 * FREQUENT_ITEM_ERROR}")
+    top_values = (
+        F.expr(f"approx_top_k({name}, {FREQUENT_ITEMS_KEPT}, {FREQUENT_ITEM_COUNTERS})")
+        .cast("array<struct<key_value: string, approx_rows: bigint>>")
+        .alias(name)
+        for name in columns
     )
+    # Every input split yields a summary. They are merged in groups, and not all in one task.
+    summaries = rows.groupBy(F.spark_partition_id() % SUMMARY_GROUPS).agg(*top_values)
     return (
-        summaries.unpivot("_rows", list(columns), "column_name", "_top")
-        .select("_rows", "column_name", F.inline("_top"))
-        .where(F.isnotnull("key_value") & (F.col("approx_rows") >= F.col("_rows") * cutoff))
-        .drop("_rows")
+        summaries.unpivot([], list(columns), "column_name", "_top")
+        .select("column_name", F.inline("_top"))
+        .where("key_value IS NOT NULL")
+        .groupBy("column_name", "key_value")
+        .agg(F.sum("approx_rows").alias("approx_rows"))
+        .where(F.col("approx_rows") >= (share - FREQUENT_ITEM_ERROR) * rows.count())
     )

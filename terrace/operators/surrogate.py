@@ -36,4 +36,5 @@ def number_new_keys(
     Gaps among the existing ids are not reused: facts may still point to them.
     """
     greatest = existing.agg(F.max(id_column)).first()[0] or 0
-    return number_rows(candidates.join(existing, list(keys), "left_anti"), keys, id_column, greatest)
+    new = candidates.join(existing, list(keys), "left_anti")
+    return number_rows(new, keys, id_column, after=greatest)

@@ -82,7 +82,7 @@ class RunLog:
             )
 
     def flush(self) -> None:
-        """Append the noted events. If that fails they are kept for next time and the flow goes on."""
+        """Append the noted events. If that fails, keep them for next time and carry on."""
         with self._writing:
             events = list(self._unwritten)
             if not events:

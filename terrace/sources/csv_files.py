@@ -1,8 +1,10 @@
 """CSV exports with a header, read as text and typed only after looking at every value."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +35,18 @@ def read_as_text(
     """The leading columns of the exports as text, renamed to `names`.
 
     Empty and missing fields are null, and further fields are dropped. Spark takes the number of
-    columns from one file's header; if that one is too short, the fields are read by position.
+    columns from one file's header; if there is none, or it is too short, `names` decides.
     """
-    rows = Source(path, "csv", {**EXPORT_OPTIONS, **(options or {})}).read(spark)
+    by_position = text_source(path, names, options)
+    try:
+        rows = replace(by_position, schema=None).read(spark)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return by_position.read(spark)
     extra = len(rows.columns) - len(names)
     if extra < 0:
-        return text_source(path, names, options).read(spark)
+        return by_position.read(spark)
     return rows.toDF(*names, *(f"_extra_{index}" for index in range(extra))).select(*names)
 
 
@@ -60,7 +68,9 @@ def infer_columns(text_rows: DataFrame) -> DataFrame:
     return text_rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def with_inferred_types(text_rows: DataFrame, kinds: Sequence[str] = ("integer", "date")) -> DataFrame:
+def with_inferred_types(
+    text_rows: DataFrame, kinds: Sequence[str] = ("integer", "date")
+) -> DataFrame:
     """Cast the columns that are inferred to be of one of `kinds`.
 
     Fractions stay text unless asked for, because a double does not keep all their digits.

@@ -105,6 +105,13 @@ class LakeTable:
         """The latest state, or `default` before the table's first load."""
         return self.read() if self.exists() else default
 
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that only older states need, for a retention job to archive or expire."""
+        latest = self.state().version
+        states = [set(self.state(version).folders) for version in range(latest, 0, -1)]
+        unused = set().union(*states[keep_versions:]).difference(*states[:keep_versions])
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
+
     def read_state(self, state: TableState, partitions: Collection[Any] | None = None) -> DataFrame:
         schema = StructType.fromJson(state.schema)
         wanted = None if partitions is None else set(map(str, partitions))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from terrace.operators.joins import balanced_join
 from terrace.operators.latest import latest_per_key
-from terrace.session import overridden, task_count
+from terrace.session import overridden, run_together, task_count
 from terrace.sources.keyed import KeyedTable
 from terrace.sources.lake import LakeTable
 from terrace.streaming.runner import for_each_delivery
@@ -78,37 +78,36 @@ def refresh_touched_keys(
 
     def handle(delivery: DataFrame, load_id: str) -> None:
         partitions = events.partitions_of(delivery)
-        events.append(delivery.distinct(), partitions, load_id)
         touched = delivery.select(*events.keys).distinct()
-        fresh = compute(balanced_join(events.read(partitions), touched, events.keys, "left_semi"))
+        earlier = balanced_join(events.read(partitions), touched, events.keys, "left_semi")
+        fresh = compute(delivery.unionByName(earlier))
+        results.create(like=fresh)
 
         def refreshed(stored: DataFrame) -> DataFrame:
             return fresh.unionByName(balanced_join(stored, touched, events.keys, "left_anti"))
 
-        results.rewrite(partitions, refreshed, load_id)
+        run_together(
+            delivery.sparkSession,
+            lambda: events.append(delivery, partitions, load_id),
+            lambda: results.rewrite(partitions, refreshed, load_id),
+        )
 
     if events.table.partition_by != results.table.partition_by:
         raise ValueError("events and results must be partitioned alike")
     events.create(like=stream)
-    if not results.table.exists():
-        results.create(like=compute(events.read(partitions=[])))
     for_each_delivery(stream, handle, results.table.path)
-    return results.read()
+    return results.read() if results.table.exists() else compute(events.read())
 
 
 def keep_totals(totals: DataFrame, target: LakeTable) -> DataFrame:
     """Store a streaming aggregate after every delivery, and return the table.
 
-    This one does use the state store, so it is for few groups, such as calendar days.
+    This one does use the state store, so it is for few groups, such as calendar days. A repeated
+    delivery is written again and not skipped: Spark commits its state only if the rows are read.
     """
     spark = totals.sparkSession
     target.create(totals.schema)
     partitions = min(task_count(spark), MAX_TOTALS_PARTITIONS)
     with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        for_each_delivery(
-            totals,
-            lambda rows, load_id: target.replace(rows, load_id=load_id),
-            target.path,
-            output_mode="complete",
-        )
+        for_each_delivery(totals, lambda rows, _: target.replace(rows), target.path, "complete")
     return target.read()
