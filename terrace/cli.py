@@ -85,7 +85,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
                 f"--{option.name.replace('_', '-')}",
                 required=required,
                 default=option.default,
-                help=None if required else "default: %(default)s",
+                help=None if required or option.default is None else "default: %(default)s",
                 **_OPTION_TYPES[option.annotation],
             )
         one.add_argument("--output", help="a new folder for the result, which is otherwise shown")

@@ -22,8 +22,8 @@ def hash_key(*parts: ColumnOrName) -> Column:
 
 
 def key_bucket(buckets: int, *keys: ColumnOrName) -> Column:
-    """A number from 0 to `buckets` - 1 that depends on the key alone."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    """A number from 0 to `buckets` - 1, from the same hash by which Spark shuffles the key."""
+    return F.pmod(F.hash(*keys), F.lit(buckets))
 
 
 def folder_name(text: ColumnOrName) -> Column:

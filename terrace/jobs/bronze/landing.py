@@ -12,7 +12,7 @@ from terrace.functions.hashing import folder_name
 from terrace.functions.parsing import strict_date
 from terrace.functions.text import PADDING, blank_to_null, trimmed
 from terrace.jobs.inputs import Inputs, starts_after_graduation
-from terrace.operators.joins import balanced_join
+from terrace.operators.layout import cut_into_files
 from terrace.plans.runlog import STEP_END, STEP_FAIL, STEP_START, batch_id_at, is_event
 from terrace.session import run_together
 from terrace.sources.files import Sink
@@ -182,8 +182,7 @@ def load_pending_batches(feed: DataFrame, log: LakeTable, bronze: LakeTable) ->
     batches = feed.groupBy("batch_id").agg(F.count("*").alias("row_count"))
     pending, batch_count = materialize_counted(batches.join(finished, "batch_id", "left_anti"))
     if batch_count:
-        rows = balanced_join(feed, pending, "batch_id", "left_semi").select(*feed.columns)
-        bronze.replace_partitions(rows.hint("rebalance", bronze.partition_by))
+        bronze.replace_partitions(cut_into_files(feed, "batch_id", pending))
         labels = {**ENROLLMENT_LOAD, "event_name": STEP_END}
         ends = pending.withColumns({name: F.lit(value) for name, value in labels.items()})
         log.append(ends.withColumn("logged_at", moment(utc_now())).to(events.schema))

@@ -81,15 +81,14 @@ def fact_school_version_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     changes = inputs["source_enrollments"].select("change_id", "school_key", "enrollment_date")
-    resolved = as_of_join(
-        changes,
+    return as_of_join(
+        changes.distinct(),
         inputs["target_schools"],
         keys=["school_key"],
         day="enrollment_date",
         version_id="version_id",
         columns=["school_name"],
     )
-    return resolved.distinct()
 
 
 def fact_enrollment_lifecycle(

@@ -5,6 +5,7 @@ table's own last state. Readers keep seeing that state until the merged one is c
 """
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,8 +133,5 @@ def _upsert_enrollments(target: KeyedTable, changes: DataFrame, load_id: str) ->
             F.col("last.load_date").cast("timestamp_ntz").alias("last_updated"),
         )
     )
-    target.rewrite(
-        target.partitions_of(changes),
-        lambda stored: scd1_merge(stored, source, ENROLLMENT_KEY, insert_only=ENROLLMENT_OWNER),
-        load_id,
-    )
+    merge = partial(scd1_merge, keys=ENROLLMENT_KEY, insert_only=ENROLLMENT_OWNER)
+    target.upsert(source, merge, target.partitions_of(changes), load_id)

@@ -16,8 +16,8 @@ from terrace.jobs.inputs import (
     Inputs,
 )
 from terrace.operators import checks
-from terrace.operators.joins import balanced_join
 from terrace.operators.scd import VERSION_COLUMNS, build_history, change_kind, pair_states
+from terrace.operators.sequences import gathered_by_key
 from terrace.sources.lake import Lake
 from terrace.sources.workspace import materialize
 
@@ -55,7 +55,8 @@ def history_late_restatement(
     old = lake.store(name, _enrollment_history(changes.where(~is_late), tracked))
 
     late_keys = materialize(changes.where(is_late).select(key).distinct())
-    rebuilt = _enrollment_history(balanced_join(changes, late_keys, key, "left_semi"), tracked)
+    states = gathered_by_key(changes.select(key, *CHANGE_ORDER, *tracked), [key]).distinct()
+    rebuilt = _enrollment_history(materialize(states.join(late_keys, key)), tracked)
     new = lake.store(name, old.join(late_keys, key, "left_anti").unionByName(rebuilt))
 
     before, after = (rows.join(late_keys, key, "left_semi") for rows in (old, new))

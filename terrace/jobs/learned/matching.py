@@ -43,11 +43,12 @@ _PAIR = ["student_usi", "matched_usi"]
 def learned_student_matching(
     spark: SparkSession, data_dir: str, min_probability: float = 0.95
 ) -> DataFrame:
-    """Propose same-as links between students whom no shared public id links.
+    """Match students who are one person by names, birth date and email, without using any id.
 
     Each row ties a student to `matched_usi`, a lesser key that is probably the same person, with
-    the `match_probability` and the fields it was `matched_on`. Twins agree on much, so these are
-    proposals for a data steward and are not merged automatically.
+    the `match_probability` and the fields it was `matched_on`. Where `linked_by_id` is true, a
+    public id confirms the match. The others are new. Twins agree on much, so those are proposals
+    for a data steward and are not merged automatically.
     """
     return match_students(Inputs(spark, data_dir).keyed("source_students"), min_probability)
 
@@ -73,8 +74,8 @@ def match_students(students: DataFrame, min_probability: float) -> DataFrame:
         .where("student_usi != matched_usi")
         .groupBy(*_PAIR)
         .agg(best.alias("best"))
-        .join(known, _PAIR, "left_anti")
-        .select(*_PAIR, "best.*")
+        .join(known.withColumn("linked", F.lit(True)), _PAIR, "left")
+        .select(*_PAIR, "best.*", F.isnotnull("linked").alias("linked_by_id"))
     )
 
 

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from terrace.functions.dates import day_of
 from terrace.operators import checks
+from terrace.operators.layout import ROWS_PER_FILE, cut_into_files
 from terrace.plans.runlog import RUN_LOG_SCHEMA, STEP_FAIL, is_event
-from terrace.session import task_count
 from terrace.sources.lake import Lake
 
 
 def compact_run_log(
-    spark: SparkSession, log_dir: str, lake_dir: str | None = None, rows_per_file: int = 250_000
+    spark: SparkSession,
+    log_dir: str,
+    lake_dir: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Rewrite a run log as a table with few files per day, and describe each day of it.
 
@@ -19,17 +22,10 @@ def compact_run_log(
     left as it is.
     """
     log = spark.read.schema(RUN_LOG_SCHEMA).parquet(log_dir)
-    # A row's place in the log picks its file: that spreads even identical rows, and is the same
-    # when a task is retried.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    events = log.select("*", day_of("logged_at").alias("log_date"), place.alias("place"))
+    events = log.withColumn("log_date", day_of("logged_at"))
     # One row per calendar day, so small enough to broadcast for a log of any size.
-    days = events.groupBy("log_date").agg(F.ceil(F.count("*") / rows_per_file).alias("files"))
-    arranged = (
-        events.join(F.broadcast(days), "log_date")
-        .repartition(task_count(spark), "log_date", F.pmod("place", "files"))
-        .select(*log.columns, "log_date")
-    )
+    days = F.broadcast(events.groupBy("log_date").agg(F.count("*").alias("row_count")))
+    arranged = cut_into_files(events, "log_date", days, rows_per_file)
     table = Lake(spark, lake_dir).table("logs/run_log_by_day", partition_by="log_date")
     table.replace(arranged, [checks.row_count("==", log.count())])
     return (

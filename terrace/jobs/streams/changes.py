@@ -105,7 +105,7 @@ def stream_change_bursts(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Spot enrollments that are edited in quick succession, as when two systems fight over one."""
-    feed = Inputs(spark, data_dir)["source_enrollments"]
+    feed = Inputs(spark, data_dir)["source_enrollments"].select(*ENROLLMENT_KEY, *LOAD_ORDER)
     return replay(feed, LOAD_ORDER, track_change_bursts, Lake(spark, lake_dir))
 
 
@@ -131,7 +131,7 @@ def stream_quality_monitor(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Keep running quality counts of the enrollment stream per day, and flag the bad days."""
-    feed = Inputs(spark, data_dir)["source_enrollments"]
+    feed = Inputs(spark, data_dir)["source_enrollments"].drop(*ENROLLMENT_OWNER, "remark")
     return replay(feed, LOAD_ORDER, track_daily_quality, Lake(spark, lake_dir))
 
 
@@ -166,7 +166,8 @@ def stream_fact_enrich(
     def resolve_changes(changes: DataFrame, lake: Lake) -> DataFrame:
         return land_resolved_changes(changes, lake, students, schools)
 
-    return replay(inputs["source_enrollments"], LOAD_ORDER, resolve_changes, Lake(spark, lake_dir))
+    feed = inputs["source_enrollments"].select(*ENROLLMENT_KEY, *ENROLLMENT_OWNER, *LOAD_ORDER)
+    return replay(feed, LOAD_ORDER, resolve_changes, Lake(spark, lake_dir))
 
 
 def _school_versions(changes: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ def balanced_join(
     key, on either end, silently fails that test and sends the hot key to a single task. Hiding the
     partitioning on all three sides restores it. Nothing is hinted: Spark still broadcasts a side
     that it measures to be small, and shuffles it otherwise.
+
+    Spark measures compressed bytes, in which masses of identical rows look small. Remove copies
+    before the join if they do not count.
     """
     condition = on if isinstance(on, (Column, str)) else list(on)
     joined = _hide_partitioning(left).join(_hide_partitioning(right), condition, how)

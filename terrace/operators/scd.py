@@ -63,6 +63,16 @@ def scd1_merge(
     return pair_states(target, source, keys).select(*map(merged, target.columns))
 
 
+def newest_wins_merge(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Like `scd1_merge`, except that a stored row stays if it is the later one by `order`."""
+    values = list(dict.fromkeys([*order, *target.drop(*keys).columns]))
+    pairs = pair_states(target.select(*keys, *values), source.select(*keys, *values), keys)
+    newest = pairs.withColumn("newest", F.greatest("old", "new")).select(*keys, "newest.*")
+    return newest.select(*target.columns)
+
+
 def open_versions(rows: DataFrame, start_date: date) -> DataFrame:
     """Make each row the current version of its key from the given day on."""
     return rows.withColumns(

@@ -4,6 +4,9 @@ A window partitioned by key sorts each key in one task. Here a sample first tell
 is too large for that. If none is, the plan is the plain window. Otherwise each large key is cut at
 sampled rows into slices that overlap just enough for the window to see its neighbours: a margin
 that spans n sampled rows holds at least n real ones. The result is the same either way.
+
+Counting and sampling read the key columns of the input again, so pass a stored table or a cheap,
+deterministic view of one.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from terrace.functions.dates import utc_now
+
 
 class Folder:
     """A folder addressed by URI, through the session's Hadoop configuration."""
@@ -18,9 +20,6 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._path)
-
     def names(self) -> list[str]:
         """The sorted names of the entries that are not hidden; none if the folder is missing."""
         if not self.exists():
@@ -28,6 +27,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, without fetching all the others."""
+        matches = self._fs.globStatus(self._new_path(self._path, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))
         try:
@@ -52,7 +56,7 @@ class FreshFolder(Folder):
     """A folder under a new random name. Only these can be removed, as nobody else knows them."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.name = f"{prefix}{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
 
     def move_to(self, uri: str) -> None:

@@ -3,12 +3,12 @@
 Spark writes every change into a new folder under the table's path. Once the checks have passed,
 one small JSON file in `_published/` names the folders that now make up the table:
 
-    gold/dim_school/write=3f2a.../part-00000.snappy.parquet
-    gold/dim_school/write=9c41.../part-00000.snappy.parquet
+    gold/dim_school/write=20250831T021500-3f2a.../part-00000.snappy.parquet
+    gold/dim_school/write=20250901T021700-9c41.../part-00000.snappy.parquet
     gold/dim_school/_published/00000002.json
 
 Published files are never changed or removed. A new state may therefore be computed from the old
-one, a failed write leaves no trace, and a DataFrame keeps reading the state it was made from.
+one, a failed write is never seen, and a DataFrame keeps reading the state it was made from.
 A table has one writer at a time.
 """
 
@@ -22,7 +22,6 @@ from typing import Any, Literal, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from terrace.functions.dates import utc_now
 from terrace.operators.checks import Check, enforce
 from terrace.sources.files import Sink
 from terrace.sources.filesystem import Folder, FreshFolder
@@ -81,13 +80,11 @@ class LakeTable:
 
     def state(self, version: int | None = None) -> TableState:
         """The given state, or the latest. A table that was never written is at version 0."""
-        names = [_state_file(version)] if version else self._published.names()
-        if not names:
-            return TableState()
-        return TableState(**json.loads(self._published.read_text(names[-1])))
+        name = _state_file(version) if version else self._published.last_name("*.json")
+        return TableState(**json.loads(self._published.read_text(name))) if name else TableState()
 
     def exists(self) -> bool:
-        return bool(self._published.names())
+        return self._published.last_name("*.json") is not None
 
     def has_load(self, load_id: str) -> bool:
         return load_id in self.state().loads
@@ -227,7 +224,7 @@ class Lake:
 
     def fresh_path(self, name: str) -> str:
         """An unused, dated folder under `name`, for outputs that are not tables."""
-        return FreshFolder(self.spark, self.path(name), f"{utc_now():%Y%m%dT%H%M%S}-").uri
+        return FreshFolder(self.spark, self.path(name), prefix="").uri
 
     def table(self, name: str, partition_by: str | None = None) -> LakeTable:
         return LakeTable(self.spark, self.path(name), self.file_format, partition_by)

@@ -1,6 +1,8 @@
 """Scratch space that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,13 +39,28 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     This cuts the lineage, survives the loss of any executor and tells the optimizer the true size
     of the rows. The table is removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    row_count = Sink(folder.uri, mode="error").write(rows)
-    folder.discard_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.uri), row_count
+    folder = fresh_folder(rows.sparkSession, "scratch")
+    try:
+        return _store(rows, folder)
+    finally:
+        folder.discard_at_exit()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Like `materialize_counted`, for callers that need only the table."""
     return materialize_counted(rows)[0]
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but removed after the block, so that streams pile up no files."""
+    folder = fresh_folder(rows.sparkSession, "scratch")
+    try:
+        yield _store(rows, folder)[0]
+    finally:
+        folder.discard()
+
+
+def _store(rows: DataFrame, folder: FreshFolder) -> tuple[DataFrame, int]:
+    row_count = Sink(folder.uri, mode="error").write(rows)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri), row_count

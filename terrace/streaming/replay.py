@@ -1,10 +1,12 @@
 """Feeding a stored table to a streaming job, to backfill its output or to rebuild it."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from terrace.operators.ranges import even_ranges
+from terrace.session import run_together
 from terrace.sources.filesystem import Folder, FreshFolder
 from terrace.sources.lake import Lake
 
@@ -30,11 +32,13 @@ def replay(
     inbox = lake.path(f"inbox/{job.__name__}")
     delivered = Folder(spark, inbox).names()
     delivery = even_ranges(table, table.count(), deliveries, arrival_order)
+    missing = [number for number in range(deliveries) if str(number) not in delivered]
+    drafts = {number: FreshFolder(spark, lake.path("inbox"), "draft-") for number in missing}
+    writes = (partial(table.where(delivery == n).write.parquet, drafts[n].uri) for n in missing)
+    run_together(spark, *writes)
     for number in range(deliveries):
-        if str(number) not in delivered:
-            draft = FreshFolder(spark, lake.path("inbox"), "draft-")
-            table.where(delivery == number).write.parquet(draft.uri)
-            draft.move_to(f"{inbox}/{number}")
+        if number in drafts:
+            drafts[number].move_to(f"{inbox}/{number}")
         stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
         result = job(stream, lake)
     return result

@@ -5,24 +5,30 @@ schedule, a trigger on new files or a tight loop. The checkpoint lies inside the
 that the stream fills, so the two are always copied, restored and dropped together.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from terrace.session import overridden
 
 DeliveryHandler = Callable[[DataFrame, str], object]
 
 
 def append_to_folder(stream: DataFrame, path: str) -> DataFrame:
     """Append a stream to a Parquet folder exactly once, and return the folder as a table."""
-    _drain(stream.writeStream.format("parquet").option("path", path), path)
+    _wait_for(_start(stream.writeStream.format("parquet").option("path", path), path))
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
 def for_each_delivery(
-    stream: DataFrame, handle: DeliveryHandler, table_path: str, output_mode: str = "append"
+    stream: DataFrame,
+    handle: DeliveryHandler,
+    table_path: str,
+    output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Call `handle(rows, load_id)` for every micro-batch.
+    """Call `handle(rows, load_id)` for every micro-batch. `settings` hold for this stream alone.
 
     After a crash Spark repeats the last micro-batch. It then has the same load id, by which lake
     tables recognize it.
@@ -32,12 +38,19 @@ def for_each_delivery(
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, f"{stream_id}/{batch_number}")
 
-    _drain(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), table_path)
+    # A stream copies the session's settings when it starts.
+    with overridden(stream.sparkSession, settings or {}):
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+        query = _start(writer, table_path)
+    _wait_for(query)
 
 
-def _drain(writer: DataStreamWriter, table_path: str) -> None:
+def _start(writer: DataStreamWriter, table_path: str) -> StreamingQuery:
     checkpoint = f"{table_path}/_checkpoint"
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def _wait_for(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:

@@ -3,22 +3,26 @@
 No watermark may drop a row, so state in Spark's state store would never expire. These sinks keep
 their state in partitioned tables instead: it costs no executor memory, any cluster size can resume
 it, and a delivery reads only the partitions that its own keys fall in. Every write carries the
-delivery's load id, so repeating a delivery changes nothing.
+delivery's load id, so a repeated delivery is skipped. The streams they are given must therefore
+have no state of their own, except for `keep_totals`.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from terrace.operators.joins import balanced_join
 from terrace.operators.latest import latest_per_key
-from terrace.session import overridden, run_together, task_count
+from terrace.operators.scd import newest_wins_merge
+from terrace.session import run_together
 from terrace.sources.keyed import KeyedTable
 from terrace.sources.lake import LakeTable
+from terrace.sources.workspace import scratch_table
 from terrace.streaming.runner import for_each_delivery
 
 # Every state partition costs a file per delivery, which a few thousand totals are not worth.
-MAX_TOTALS_PARTITIONS = 4
+TOTALS_PARTITIONS = 4
 
 
 def append_unseen(stream: DataFrame, target: KeyedTable) -> DataFrame:
@@ -48,14 +52,15 @@ def upsert_latest(
     whole. Returns the table.
     """
     keyless = " OR ".join(f"{key} IS NULL" for key in target.keys)
+    merge = partial(newest_wins_merge, keys=target.keys, order=order)
 
     def handle(delivery: DataFrame, load_id: str) -> None:
-        rejects.append(delivery.where(keyless), load_id=load_id)
-        changes = delivery.where(f"NOT ({keyless})").select(*target.keys, *columns)
-        target.rewrite(
-            target.partitions_of(changes),
-            lambda stored: latest_per_key(stored.unionByName(changes), target.keys, order),
-            load_id,
+        changes = delivery.where(f"NOT ({keyless})")
+        latest = latest_per_key(changes, target.keys, order, columns)
+        run_together(
+            delivery.sparkSession,
+            lambda: rejects.append(delivery.where(keyless), load_id=load_id),
+            lambda: target.upsert(latest, merge, target.partitions_of(changes), load_id),
         )
 
     target.create(like=stream.select(*target.keys, *columns))
@@ -80,17 +85,15 @@ def refresh_touched_keys(
         partitions = events.partitions_of(delivery)
         touched = delivery.select(*events.keys).distinct()
         earlier = balanced_join(events.read(partitions), touched, events.keys, "left_semi")
-        fresh = compute(delivery.unionByName(earlier))
-        results.create(like=fresh)
 
-        def refreshed(stored: DataFrame) -> DataFrame:
-            return fresh.unionByName(balanced_join(stored, touched, events.keys, "left_anti"))
+        def refresh() -> None:
+            with scratch_table(delivery.unionByName(earlier)) as affected:
+                fresh = compute(affected)
+                results.create(like=fresh)
+                results.replace_keys(touched, fresh, partitions, load_id)
 
-        run_together(
-            delivery.sparkSession,
-            lambda: events.append(delivery, partitions, load_id),
-            lambda: results.rewrite(partitions, refreshed, load_id),
-        )
+        remember = partial(events.append, delivery.distinct(), partitions, load_id)
+        run_together(delivery.sparkSession, refresh, remember)
 
     if events.table.partition_by != results.table.partition_by:
         raise ValueError("events and results must be partitioned alike")
@@ -105,9 +108,12 @@ def keep_totals(totals: DataFrame, target: LakeTable) -> DataFrame:
     This one does use the state store, so it is for few groups, such as calendar days. A repeated
     delivery is written again and not skipped: Spark commits its state only if the rows are read.
     """
-    spark = totals.sparkSession
     target.create(totals.schema)
-    partitions = min(task_count(spark), MAX_TOTALS_PARTITIONS)
-    with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        for_each_delivery(totals, lambda rows, _: target.replace(rows), target.path, "complete")
+    for_each_delivery(
+        totals,
+        lambda rows, _: target.replace(rows),
+        target.path,
+        output_mode="complete",
+        settings={"spark.sql.shuffle.partitions": str(TOTALS_PARTITIONS)},
+    )
     return target.read()

@@ -40,7 +40,7 @@ def test_faulty_associations_rank_above_sound_ones(sample_dir, fault_scores):
     assert fault_scores.keys() == labels.keys()
     sound, faulty = ([fault_scores[key] for key in labels if labels[key] == n] for n in (0, 1))
     wins = sum((bad > good) + (bad == good) / 2 for bad in faulty for good in sound)
-    assert wins / (len(faulty) * len(sound)) >= 0.85
+    assert wins / (len(faulty) * len(sound)) >= 0.93
 
 
 def test_labels_of_scored_rows_do_not_leak(spark, altered, fault_scores):
@@ -98,7 +98,8 @@ def test_matching_recovers_duplicates_whose_ids_were_hidden(spark, sample_dir):
     visible_id = F.when(~F.col("master_usi").isin(hidden), F.col("student_unique_id"))
     students = Inputs(spark, sample_dir)["source_students"].join(clusters, "student_usi")
 
-    links = match_students(students.withColumn("student_unique_id", visible_id), 0.95).collect()
+    matches = match_students(students.withColumn("student_unique_id", visible_id), 0.95)
+    links = matches.where("NOT linked_by_id").collect()
     right = [link for link in links if masters[link.student_usi] == masters[link.matched_usi]]
     wanted = {key for key, master in masters.items() if master in hidden and key != master}
     assert len(right) / len(links) >= 0.85

@@ -1,10 +1,12 @@
 from datetime import datetime
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from terrace.operators import checks
+from terrace.operators.scd import scd1_merge
 from terrace.session import overridden
 from terrace.sources import keyed, workspace
 from terrace.sources.files import Sink
@@ -27,8 +29,10 @@ def test_a_table_can_be_rewritten_from_itself(spark, tmp_path, file_format):
 def test_failed_writes_and_checks_leave_no_trace(spark, lake):
     table = lake.seeded("t", spark.range(100))
     files = data_files(table.path)
+    # In one task, so that no other is still being cancelled when the files are compared.
+    doomed = table.read().coalesce(1).selectExpr("IF(id = 99, raise_error('broken'), 0L) AS id")
     with pytest.raises(Exception, match="broken"):
-        table.replace(table.read().selectExpr("IF(id = 99, raise_error('broken'), 0L) AS id"))
+        table.replace(doomed)
     with pytest.raises(checks.ChecksFailed):
         table.append(spark.range(1), [checks.unique("id")])
     assert bag(table.read()) == bag(spark.range(100))
@@ -85,6 +89,17 @@ def test_a_hashed_table_remembers_its_bucket_count(spark, lake):
     assert reopened.read(reopened.partitions_of(spark.range(7, 8))).where("id = 7").count() == 1
 
 
+def test_an_upsert_writes_one_file_per_task_without_rearranging(spark, lake, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_ROWS_PER_TASK", 250)
+    with overridden(spark, {keyed.BUCKETS_SETTING: "3"}):
+        table = KeyedTable.hashed(lake, "t", ["id"])
+    table.replace(spark.range(1000).withColumn("n", F.lit(0)))
+    changes = spark.range(500, 1500).withColumn("n", F.lit(1))
+    table.upsert(changes, partial(scd1_merge, keys=["id"]), table.partitions_of(changes), "load")
+    assert bag(table.read()) == bag((key, int(key >= 500)) for key in range(1500))
+    assert len(table.read().inputFiles()) == 9
+
+
 def test_many_appends_are_compacted(spark, lake, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_PIECES_PER_PARTITION", 2)
     table, row = KeyedTable.hashed(lake, "t", ["id"]), spark.range(1)
