@@ -15,7 +15,8 @@ def pending_runs(
 
     A run ends on the night before each cutoff, and the last one on the feed's last night. Its id
     is that night. Pass the id with the run's final write to `table`: it is then recorded together
-    with the rows, so a failed run is redone alone and a finished one never.
+    with the rows, so a failed run is redone alone and a finished one never. A night must
+    therefore be complete in the feed before it is loaded.
     """
     last_night = feed.selectExpr("max(load_date)").first()[0] or date.min
     ends = {min(cutoff - timedelta(days=1), last_night) for cutoff in cutoffs} | {last_night}

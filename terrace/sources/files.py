@@ -27,6 +27,9 @@ WRITE_DEFAULTS = {
     },
 }
 
+# By default Spark ignores an arriving file that was written a week before the newest one.
+STREAM_DEFAULTS = {"maxFileAge": "36500d"}
+
 WRITE_MODES = ("overwrite", "append", "ignore", "error")
 
 
@@ -44,7 +47,8 @@ class Source:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """Read the files as they arrive in the folder. This needs a declared schema."""
-        return spark.readStream.load(self.path, self.format, self.schema, **self.options)
+        options = {**STREAM_DEFAULTS, **self.options}
+        return spark.readStream.load(self.path, self.format, self.schema, **options)
 
 
 @dataclass(frozen=True)

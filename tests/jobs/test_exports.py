@@ -1,5 +1,6 @@
 """Jobs that read CSV files. The pupils in these files are made up for the tests."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -67,6 +68,16 @@ def test_each_arriving_file_is_landed_once(spark, lake, export_dir):
     assert ingest() == bag([*first, ("e.csv", 7, 1, None, "K")])
 
 
+def test_a_file_written_long_before_it_arrives_is_landed(spark, lake, export_dir):
+    watched = f"{export_dir}/association"
+    ingest_arrived_associations(spark, watched, lake.root)
+    drop(Path(export_dir), "association", "old.csv", "8,01,2020-08-20,1")
+    os.utime(f"{watched}/old.csv", (1_600_000_000, 1_600_000_000))
+    for _ in range(2):
+        bronze = ingest_arrived_associations(spark, watched, lake.root)
+        assert bronze.where("file_name = 'old.csv'").count() == 1
+
+
 def test_drifting_headers_lose_no_column(spark):
     files = {"a": ["Id,id,Room", "1,2,3"], "b": ["id,Bus,Id,Id", "4,5,6,7"]}
     rows = [(name, n, n, text) for name, lines in files.items() for n, text in enumerate(lines)]
