@@ -20,6 +20,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def qualified_uri(self) -> str:
+        """The absolute URI with its scheme, which means the same folder on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the entries that are not hidden; none if the folder is missing."""
         if not self.exists():

@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from terrace.jobs.inputs import SCHEMAS
-
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     columns = StructType.fromDDL(schema)
@@ -26,8 +24,8 @@ def bag(rows) -> Counter:
 
 def run_duckdb(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(sql).to_arrow_table()
 
 
