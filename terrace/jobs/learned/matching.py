@@ -7,6 +7,10 @@ strangers would agree follows from how common the values are.
 
 Students are grouped by what they agree on and never compared in pairs. A placeholder that half the
 table shares is merely a common value, which proves nothing and links nobody.
+
+To allow for a typo, the block of students who agree on two fields is split by the spellings of a
+third with one letter left out. Two values that are a slip or a swap apart share such a spelling,
+however large the block. Their Levenshtein distance then weakens the evidence.
 """
 
 from math import log
@@ -35,7 +39,16 @@ MATCH_KEYS = (
     ("first", "born"),
     ("email", "born"),
     ("email", "last"),
+    ("last", "born", "near_first"),
+    ("first", "born", "near_last"),
+    ("first", "last", "near_born"),
 )
+# Marks the last field of a match key as one that may hold a typo.
+NEAR = "near_"
+MAX_EDITS = 2
+
+# One person may have been registered this often. A larger group must share a default value.
+PLAUSIBLE_KEYS = 50
 
 _PAIR = ["student_usi", "matched_usi"]
 
@@ -46,9 +59,9 @@ def learned_student_matching(
     """Match students who are one person by names, birth date and email, without using any id.
 
     Each row ties a student to `matched_usi`, a lesser key that is probably the same person, with
-    the `match_probability` and the fields it was `matched_on`. Where `linked_by_id` is true, a
-    public id confirms the match. The others are new. Twins agree on much, so those are proposals
-    for a data steward and are not merged automatically.
+    the `match_probability`, the fields it was `matched_on` and their `edit_distance`. Where
+    `linked_by_id` is true, a public id confirms the match. The others are new. Twins agree on much,
+    so those are proposals for a data steward and are not merged automatically.
     """
     return match_students(Inputs(spark, data_dir).keyed("source_students"), min_probability)
 
@@ -68,10 +81,15 @@ def match_students(students: DataFrame, min_probability: float) -> DataFrame:
 
     members = materialize(_memberships(records))
     groups = _weigh_groups(members, records, student_count, key_log_odds)
-    best = F.max(F.struct("match_probability", "matched_on"))
+    # Each edit could have struck any letter, so strangers come that near so many times more often.
+    log_odds = F.expr("log_odds - edit_distance * ln(length(spelling))")
+    best = F.max(F.struct("match_probability", "matched_on", "edit_distance"))
     return (
-        balanced_join(members, groups.where(F.col("match_probability") >= min_probability), "terms")
+        balanced_join(members, groups, "terms")
         .where("student_usi != matched_usi")
+        .withColumn("edit_distance", F.levenshtein("spelling", "matched_spelling", MAX_EDITS))
+        .withColumn("match_probability", 1 / (1 + F.exp(-log_odds)))
+        .where(F.col("match_probability") >= min_probability)
         .groupBy(*_PAIR)
         .agg(best.alias("best"))
         .join(known.withColumn("linked", F.lit(True)), _PAIR, "left")
@@ -98,49 +116,80 @@ def _agreements_among(pairs: DataFrame, records: DataFrame) -> list[int]:
     packed = latest.select("student_usi", F.struct(*FIELDS).alias("record"))
     for key, side in zip(_PAIR, "ab"):
         pairs = lookup(pairs, packed, {key: "student_usi"}, {side: "record"})
-    agree = (all_of(F.col(f"a.{name}") == F.col(f"b.{name}") for name in key) for key in MATCH_KEYS)
-    return list(pairs.agg(*map(F.count_if, agree)).first())
+    return list(pairs.agg(*(F.count_if(all_of(map(_agree, key))) for key in MATCH_KEYS)).first())
+
+
+def _agree(field: str) -> Column:
+    a, b = (F.col(f"{side}.{field.removeprefix(NEAR)}") for side in "ab")
+    return F.arrays_overlap(_spellings(a), _spellings(b)) if field.startswith(NEAR) else a == b
 
 
-def _term(field: str) -> Column:
-    return F.concat(F.lit(f"{field}="), field)
+def _spellings(value: Column) -> Column:
+    """The hashes of a value as it is, and with each of its letters left out."""
+    places = F.sequence(F.lit(1), F.length(value) + 1)
+    return F.transform(places, lambda place: F.xxhash64(F.overlay(value, F.lit(""), place, 1)))
+
+
+def _terms(field: str) -> Column:
+    """The hashes under which a record is filed for a field; null if it has no value."""
+    value = F.col(field.removeprefix(NEAR))
+    exact = F.when(value.isNotNull(), F.array(F.xxhash64(value)))
+    spellings = _spellings(value) if field.startswith(NEAR) else exact
+    return F.transform(spellings, lambda spelling: F.xxhash64(F.lit(field), spelling))
 
 
 def _memberships(records: DataFrame) -> DataFrame:
-    """The groups that each student is in: one per match key and complete set of values."""
-    groups = F.array(*(F.array(*map(_term, key)) for key in MATCH_KEYS))
+    """The groups that each student is in, with their `spelling` of the match key's last field."""
+    keys = (
+        F.struct(
+            F.concat(*map(_terms, block)).alias("block"),
+            _terms(last).alias("splits"),
+            F.col(last.removeprefix(NEAR)).alias("spelling"),
+        )
+        for *block, last in MATCH_KEYS
+    )
     return (
-        records.select("student_usi", F.posexplode(groups).alias("match_key", "terms"))
-        .where(F.forall("terms", F.isnotnull))
+        records.drop(*CHANGE_ORDER)
         .distinct()
+        .select("student_usi", F.posexplode(F.array(*keys)).alias("match_key", "key"))
+        .where("key.block IS NOT NULL")
+        .withColumn("split", F.explode("key.splits"))
+        .groupBy("student_usi", "match_key", F.expr("array_append(key.block, split) AS terms"))
+        .agg(F.min("key.spelling").alias("spelling"))
     )
 
 
 def _weigh_groups(
     members: DataFrame, records: DataFrame, student_count: int, key_log_odds: list[float]
 ) -> DataFrame:
-    """For each group of several students, its least key and how likely they are one person."""
+    """For each group of several students, its least key and the odds that they are one person."""
+    fields = dict.fromkeys(field for key in MATCH_KEYS for field in key)
+    terms = F.flatten(F.array_compact(F.array(*map(_terms, fields))))
     holders = (
-        records.select("student_usi", F.explode(F.array(*map(_term, FIELDS))).alias("term"))
-        .dropna()
+        records.select("student_usi", F.explode(terms).alias("term"))
         .groupBy("term")
         .agg(F.count_distinct("student_usi").alias("holders"))
     )
     shared = (
         members.groupBy("match_key", "terms")
-        .agg(F.min("student_usi").alias("matched_usi"), F.count("*").alias("size"))
+        .agg(
+            F.min("student_usi").alias("matched_usi"),
+            F.min_by("spelling", "student_usi").alias("matched_spelling"),
+            F.count("*").alias("size"),
+        )
         .where("size > 1")
     )
     # Values that come together far more often than by chance, such as a default name with a
     # default birth date, are not independent. The group's own share of all pairs then counts.
     independent = F.sum(F.log((F.col("holders") - 1) / student_count))
-    together = 2 * F.log((F.col("size") - 1) / student_count)
+    size = F.col("size")
+    together = F.when(size > PLAUSIBLE_KEYS, 2 * F.log((size - 1) / student_count))
     log_odds = F.get(F.lit(key_log_odds), "match_key") - F.greatest(independent, together)
     names = F.lit(["+".join(key) for key in MATCH_KEYS])
     return (
         balanced_join(shared.withColumn("term", F.explode("terms")), holders, "term")
-        .groupBy("match_key", "terms", "matched_usi", "size")
-        .agg((1 / (1 + F.exp(-log_odds))).alias("match_probability"))
+        .groupBy("match_key", "terms", "matched_usi", "matched_spelling", "size")
+        .agg(log_odds.alias("log_odds"))
         .withColumn("matched_on", F.get(names, "match_key"))
         .drop("match_key", "size")
     )

@@ -1,6 +1,7 @@
 """Learned checks are judged on rows that they did not learn from."""
 
 from math import isfinite
+from pathlib import Path
 from statistics import median
 
 import pytest
@@ -91,19 +92,30 @@ def test_bad_nights_are_flagged_and_few_others(spark, sample_dir):
     assert sum(row.is_anomaly for row in nights) < len(nights) / 10
 
 
-def test_matching_recovers_duplicates_whose_ids_were_hidden(spark, sample_dir):
-    clusters = student_identity_clusters(spark, sample_dir)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("with_typos", [False, True])
+def test_matching_recovers_duplicates_whose_ids_were_hidden(spark, sample_dir, scale, with_typos):
+    data_dir = str(Path(sample_dir).with_name(scale))
+    clusters = student_identity_clusters(spark, data_dir)
     masters = dict(clusters.select("student_usi", "master_usi").collect())
     hidden = sorted({master for key, master in masters.items() if key != master})[::2]
     visible_id = F.when(~F.col("master_usi").isin(hidden), F.col("student_unique_id"))
-    students = Inputs(spark, sample_dir)["source_students"].join(clusters, "student_usi")
+    students = Inputs(spark, data_dir)["source_students"].join(clusters, "student_usi")
+    if with_typos:
+        # Made-up slips: each later key of a hidden person gets a stray letter in one of its names.
+        for parity, name in enumerate(["first_name", "last_surname"]):
+            slips = F.expr(f"student_usi != master_usi AND pmod(hash(student_usi), 2) = {parity}")
+            mistyped = F.when(slips & visible_id.isNull(), F.overlay(name, F.lit("m"), 4, 0))
+            students = students.withColumn(name, F.coalesce(mistyped, name))
 
     matches = match_students(students.withColumn("student_unique_id", visible_id), 0.95)
     links = matches.where("NOT linked_by_id").collect()
     right = [link for link in links if masters[link.student_usi] == masters[link.matched_usi]]
     wanted = {key for key, master in masters.items() if master in hidden and key != master}
-    assert len(right) / len(links) >= 0.85
-    assert len(wanted & {link.student_usi for link in right}) / len(wanted) >= 0.85
+    precision = len(right) / len(links)
+    recall = len(wanted & {link.student_usi for link in right}) / len(wanted)
+    print(f"precision {precision:.3f}, recall {recall:.3f}")
+    assert precision >= 0.85 and recall >= 0.85
 
 
 def test_a_shared_placeholder_links_nobody(spark, sample_dir):
