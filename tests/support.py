@@ -1,7 +1,10 @@
 """Helpers for building small DataFrames and comparing results."""
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from terrace.sources.files import Sink
+
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     columns = StructType.fromDDL(schema)
@@ -51,10 +56,34 @@ def data_files(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+class Write(NamedTuple):
+    plan: str
+    row_count: int
+
+
+@contextmanager
+def recorded_writes() -> Iterator[list[Write]]:
+    """Collects the plan and size of every table, scratch table and sink written in the block."""
+    writes, write = [], Sink.write
+
+    def recording(sink: Sink, rows: DataFrame) -> int:
+        recorded = Write(planned(rows), write(sink, rows))
+        writes.append(recorded)
+        return recorded.row_count
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Sink, "write", recording)
+        yield writes
+
+
+def planned(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run a DataFrame and return the plan that adaptive execution settled on."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return planned(rows).split("== Initial Plan ==")[0]
 
 
 def _nearly(value):
