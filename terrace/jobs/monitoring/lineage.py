@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.jobs.inputs import Inputs
-from terrace.operators.graph import shortest_paths
+from terrace.operators.graph import distances_from, nodes_on_cycles, shortest_paths
 from terrace.operators.joins import balanced_join
 from terrace.plans.runlog import RUN_KEY, STEP_END, STEP_FAIL, STEP_KEY, is_event
 from terrace.sources.workspace import materialize
 
 STAGES = ("bronze", "silver", "gold")
 
+_FLOW = ("pipeline_name",)
 _DEFINITION_KEY = ("pipeline_name", "step_name")
 _UPSTREAM_KEY = ("pipeline_name", "upstream_step")
 
@@ -27,7 +28,7 @@ def dependencies(flow_steps: DataFrame) -> DataFrame:
 
 def upstream_paths(flow_steps: DataFrame) -> DataFrame:
     """Each step with every `upstream_step` at any depth, and the least `distance` to it."""
-    return shortest_paths(dependencies(flow_steps), ["pipeline_name"], "step_name", "upstream_step")
+    return shortest_paths(dependencies(flow_steps), _FLOW, "step_name", "upstream_step")
 
 
 def step_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def flow_definition_lint(spark: SparkSession, data_dir: str) -> DataFrame:
         "upstream_step",
     )
     repeated = steps.where("definitions > 1")
-    cyclic = upstream_paths(flow_steps).where("step_name = upstream_step")
+    cyclic = nodes_on_cycles(dependencies(flow_steps), _FLOW, "step_name", "upstream_step")
     return (
         bad_needs.where("mistake IS NOT NULL")
         .union(repeated.selectExpr(*_DEFINITION_KEY, "'defined_twice'", "NULL"))
@@ -82,12 +83,10 @@ def run_failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     states = _step_states(inputs["run_log"].where(is_event(STEP_END, STEP_FAIL)))
     broken = states.where("NOT done").selectExpr(*RUN_KEY, "step_name AS upstream_step")
-    troubled_flows = broken.select("pipeline_name").distinct()
-    paths = upstream_paths(
-        balanced_join(inputs["flow_steps"], troubled_flows, "pipeline_name", "left_semi")
-    )
+    needs = dependencies(inputs["flow_steps"])
+    paths = distances_from(broken, needs, _FLOW, "upstream_step", "step_name")
     affected = (
-        balanced_join(broken, paths.where("step_name != upstream_step"), _UPSTREAM_KEY)
+        balanced_join(broken, paths, _UPSTREAM_KEY)
         .groupBy(*STEP_KEY)
         .agg(F.count("*").alias("broken_upstreams"), F.min("distance").alias("distance"))
     )

@@ -80,3 +80,43 @@ def shortest_paths(edges: DataFrame, graph: Sequence[str], source: str, target:
         frontier = found.where(F.col("distance") == length)
         frontier_count = frontier.count()
     return known
+
+
+def distances_from(
+    origins: DataFrame, edges: DataFrame, graph: Sequence[str], source: str, target: str
+) -> DataFrame:
+    """Like `shortest_paths`, but only from the `source` nodes in `origins` to other nodes.
+
+    A breadth-first search, with one pass for each edge of the longest of these paths. It touches
+    nothing that the origins do not reach.
+    """
+    pair = [*graph, source, target]
+    onward = materialize(edges.select(*pair).dropna().distinct()).withColumnRenamed(source, "_via")
+    starts = origins.select(*graph, source, F.col(source).alias(target)).distinct()
+    known, size = materialize_counted(starts.withColumn("distance", F.lit(0)))
+    length, size_before = 0, 0
+    while size > size_before:
+        heads = known.where(F.col("distance") == length).withColumnRenamed(target, "_via")
+        length, size_before = length + 1, size
+        found = balanced_join(heads, onward, [*graph, "_via"]).select(*pair, F.lit(length))
+        shortest = known.union(found).groupBy(*pair).agg(F.min("distance").alias("distance"))
+        known, size = materialize_counted(shortest)
+    return known.where("distance > 0")
+
+
+def nodes_on_cycles(edges: DataFrame, graph: Sequence[str], source: str, target: str) -> DataFrame:
+    """The `graph` and `source` columns of each node that reaches itself.
+
+    Edges are stripped from both ends of every path for as long as any has no predecessor or no
+    successor. Of a graph without cycles nothing is left, and paths are sought only in what is.
+    """
+    core, size = materialize_counted(edges.select(*graph, source, target).dropna().distinct())
+    size_before = None
+    while size and size != size_before:
+        inner, size_before = core, size
+        for own, other in ((source, target), (target, source)):
+            met = core.select(*graph, F.col(other).alias(own)).distinct()
+            inner = balanced_join(inner, met, [*graph, own], "left_semi")
+        core, size = materialize_counted(inner)
+    paths = shortest_paths(core, graph, source, target)
+    return paths.where(F.col(source) == F.col(target)).select(*graph, source)

@@ -53,3 +53,18 @@ def test_shortest_paths_equal_breadth_first_search(spark, monkeypatch, narrow_fr
         for start in range(30)
         for reached in distances_from(start, edges).items()
     )
+
+
+def test_searches_from_origins_and_cycles_equal_breadth_first_search(spark):
+    draw = random.Random(3)
+    edges = [(draw.randrange(40), draw.randrange(40)) for _ in range(45)] + [(50, 51), (51, 50)]
+    table = frame(spark, "a int, b int", edges)
+    reached = graph.distances_from(table.where("a % 5 = 0"), table, [], "a", "b")
+    assert bag(reached) == bag(
+        (start, node, distance)
+        for start in range(0, 51, 5)
+        for node, distance in distances_from(start, edges).items()
+        if node != start
+    )
+    cyclic = [(node,) for node in range(52) if node in distances_from(node, edges)]
+    assert bag(graph.nodes_on_cycles(table, [], "a", "b")) == bag(cyclic)
