@@ -17,11 +17,6 @@ from terrace.sources.workspace import materialize
 # Header names that the drifting student table always has a column for.
 KNOWN_STUDENT_HEADERS = (*EXPORT_COLUMNS["student"], "Homeroom")
 
-# Files that lost their header bring new "names" without end. Beyond this many, the rarest are
-# stored together in a map column, so that the table stays readable and loses nothing.
-MAX_NEW_COLUMNS = 100
-OVERFLOW_COLUMN = "other_columns"
-
 
 def is_data_line() -> Column:
     """Whether a line is a record: it comes after the header and is not blank."""
@@ -79,9 +74,7 @@ def bronze_schema_drift_load(
     )
 
 
-def records_by_header(
-    lines: DataFrame, known: Sequence[str], max_new_columns: int = MAX_NEW_COLUMNS
-) -> DataFrame:
+def records_by_header(lines: DataFrame, known: Sequence[str]) -> DataFrame:
     """One row of text per record, with a column for each `known` name and each name in a header.
 
     A file's header is its first line. If a name repeats in it, the first field counts.
@@ -95,16 +88,12 @@ def records_by_header(
             F.transform(csv_raw_fields("first.line_text"), csv_value).alias("header"),
         )
     )
-    new_names = _commonest_names(headers, known, max_new_columns + 1)
-    names = [*known, *new_names[:max_new_columns]]
+    names = [*known, *_other_names(headers, known)]
 
     def field(name: Column) -> Column:
         return csv_value(F.get("fields", F.array_position("header", name).cast("int") - 1))
 
     columns = [field(F.lit(name)).alias(label) for name, label in zip(names, _column_labels(names))]
-    if len(new_names) > max_new_columns:
-        others = F.array_except(F.array_compact("header"), F.lit(names))
-        columns.append(F.map_from_arrays(others, F.transform(others, field)).alias(OVERFLOW_COLUMN))
     return (
         balanced_join(lines.where(~is_blank("line_text")), headers, "file_name")
         .where("line_id != header_id")
@@ -113,15 +102,14 @@ def records_by_header(
     )
 
 
-def _commonest_names(headers: DataFrame, known: Sequence[str], most: int) -> list[str]:
-    names = headers.select(F.explode(F.array_compact("header")).alias("name"))
-    uses = names.where(~F.col("name").isin(*known)).groupBy("name").count()
-    return [row.name for row in uses.orderBy(F.desc("count"), "name").take(most)]
+def _other_names(headers: DataFrame, known: Sequence[str]) -> list[str]:
+    names = headers.select(F.explode(F.array_compact("header")).alias("name")).distinct()
+    return sorted(row.name for row in names.where(~F.col("name").isin(*known)).collect())
 
 
 def _column_labels(names: Iterable[str]) -> list[str]:
     """Spark ignores case in column names, so a name that would clash gets underscores added."""
-    taken, labels = {OVERFLOW_COLUMN}, []
+    taken, labels = set(), []
     for label in names:
         while label.casefold() in taken:
             label += "_"

@@ -14,9 +14,6 @@ from terrace.sources.files import Source
 # RFC 4180: a quote inside a quoted field is doubled. Spark's default is a backslash.
 EXPORT_OPTIONS = {"header": True, "escape": '"'}
 
-# The Spark type that stores each inferred kind of column, from the narrowest to the widest.
-INFERRED_TYPES = {"integer": "bigint", "float": "double", "date": "date", "string": "string"}
-
 _WHOLE_NUMBER = "-?[0-9]{1,18}"
 _DECIMAL_FRACTION = r"-?[0-9]+\.[0-9]+"
 
@@ -68,29 +65,35 @@ def infer_columns(text_rows: DataFrame) -> DataFrame:
     return text_rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def with_inferred_types(
-    text_rows: DataFrame, kinds: Sequence[str] = ("integer", "date")
-) -> DataFrame:
-    """Cast the columns that are inferred to be of one of `kinds`.
+def with_inferred_types(text_rows: DataFrame) -> DataFrame:
+    """Cast each column whose values are all whole numbers, or all dates, to a type that fits them.
 
-    Fractions stay text unless asked for, because a double does not keep all their digits.
+    Fractions stay text, because a double does not keep all their digits. So do numbers of more
+    than the 38 digits that Spark can store.
     """
-    inferred = infer_columns(text_rows).select("column_no", "inferred_type").collect()
-    names = text_rows.columns
+    types = text_rows.agg(*map(_storage_type, text_rows.columns)).first()
     return text_rows.withColumns(
-        {
-            names[number - 1]: F.col(names[number - 1]).cast(INFERRED_TYPES[kind])
-            for number, kind in inferred
-            if kind in kinds
-        }
+        {name: F.col(name).cast(kind) for name, kind in zip(text_rows.columns, types) if kind}
     )
 
 
+def _storage_type(name: str) -> Column:
+    def all_fit(kind: str) -> Column:
+        fitting = F.count(F.col(name).try_cast(kind)) == F.count(name)
+        return F.bool_and(spelled_as(name, "-?[0-9]+")) & fitting
+
+    numbers = [F.when(all_fit(kind), kind) for kind in ("bigint", "decimal(38,0)")]
+    return F.coalesce(*numbers, F.when(_all_dates(name), "date"))
+
+
+def _all_dates(name: str) -> Column:
+    return F.bool_and(F.when(F.isnotnull(name), strict_date(name).isNotNull()))
+
+
 def _narrowest_type(name: str) -> Column:
-    is_date = F.when(F.isnotnull(name), strict_date(name).isNotNull())
     return (
         F.when(F.bool_and(spelled_as(name, _WHOLE_NUMBER)), "integer")
         .when(F.bool_and(spelled_as(name, f"{_WHOLE_NUMBER}|{_DECIMAL_FRACTION}")), "float")
-        .when(F.bool_and(is_date), "date")
+        .when(_all_dates(name), "date")
         .otherwise("string")
     )

@@ -82,8 +82,24 @@ def test_drifting_headers_lose_no_column(spark):
     files = {"a": ["Id,id,Room", "1,2,3"], "b": ["id,Bus,Id,Id", "4,5,6,7"]}
     rows = [(name, n, n, text) for name, lines in files.items() for n, text in enumerate(lines)]
     lines = frame(spark, "file_name string, line_id int, line_no int, line_text string", rows)
-    records = records_by_header(lines, ["Id"], max_new_columns=1).orderBy("Id")
-    assert [row.asDict() for row in records.collect()] == [
-        {"Id": "1", "id_": "2", "other_columns": {"Room": "3"}},
-        {"Id": "6", "id_": "4", "other_columns": {"Bus": "5"}},
+    assert [row.asDict() for row in records_by_header(lines, ["Id"]).orderBy("Id").collect()] == [
+        {"Id": "1", "id_": "2", "Room": "3", "Bus": None},
+        {"Id": "6", "id_": "4", "Room": None, "Bus": "5"},
     ]
+
+
+def test_every_one_of_many_new_headers_becomes_a_column(spark):
+    names = [f"extra{number:03d}" for number in range(150)]
+    rows = [("a", n, n, ",".join(names)) for n in (1, 2)]
+    lines = frame(spark, "file_name string, line_id int, line_no int, line_text string", rows)
+    record = records_by_header(lines, ["Id"]).first()
+    assert record.asDict() == {"Id": None} | dict(zip(names, names))
+
+
+@pytest.mark.parametrize("digits", [19, 38])
+def test_long_whole_numbers_are_stored_as_numbers(spark, lake, tmp_path, digits):
+    drop(tmp_path, "student", "a.csv", "007", "1" * digits)
+    for batch in ("first", "second"):
+        exports.ingest_student_exports(spark, str(tmp_path), lake.root, batch)
+    stored = spark.read.parquet(lake.path("bronze/student_exports"))
+    assert bag(stored) == bag((key, *[None] * 5) for key in (7, int("1" * digits)))
