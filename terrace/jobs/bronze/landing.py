@@ -16,7 +16,7 @@ from terrace.operators.layout import cut_into_files
 from terrace.plans.runlog import STEP_END, STEP_FAIL, STEP_START, batch_id_at, is_event
 from terrace.session import run_together
 from terrace.sources.files import Sink
-from terrace.sources.lake import Lake, LakeTable
+from terrace.sources.lake import Lake, LakeTable, Load
 from terrace.sources.workspace import materialize_counted
 
 # The flow and step under which the run log tracks the batches of the enrollment feed.
@@ -30,7 +30,7 @@ def append_stamped(
     clock = clock or utc_now()
     batch_id = batch_id or batch_id_at(clock)
     stamped = rows.withColumns({"batch_id": F.lit(batch_id), "loaded_at": moment(clock)})
-    return table.append(stamped, load_id=batch_id)
+    return table.append(stamped, load=Load(batch_id))
 
 
 def split_by_rules(rows: DataFrame, faults: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:

@@ -41,8 +41,8 @@ def approx_rolling_students(
     feed = Inputs(spark, data_dir)["source_enrollments"]
     sketches = Lake(spark, lake_dir).table("gold/nightly_student_sketches")
     students = distinct_sketch("student_key").alias("students")
-    for load_id, nights in pending_runs(feed, sketches):
-        sketches.append(feed.where(nights).groupBy("load_date").agg(students), load_id=load_id)
+    for load, nights in pending_runs(feed, sketches):
+        sketches.append(feed.where(nights).groupBy("load_date").agg(students), load=load)
     estimates = rolling_distinct(sketches.read(), "load_date", "students", days=28)
     return estimates.toDF("load_date", "students_1d", "students_28d")
 

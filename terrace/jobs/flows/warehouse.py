@@ -1,19 +1,20 @@
 """The warehouse end to end: raw feeds to bronze, to the vault in silver, to the star in gold.
 
 Every step reads only stored tables and publishes its own at once. A batch that stops can therefore
-be run again under its id, and goes on where it failed.
+be run again under its id, and goes on where it failed. Each flow keeps its layers in a folder of
+its own name, apart from the tables of other jobs.
 """
 
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.text import code_word
 from terrace.jobs.gold.dimensions import SCHOOL_ATTRIBUTES, STUDENT_ATTRIBUTES, stage_dimension
-from terrace.jobs.gold.facts import ENROLLMENT_MEASURES, stage_enrollment_fact
-from terrace.jobs.inputs import CHANGE_ORDER, FEED_KEYS, Inputs
+from terrace.jobs.gold.facts import ENROLLMENT_MEASURES, publish_star
+from terrace.jobs.inputs import FEED_KEYS, Inputs
 from terrace.jobs.silver.loads import stage_enrollment_link, stage_hub, stage_satellite
 from terrace.jobs.silver.model import HUB_SCHOOL, HUB_STUDENT
 from terrace.operators import checks
@@ -22,8 +23,8 @@ from terrace.operators.latest import latest_per_key
 from terrace.operators.vault import Satellite
 from terrace.plans.flow import Flow, Step, run_flow
 from terrace.plans.runlog import PIPELINE_START, RUN_KEY, STEP_END, STEP_START, is_event
+from terrace.session import run_together
 from terrace.sources.lake import Lake
-from terrace.sources.workspace import materialize
 
 STEP_RETRIES = 3
 
@@ -31,106 +32,115 @@ ENTITIES = ("student", "school", "enrollment")
 
 HUBS = {"student": HUB_STUDENT, "school": HUB_SCHOOL}
 
-# These satellites also hold when each change happened. Changes load late and out of order, so
-# gold could not tell the true latest state from `load_date` alone.
+# Changes load late and out of order, and gold wants each record's true latest state.
 SATELLITES = {
-    "student": Satellite(["student_id"], [*STUDENT_ATTRIBUTES, *CHANGE_ORDER]),
-    "school": Satellite(["school_id"], [*SCHOOL_ATTRIBUTES, *CHANGE_ORDER]),
+    "student": Satellite(["student_id"], STUDENT_ATTRIBUTES, newest_wins=True),
+    "school": Satellite(["school_id"], SCHOOL_ATTRIBUTES, newest_wins=True),
     "enrollment": Satellite(
-        ["enrollment_key"], ["student_id", "school_id", *ENROLLMENT_MEASURES, *CHANGE_ORDER]
+        ["enrollment_key"], ["student_id", "school_id", *ENROLLMENT_MEASURES], newest_wins=True
     ),
 }
 
 
-class Warehouse:
-    """The steps that fill one lake from one folder of feeds, and the flows made of them."""
+class _Layers:
+    """The steps that both flows have. `tables` is the flow's own part of the lake."""
+
+    name: str
 
     def __init__(self, inputs: Inputs, lake: Lake, max_retries: int = STEP_RETRIES):
         self.inputs = inputs
-        self.lake = lake
+        self.tables = lake.area(self.name)
         self.max_retries = max_retries
 
-    def full_flow(self) -> Flow:
-        """All tables. Steps that do not need each other share a group and run side by side."""
-        dimensions = self._steps("dim_{}", self._build_dimension, *HUBS)
-        return Flow(
-            "warehouse",
-            [
-                self._steps("{}s", self._land_cleaned, *ENTITIES),
-                self._hubs() + self._steps("sat_{}_changes", self._load_satellite, *ENTITIES),
-                [self._step("link_enrollment", self._load_link), *dimensions],
-                [self._step("fact_enrollment", self._build_fact)],
-            ],
-        )
-
-    def key_flow(self) -> Flow:
-        """Only the keys and their relationships, one step at a time, for a small cluster."""
-        steps = [
-            *self._steps("{}s", self._land_whole, *ENTITIES),
-            *self._hubs(),
-            self._step("link_enrollment", self._load_link),
-            *self._steps("dim_{}", self._build_key_dimension, *HUBS),
-        ]
-        return Flow("warehouse_keys", [[step] for step in steps])
-
-    def _hubs(self) -> list[Step]:
-        return self._steps("hub_{}", self._load_hub, *HUBS)
-
     def _steps(self, name: str, work: Callable[[str], int], *entities: str) -> list[Step]:
         return [self._step(name.format(entity), partial(work, entity)) for entity in entities]
 
     def _step(self, name: str, work: Callable[[], int]) -> Step:
         return Step(name, work, self.max_retries)
 
-    def _land_whole(self, entity: str) -> int:
-        return self.lake.table(f"bronze/{entity}s").replace(self.inputs[f"source_{entity}s"])
+    def _load_hub(self, entity: str) -> int:
+        table = self.tables.table(f"silver/hub_{entity}")
+        sources = {f"source_{entity}s": self.tables.read(f"bronze/{entity}s")}
+        return stage_hub(table, HUBS[entity], **sources).publish()
+
+    def _load_link(self) -> int:
+        names = ("bronze/enrollments", "silver/hub_student", "silver/hub_school")
+        link, rejects = stage_enrollment_link(self.tables, *map(self.tables.read, names))
+        self.tables.publish(link, rejects)
+        return link.row_count
+
+    def _hub_keys(self, entity: str) -> DataFrame:
+        return self.tables.read(f"silver/hub_{entity}").select(HUBS[entity].key)
+
+
+class Warehouse(_Layers):
+    """All tables. Steps that do not need each other share a group and run side by side."""
+
+    name = "warehouse"
+
+    def flow(self) -> Flow:
+        hubs = self._steps("hub_{}", self._load_hub, *HUBS)
+        link = self._step("link_enrollment", self._load_link)
+        groups = [
+            self._steps("{}s", self._land_cleaned, *ENTITIES),
+            hubs + self._steps("sat_{}", self._load_satellite, *ENTITIES),
+            [link, self._step("star", self._build_star)],
+        ]
+        return Flow(self.name, groups)
 
     def _land_cleaned(self, entity: str) -> int:
-        feed = f"source_{entity}s"
-        rows = self.inputs.keyed(feed)
+        feed, offered = f"source_{entity}s", Observation()
+        rows = self.inputs[feed].observe(offered, F.expr("count(1) AS rows"))
+        rows = rows.where(F.isnotnull(FEED_KEYS[feed]))
         if entity == "enrollment":
             rows = rows.withColumn("enrollment_status", code_word("enrollment_status"))
-        rejected = self.lake.table(f"rejects/{entity}s").replace(self.inputs.keyless(feed))
-        nothing_lost = checks.row_count("==", self.inputs[feed].count() - rejected)
-        bronze = self.lake.table(f"bronze/{entity}s")
-        return bronze.replace(rows, [nothing_lost, checks.not_null(FEED_KEYS[feed])])
-
-    def _load_hub(self, entity: str) -> int:
-        sources = {f"source_{entity}s": self.lake.read(f"bronze/{entity}s")}
-        return stage_hub(self.lake.table(f"silver/hub_{entity}"), HUBS[entity], **sources).publish()
+        bronze, rejects = run_together(
+            self.tables.spark,
+            partial(self.tables.table(f"bronze/{entity}s").stage, rows),
+            partial(self.tables.table(f"rejects/{entity}s").stage, self.inputs.keyless(feed)),
+        )
+        nothing_lost = checks.row_count("==", offered.get["rows"] - rejects.row_count)
+        self.tables.publish(bronze.checked([nothing_lost]), rejects)
+        return bronze.row_count
 
     def _load_satellite(self, entity: str) -> int:
-        table = self.lake.table(f"silver/sat_{entity}_changes")
-        changes = self.lake.read(f"bronze/{entity}s")
+        table = self.tables.table(f"silver/sat_{entity}")
+        changes = self.tables.read(f"bronze/{entity}s")
         return stage_satellite(table, SATELLITES[entity], changes).publish()
 
-    def _load_link(self) -> int:
-        names = ("bronze/enrollments", "silver/hub_student", "silver/hub_school")
-        return stage_enrollment_link(self.lake, *map(self.lake.read, names)).publish()
+    def _build_star(self) -> int:
+        students, schools = (
+            self._hub_keys(entity).join(self._latest_state(entity), hub.key, "left")
+            for entity, hub in HUBS.items()
+        )
+        enrollments = self._latest_state("enrollment")
+        return publish_star(self.tables, students, schools, enrollments, keep_ids=True)
 
-    def _build_key_dimension(self, entity: str) -> int:
-        return self._publish_dimension(entity, self._hub_keys(entity))
+    def _latest_state(self, entity: str) -> DataFrame:
+        satellite, rows = SATELLITES[entity], self.tables.read(f"silver/sat_{entity}")
+        return latest_per_key(rows, satellite.keys, ["load_date"], satellite.attributes)
 
-    def _build_dimension(self, entity: str) -> int:
-        rows = self._hub_keys(entity).join(self._latest_state(entity), HUBS[entity].key, "left")
-        return self._publish_dimension(entity, rows)
 
-    def _publish_dimension(self, entity: str, rows: DataFrame) -> int:
-        table = self.lake.table(f"gold/dim_{entity}")
-        return stage_dimension(table, rows, HUBS[entity].key).publish()
+class KeyWarehouse(_Layers):
+    """Only the keys and their relationships, one step at a time, for a small cluster."""
 
-    def _build_fact(self) -> int:
-        enrollments = materialize(self._latest_state("enrollment"))
-        dimensions = map(self.lake.read, ("gold/dim_student", "gold/dim_school"))
-        return stage_enrollment_fact(self.lake, enrollments, *dimensions).publish()
+    name = "warehouse_keys"
 
-    def _hub_keys(self, entity: str) -> DataFrame:
-        return self.lake.read(f"silver/hub_{entity}").select(HUBS[entity].key)
+    def flow(self) -> Flow:
+        steps = [
+            *self._steps("{}s", self._land_whole, *ENTITIES),
+            *self._steps("hub_{}", self._load_hub, *HUBS),
+            self._step("link_enrollment", self._load_link),
+            *self._steps("dim_{}", self._build_dimension, *HUBS),
+        ]
+        return Flow(self.name, [[step] for step in steps])
 
-    def _latest_state(self, entity: str) -> DataFrame:
-        satellite, rows = SATELLITES[entity], self.lake.read(f"silver/sat_{entity}_changes")
-        latest = latest_per_key(rows, satellite.keys, CHANGE_ORDER, satellite.attributes)
-        return latest.drop(*CHANGE_ORDER)
+    def _land_whole(self, entity: str) -> int:
+        return self.tables.table(f"bronze/{entity}s").replace(self.inputs[f"source_{entity}s"])
+
+    def _build_dimension(self, entity: str) -> int:
+        table, keys = self.tables.table(f"gold/dim_{entity}"), self._hub_keys(entity)
+        return stage_dimension(table, keys, HUBS[entity].key, keep_ids=True).publish()
 
 
 def enrollment_report(lake: Lake) -> DataFrame:
@@ -161,8 +171,9 @@ def medallion_full_run(
     the job again with the same lake and batch id to skip what had finished.
     """
     lake = Lake(spark, lake_dir)
-    run_flow(Warehouse(Inputs(spark, data_dir), lake).full_flow(), lake, batch_id)
-    return enrollment_report(lake)
+    warehouse = Warehouse(Inputs(spark, data_dir), lake)
+    run_flow(warehouse.flow(), lake, batch_id)
+    return enrollment_report(warehouse.tables)
 
 
 def load_warehouse_keys(
@@ -174,7 +185,7 @@ def load_warehouse_keys(
     from 1, and the `row_count` that it stored.
     """
     lake = Lake(spark, lake_dir)
-    run = run_flow(Warehouse(Inputs(spark, data_dir), lake).key_flow(), lake, batch_id)
+    run = run_flow(KeyWarehouse(Inputs(spark, data_dir), lake).flow(), lake, batch_id)
     in_order = Window.partitionBy(*RUN_KEY).orderBy("logged_at")
     return (
         run.log.events()

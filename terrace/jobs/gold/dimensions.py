@@ -10,7 +10,7 @@ from terrace.jobs.inputs import LOAD_ORDER, Inputs
 from terrace.jobs.silver.model import HUB_SCHOOL, HUB_STUDENT, with_vault_keys
 from terrace.operators import checks
 from terrace.operators.latest import latest_per_key
-from terrace.operators.surrogate import number_new_keys, number_rows
+from terrace.operators.surrogate import keep_numbers, number_new_keys, number_rows
 from terrace.sources.lake import Lake, LakeTable, StagedWrite
 from terrace.sources.workspace import materialize
 
@@ -18,10 +18,16 @@ STUDENT_ATTRIBUTES = ("first_name", "last_surname", "email")
 SCHOOL_ATTRIBUTES = ("school_name", "address", "district_id")
 
 
-def stage_dimension(table: LakeTable, rows: DataFrame, key: str) -> StagedWrite:
-    """Stage a dimension from one row per key, numbered in `dim_<key>`, and check those numbers."""
-    id_column = f"dim_{key}"
-    return table.stage(number_rows(rows, [key], id_column), checks=[checks.not_null(id_column)])
+def stage_dimension(
+    table: LakeTable, rows: DataFrame, key: str, keep_ids: bool = False
+) -> StagedWrite:
+    """Stage a dimension from one row per key, numbered in `dim_<key>`, and check those numbers.
+
+    The numbers start anew, unless `keep_ids` leaves the stored keys theirs.
+    """
+    id_column, stored = f"dim_{key}", table.read_or(None) if keep_ids else None
+    staged = table.stage(keep_numbers(stored, rows, [key], id_column))
+    return staged.checked([checks.not_null(id_column)])
 
 
 def dim_student_build(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -41,18 +47,16 @@ def dim_student_build(spark: SparkSession, data_dir: str, lake_dir: str | None =
         .fillna(False, "has_demographics")
     )
     table = Lake(spark, lake_dir).table("gold/dim_hub_student")
-    dimension = stage_dimension(table, students, "student_id")
-    dimension.publish()
-    return dimension.read()
+    stage_dimension(table, students, "student_id").publish()
+    return table.read()
 
 
 def dim_school_build(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build the school dimension from the school hub alone."""
     hub = HUB_SCHOOL.new_rows({"source_schools": Inputs(spark, data_dir)["source_schools"]})
     table = Lake(spark, lake_dir).table("gold/dim_hub_school")
-    dimension = stage_dimension(table, hub.select("school_id", "load_date"), "school_id")
-    dimension.publish()
-    return dimension.read()
+    stage_dimension(table, hub.select("school_id", "load_date"), "school_id").publish()
+    return table.read()
 
 
 def dim_student_profile(

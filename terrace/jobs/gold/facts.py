@@ -1,6 +1,8 @@
 """Facts: resolving business keys against dimensions without losing or multiplying a row."""
 
+from contextlib import ExitStack
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from terrace.operators.temporal import as_of_join
 from terrace.plans.nightly import pending_runs
 from terrace.session import run_together
 from terrace.sources.lake import Lake, LakeTable, StagedWrite
-from terrace.sources.workspace import materialize
+from terrace.sources.workspace import materialize, scratch_table
 
 ENROLLMENT_MEASURES = ("enrollment_status", "enrollment_date", "graduation_date")
 
@@ -29,49 +31,57 @@ MILESTONES = {
     "graduated_on": ("GRADUATED",),
 }
 
+_FACT_KEYS = ("enrollment_key", "dim_student_id", "dim_school_id")
+
 _ARRIVAL_DIMENSION = """
     student_key bigint, dim_student_id bigint, arrival_date date, first_used_date date,
     is_placeholder boolean
 """
 
 
-def stage_enrollment_fact(
-    lake: Lake, enrollments: DataFrame, dim_student: DataFrame, dim_school: DataFrame
-) -> StagedWrite:
-    """Stage the fact from one row per enrollment, which is read twice and so should be stored.
+def publish_star(
+    lake: Lake, students: DataFrame, schools: DataFrame, enrollments: DataFrame, keep_ids: bool
+) -> int:
+    """Build both dimensions and the fact from one row per key each; return the fact's row count.
 
-    Enrollments that start after they graduate are set aside. An unknown student or school gives a
-    null id, and the row stays.
+    The three are switched together, once all have passed their checks, so the fact never points
+    into another run's dimensions. Enrollments that start after they graduate are set aside. An
+    unknown student or school gives a null id, and the row stays.
     """
-    lake.store("rejects/fact_enrollment", enrollments.where(starts_after_graduation()))
-    fact = enrollments.where(~starts_after_graduation())
-    for dimension, key in ((dim_student, "student_id"), (dim_school, "school_id")):
-        fact = lookup(fact, dimension, {key: key}, {f"dim_{key}": f"dim_{key}"})
-    return lake.table("gold/fact_enrollment").stage(
-        fact.select("enrollment_key", "dim_student_id", "dim_school_id", *ENROLLMENT_MEASURES),
-        checks=[checks.dates_in_order("enrollment_date", "graduation_date")],
-    )
 
+    def stage(entity: str, members: DataFrame) -> StagedWrite:
+        return stage_dimension(lake.table(f"gold/dim_{entity}"), members, f"{entity}_id", keep_ids)
 
-def gold_star_build(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Build the student and school dimensions and the enrollment fact, and return the fact.
+    with ExitStack() as scratch:
+        *dimensions, stored = run_together(
+            lake.spark,
+            partial(stage, "student", students),
+            partial(stage, "school", schools),
+            partial(scratch.enter_context, scratch_table(enrollments)),
+        )
+        rows = stored.where(~starts_after_graduation())
+        for dimension, key in zip(dimensions, ("student_id", "school_id")):
+            rows = lookup(rows, dimension.read(), {key: key}, {f"dim_{key}": f"dim_{key}"})
+        rows = rows.select(*_FACT_KEYS, *ENROLLMENT_MEASURES)
+        in_order = checks.dates_in_order("enrollment_date", "graduation_date")
+        set_aside = stored.where(starts_after_graduation())
+        fact, rejects = run_together(
+            lake.spark,
+            lambda: lake.table("gold/fact_enrollment").stage(rows).checked([in_order]),
+            lambda: lake.table("rejects/fact_enrollment").stage(set_aside),
+        )
+    lake.publish(*dimensions, fact, rejects)
+    return fact.row_count
 
-    None of the three is published until all have passed their checks.
-    """
+
+def gold_star_build(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Build the student and school dimensions and the enrollment fact anew, and return the fact."""
     inputs, lake = Inputs(spark, data_dir), Lake(spark, lake_dir)
     students = with_vault_keys(inputs.latest("source_students", *STUDENT_ATTRIBUTES))
     schools = inputs.latest("source_schools", *SCHOOL_ATTRIBUTES)
     latest = inputs.latest("source_enrollments", *ENROLLMENT_OWNER, *ENROLLMENT_MEASURES)
-    dim_student, dim_school, enrollments = run_together(
-        spark,
-        lambda: stage_dimension(lake.table("gold/dim_student"), students, "student_id"),
-        lambda: stage_dimension(lake.table("gold/dim_school"), schools, "school_id"),
-        lambda: materialize(with_vault_keys(latest)),
-    )
-    fact = stage_enrollment_fact(lake, enrollments, dim_student.read(), dim_school.read())
-    for staged in (dim_student, dim_school, fact):
-        staged.publish()
-    return fact.read()
+    publish_star(lake, students, schools, with_vault_keys(latest), keep_ids=False)
+    return lake.read("gold/fact_enrollment")
 
 
 def fact_school_version_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +162,7 @@ def fact_late_dimension_load(
     facts = lake.table("gold/fact_enrollment_change")
     dimension.create(_ARRIVAL_DIMENSION)
     loads = students.select("load_date").union(changes.select("load_date"))
-    for load_id, nights in pending_runs(loads, facts, [cutoff]):
+    for load, nights in pending_runs(loads, facts, [cutoff]):
         _update_student_arrivals(dimension, students.where(nights), changes.where(nights))
         resolved = lookup(
             changes.where(nights).distinct(),
@@ -160,7 +170,7 @@ def fact_late_dimension_load(
             on={"student_key": "student_key"},
             columns={"dim_student_id": "dim_student_id"},
         )
-        facts.append(resolved, load_id=load_id)
+        facts.append(resolved, load=load)
     return _awaited_students(facts.read(), dimension.read())
 
 

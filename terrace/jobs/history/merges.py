@@ -23,8 +23,10 @@ from terrace.jobs.inputs import (
 from terrace.operators import checks
 from terrace.operators.scd import change_kind, pair_states, scd1_merge, scd2_merge
 from terrace.plans.nightly import pending_runs
-from terrace.sources.keyed import KeyedTable
+from terrace.session import run_together
+from terrace.sources.keyed import KeyedTable, UpsertTable
 from terrace.sources.lake import Lake
+from terrace.sources.workspace import scratch_table
 
 RUN_DATE = date(2025, 9, 1)
 
@@ -43,7 +45,7 @@ def student_scd1_merge(
         .withColumn("last_updated", moment(run_time))
     )
     stored = lake.table("current/students").read_or(inputs["target_students"])
-    lake.store("rejects/students", inputs.keyless("source_students"))
+    lake.store("rejects/current/students", inputs.keyless("source_students"))
     merged = scd1_merge(stored.select(*source.columns), source, ["student_key"])
     return lake.store("current/students", merged)
 
@@ -55,9 +57,10 @@ def school_scd2_merge(
     inputs, lake = Inputs(spark, data_dir), Lake(spark, lake_dir)
     source = inputs.latest("source_schools", *SCHOOL_STATE).toDF("school_key", *SCHOOL_STATE)
     stored = lake.table("history/schools").read_or(inputs["target_schools"].drop("version_id"))
-    lake.store("rejects/schools", inputs.keyless("source_schools"))
-    merged = scd2_merge(stored, source, ["school_key"], SCHOOL_STATE, run_date)
-    return lake.store("history/schools", merged)
+    lake.store("rejects/history/schools", inputs.keyless("source_schools"))
+    with scratch_table(source) as latest:
+        merged = scd2_merge(stored, latest, ["school_key"], SCHOOL_STATE, run_date)
+        return lake.store("history/schools", merged)
 
 
 def merge_enrollment_versions(
@@ -68,12 +71,13 @@ def merge_enrollment_versions(
     The result is published only if every enrollment has exactly one current version.
     """
     source = inputs.latest("source_enrollments", *ENROLLMENT_OWNER, *ENROLLMENT_STATE)
-    lake.store("rejects/enrollments", inputs.keyless("source_enrollments"))
-    return lake.store(
-        "history/enrollments",
-        scd2_merge(history, source, ENROLLMENT_KEY, ENROLLMENT_STATE, run_date),
-        [checks.one_current_version(*ENROLLMENT_KEY)],
-    )
+    lake.store("rejects/history/merged_enrollments", inputs.keyless("source_enrollments"))
+    with scratch_table(source) as latest:
+        return lake.store(
+            "history/merged_enrollments",
+            scd2_merge(history, latest, ENROLLMENT_KEY, ENROLLMENT_STATE, run_date),
+            [checks.one_current_version(*ENROLLMENT_KEY)],
+        )
 
 
 def enrollment_daily_upsert(
@@ -82,19 +86,26 @@ def enrollment_daily_upsert(
     lake_dir: str | None = None,
     cutoff: date = date(2025, 8, 31),
 ) -> DataFrame:
-    """Apply the nights that the enrollment table lacks, rewriting only the partitions they touch.
+    """Apply the nights that the enrollment table lacks, writing only the keys that they change.
 
     A later load always wins. The nights before `cutoff` are caught up in one run and the rest in
-    another; the table ends up the same however they are split.
+    another; the table ends up the same however they are split. No stored file is read or touched.
     """
     inputs, lake = Inputs(spark, data_dir), Lake(spark, lake_dir)
-    target = KeyedTable.hashed(lake, "current/enrollments", ENROLLMENT_KEY)
+    rows = KeyedTable(lake, "current/enrollments", ENROLLMENT_KEY)
+    target = UpsertTable(rows, insert_only=ENROLLMENT_OWNER)
     if not target.table.exists():
-        target.replace(inputs["target_enrollments"])
-    rejects = lake.table("rejects/nightly_enrollments")
-    for load_id, nights in pending_runs(inputs["source_enrollments"], target.table, [cutoff]):
-        rejects.append(inputs.keyless("source_enrollments").where(nights), load_id=load_id)
-        _upsert_enrollments(target, inputs.keyed("source_enrollments").where(nights), load_id)
+        initial = inputs["target_enrollments"]
+        target.stage_replace(initial, initial.count()).publish()
+    rejects = lake.table("rejects/current/enrollments")
+    keyed, keyless = inputs.keyed("source_enrollments"), inputs.keyless("source_enrollments")
+    for load, nights in pending_runs(inputs["source_enrollments"], target.table, [cutoff]):
+        writes = run_together(
+            spark,
+            partial(target.stage_upsert, net_enrollment_changes(keyed.where(nights)), load),
+            partial(rejects.stage, keyless.where(nights), "append"),
+        )
+        lake.publish(*writes)
     return target.read()
 
 
@@ -118,9 +129,9 @@ def enrollment_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _upsert_enrollments(target: KeyedTable, changes: DataFrame, load_id: str) -> None:
+def net_enrollment_changes(changes: DataFrame) -> DataFrame:
     """Many nights act like one change, with the first row's owner and the last row's state."""
-    source = (
+    return (
         changes.groupBy(*ENROLLMENT_KEY)
         .agg(
             F.min(F.struct(*LOAD_ORDER, *ENROLLMENT_OWNER)).alias("first"),
@@ -133,5 +144,3 @@ def _upsert_enrollments(target: KeyedTable, changes: DataFrame, load_id: str) ->
             F.col("last.load_date").cast("timestamp_ntz").alias("last_updated"),
         )
     )
-    merge = partial(scd1_merge, keys=ENROLLMENT_KEY, insert_only=ENROLLMENT_OWNER)
-    target.upsert(source, merge, target.partitions_of(changes), load_id)

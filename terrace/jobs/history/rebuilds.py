@@ -17,7 +17,6 @@ from terrace.jobs.inputs import (
 )
 from terrace.operators import checks
 from terrace.operators.scd import VERSION_COLUMNS, build_history, change_kind, pair_states
-from terrace.operators.sequences import gathered_by_key
 from terrace.sources.lake import Lake
 from terrace.sources.workspace import materialize
 
@@ -31,7 +30,7 @@ def enrollment_history_backfill(
     has one current version per enrollment and neither gaps nor overlaps.
     """
     inputs, lake = Inputs(spark, data_dir), Lake(spark, lake_dir)
-    lake.store("rejects/enrollments", inputs.keyless("source_enrollments"))
+    lake.store("rejects/history/enrollments", inputs.keyless("source_enrollments"))
     return lake.store(
         "history/enrollments",
         _enrollment_history(inputs.keyed("source_enrollments"), ENROLLMENT_STATE, ENROLLMENT_OWNER),
@@ -55,12 +54,12 @@ def history_late_restatement(
     old = lake.store(name, _enrollment_history(changes.where(~is_late), tracked))
 
     late_keys = materialize(changes.where(is_late).select(key).distinct())
-    states = gathered_by_key(changes.select(key, *CHANGE_ORDER, *tracked), [key]).distinct()
+    states = changes.select(key, *CHANGE_ORDER, *tracked).distinct()
     rebuilt = _enrollment_history(materialize(states.join(late_keys, key)), tracked)
-    new = lake.store(name, old.join(late_keys, key, "left_anti").unionByName(rebuilt))
+    new = lake.table(name).stage(old.join(late_keys, key, "left_anti").unionByName(rebuilt))
 
-    before, after = (rows.join(late_keys, key, "left_semi") for rows in (old, new))
-    return (
+    before, after = (rows.join(late_keys, key, "left_semi") for rows in (old, new.read()))
+    effects = lake.table("history/status_restatements").stage(
         pair_states(before, after, [key, "start_date"])
         .withColumn("action", change_kind([*tracked, "end_date"]))
         .where("action != 'unchanged'")
@@ -74,6 +73,8 @@ def history_late_restatement(
             "new.end_date AS new_end_date",
         )
     )
+    lake.publish(new, effects)
+    return effects.table.read()
 
 
 def school_history_repair(

@@ -1,4 +1,4 @@
-"""Upkeep of the run log, which grows by one tiny file per write."""
+"""Upkeep of what grows by small additions: the run log, and tables that take upserts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from terrace.functions.dates import day_of
 from terrace.operators import checks
 from terrace.operators.layout import ROWS_PER_FILE, cut_into_files
 from terrace.plans.runlog import RUN_LOG_SCHEMA, STEP_FAIL, is_event
+from terrace.sources.keyed import UpsertTable
 from terrace.sources.lake import Lake
 
 
@@ -23,8 +24,7 @@ def compact_run_log(
     """
     log = spark.read.schema(RUN_LOG_SCHEMA).parquet(log_dir)
     events = log.withColumn("log_date", day_of("logged_at"))
-    # One row per calendar day, so small enough to broadcast for a log of any size.
-    days = F.broadcast(events.groupBy("log_date").agg(F.count("*").alias("row_count")))
+    days = events.groupBy("log_date").agg(F.count("*").alias("row_count"))
     arranged = cut_into_files(events, "log_date", days, rows_per_file)
     table = Lake(spark, lake_dir).table("logs/run_log_by_day", partition_by="log_date")
     table.replace(arranged, [checks.row_count("==", log.count())])
@@ -40,3 +40,15 @@ def compact_run_log(
             F.count_distinct("file").alias("data_files"),
         )
     )
+
+
+def fold_upserts(spark: SparkSession, lake_dir: str, table: str) -> DataFrame:
+    """Fold the revisions that upserts have added to a table into its current rows, and return them.
+
+    Reading the table needs no shuffle afterwards. Run this between the table's loads.
+    """
+    upserted = UpsertTable.stored(Lake(spark, lake_dir), table)
+    if upserted is None:
+        raise ValueError(f"{table} has never taken an upsert")
+    upserted.fold()
+    return upserted.read()

@@ -10,7 +10,6 @@ from terrace.jobs.bronze.landing import enrollment_load_events
 from terrace.jobs.inputs import FEED_KEYS, Inputs
 from terrace.operators.latest import latest_per_key
 from terrace.operators.periods import merge_periods
-from terrace.operators.sequences import gathered_by_key
 from terrace.plans.runlog import STEP_END, is_event
 
 
@@ -64,7 +63,6 @@ def dq_concurrent_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna(subset=["student_usi", "school_id", "entry_date"])
         .where("exit_date IS NULL OR exit_date >= entry_date")
     )
-    stays = gathered_by_key(stays, ["student_usi"])
     by_day = Window.partitionBy("student_usi").orderBy("first_day")
     return (
         merge_periods(stays, ["student_usi", "school_id"], "entry_date", "exit_date", max_gap=1)

@@ -15,7 +15,7 @@ from terrace.jobs.inputs import (
     starts_after_graduation,
 )
 from terrace.operators.checks import check_report
-from terrace.operators.joins import balanced_join
+from terrace.operators.joins import salted_lookups
 from terrace.operators.profiling import evaluate_rules
 from terrace.plans.sql import sql_check
 from terrace.session import run_together
@@ -72,10 +72,10 @@ def dq_batch_publish_gate(
     report = lake.store(
         "quality/batch_report", counts.withColumn("published", F.expr("null_keys + bad_dates = 0"))
     )
+    judged = salted_lookups(staged, {"batch_id": report.select("batch_id", "published")})
 
     def store_batches(name: str, verdict: str) -> DataFrame:
-        rows = balanced_join(staged, report.where(verdict), "batch_id", "left_semi")
-        return lake.store(name, rows.select(*staged.columns))
+        return lake.store(name, judged.where(verdict).select(*staged.columns))
 
     published, _ = run_together(
         spark,

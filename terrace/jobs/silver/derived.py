@@ -13,7 +13,6 @@ from terrace.operators.graph import connected_components
 from terrace.operators.joins import balanced_join, lookup
 from terrace.operators.periods import merge_periods
 from terrace.operators.scd import daily_changes
-from terrace.operators.sequences import gathered_by_key
 from terrace.operators.temporal import point_in_time
 from terrace.sources.lake import Lake
 
@@ -42,7 +41,6 @@ def sat_link_effectivity(
         .dropna(subset=[*keys, "entry_date"])
         .where("exit_date IS NULL OR exit_date >= entry_date")
     )
-    stays = gathered_by_key(stays, keys)
     periods = merge_periods(stays, keys, "entry_date", "exit_date", max_gap_days)
     satellite = periods.toDF(*keys, "start_date", "end_date", "associations")
     return Lake(spark, lake_dir).store("silver/sat_link_effectivity", satellite)

@@ -1,4 +1,7 @@
-"""Loading the raw vault. Every load only adds rows, and repeating it adds none."""
+"""Loading the raw vault. Every load only adds rows, and repeating it adds none.
+
+Jobs that admit keys by different rules write tables of different names, so all can share a lake.
+"""
 
 from datetime import date
 from functools import reduce
@@ -19,29 +22,29 @@ from terrace.operators.joins import lookup
 from terrace.operators.vault import Hub, Satellite
 from terrace.plans.nightly import pending_runs
 from terrace.session import run_together
-from terrace.sources.lake import Lake, LakeTable, StagedWrite
-from terrace.sources.workspace import materialize
+from terrace.sources.lake import Lake, LakeTable, Load, StagedWrite
+from terrace.sources.workspace import scratch_table
 
 
 def stage_hub(table: LakeTable, hub: Hub, **sources: DataFrame) -> StagedWrite:
     """Stage the keys that the hub lacks, from sources named by record source, and check them."""
     renamed = {name: with_vault_keys(rows) for name, rows in sources.items()}
     rows = hub.new_rows(renamed, table.read_or(None))
-    return table.stage(rows, "append", [checks.unique(hub.key)])
+    return table.stage(rows, "append").checked([checks.unique(hub.key)])
 
 
 def stage_satellite(
-    table: LakeTable, satellite: Satellite, changes: DataFrame, load_id: str | None = None
+    table: LakeTable, satellite: Satellite, changes: DataFrame, *loads: Load
 ) -> StagedWrite:
     """Stage the satellite rows for those changes that alter its attributes."""
     rows = satellite.new_rows(with_vault_keys(changes), CHANGE_ORDER, table.read_or(None))
-    return table.stage(rows, "append", load_id=load_id)
+    return table.stage(rows, "append", loads)
 
 
 def stage_enrollment_link(
     lake: Lake, enrollments: DataFrame, students: DataFrame, schools: DataFrame
-) -> StagedWrite:
-    """Stage the new pairs whose keys are in both hubs, and store the others as rejects.
+) -> list[StagedWrite]:
+    """Stage the new pairs whose keys are in both hubs, and then the others as rejects.
 
     A rejected pair is tried again by every load, and enters the link once its hub keys arrive.
     """
@@ -50,15 +53,18 @@ def stage_enrollment_link(
     pairs = lookup(pairs, students, {"student_id": "student_id"}, {"known_student": "student_id"})
     pairs = lookup(pairs, schools, {"school_id": "school_id"}, {"known_school": "school_id"})
     flags = {name: F.isnotnull(name) for name in ("known_student", "known_school")}
-    pairs = materialize(pairs.withColumns(flags))
     in_hubs = F.expr("known_student AND known_school")
-    lake.store("rejects/link_enrollment", pairs.where(~in_hubs))
-    return table.stage(LINK_ENROLLMENT.with_hash_keys(pairs.where(in_hubs)), "append")
+    with scratch_table(pairs.withColumns(flags)) as judged:
+        return run_together(
+            lake.spark,
+            lambda: table.stage(LINK_ENROLLMENT.with_hash_keys(judged.where(in_hubs)), "append"),
+            lambda: lake.table("rejects/link_enrollment").stage(judged.where(~in_hubs)),
+        )
 
 
 def hub_student_merge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Add the feed's new students to the hub of those already known. Stored rows never change."""
-    inputs, table = Inputs(spark, data_dir), Lake(spark, lake_dir).table("silver/hub_student")
+    inputs, table = Inputs(spark, data_dir), Lake(spark, lake_dir).table("silver/hub_known_student")
     for source in ("target_students", "source_students"):
         stage_hub(table, HUB_STUDENT, **{source: inputs[source]}).publish()
     return table.read()
@@ -69,7 +75,7 @@ def hub_school_load(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 
     So a school that only enrollments know of still has a hub row to point to.
     """
-    inputs, table = Inputs(spark, data_dir), Lake(spark, lake_dir).table("silver/hub_school")
+    inputs, table = Inputs(spark, data_dir), Lake(spark, lake_dir).table("silver/hub_named_school")
     feeds = {name: inputs[name] for name in ("source_schools", "source_enrollments")}
     stage_hub(table, HUB_SCHOOL, **feeds).publish()
     return table.read()
@@ -84,12 +90,12 @@ def link_enrollment_load(
     that lack either key are stored as rejects.
     """
     feed, lake = Inputs(spark, data_dir)["source_enrollments"], Lake(spark, lake_dir)
-    link, rejects = lake.table("silver/link_enrollment"), lake.table("rejects/keyless_links")
-    for load_id, nights in pending_runs(feed, link, [cutoff]):
+    link, rejects = lake.table("silver/link_named_enrollment"), lake.table("rejects/keyless_links")
+    for load, nights in pending_runs(feed, link, [cutoff]):
         changes = feed.where(nights)
-        rejects.append(changes.where("student_key IS NULL OR school_key IS NULL"), load_id=load_id)
+        rejects.append(changes.where("student_key IS NULL OR school_key IS NULL"), load=load)
         new_pairs = LINK_ENROLLMENT.new_rows(with_vault_keys(changes), link.read_or(None))
-        link.append(new_pairs, load_id=load_id)
+        link.append(new_pairs, load=load)
     return link.read()
 
 
@@ -98,9 +104,9 @@ def sat_student_demographics_load(
 ) -> DataFrame:
     """Add a student's demographics whenever a night changes them, in runs split at `cutoff`."""
     feed = Inputs(spark, data_dir)["source_students"]
-    table = Lake(spark, lake_dir).table("silver/sat_student_demographics")
-    for load_id, nights in pending_runs(feed, table, [cutoff]):
-        stage_satellite(table, SAT_STUDENT_DEMOGRAPHICS, feed.where(nights), load_id).publish()
+    table = Lake(spark, lake_dir).table("silver/sat_nightly_demographics")
+    for load, nights in pending_runs(feed, table, [cutoff]):
+        stage_satellite(table, SAT_STUDENT_DEMOGRAPHICS, feed.where(nights), load).publish()
     return table.read()
 
 
@@ -109,8 +115,8 @@ def silver_vault_build(
 ) -> DataFrame:
     """Load both hubs, the link and the demographics satellite, and list the keys they hold.
 
-    Nothing is published until all four are written and checked. The hubs go first, so a reader
-    never meets a link or satellite row without its hub row.
+    The four are published together once all are written and checked. The hubs go first, so a
+    reader never meets a link or satellite row without its hub row.
     """
     inputs, lake = Inputs(spark, data_dir), Lake(spark, lake_dir)
     students, schools = inputs["source_students"], inputs["source_schools"]
@@ -122,16 +128,10 @@ def silver_vault_build(
             lake.table("silver/sat_student_demographics"), SAT_STUDENT_DEMOGRAPHICS, students
         ),
     )
-    staged = {
-        "hub_student": hub_student,
-        "hub_school": hub_school,
-        "link_enrollment": stage_enrollment_link(
-            lake, inputs["source_enrollments"], hub_student.read(), hub_school.read()
-        ),
-        "sat_student_demographics": satellite,
-    }
-    for write in staged.values():
-        write.publish()
-    tagged = (write.read().withColumn("vault_table", F.lit(name)) for name, write in staged.items())
+    hubs = hub_student.read(), hub_school.read()
+    link_and_rejects = stage_enrollment_link(lake, inputs["source_enrollments"], *hubs)
+    lake.publish(hub_student, hub_school, satellite, *link_and_rejects)
+    names = ("hub_student", "hub_school", "link_enrollment", "sat_student_demographics")
+    tagged = (lake.read(f"silver/{name}").withColumn("vault_table", F.lit(name)) for name in names)
     vault = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tagged)
     return vault.select("vault_table", "student_id", "school_id", "load_date")

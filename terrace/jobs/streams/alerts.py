@@ -9,7 +9,7 @@ from terrace.functions.compare import holds
 from terrace.jobs.inputs import Inputs
 from terrace.operators.joins import balanced_join
 from terrace.plans.runlog import STEP_END, STEP_FAIL, STEP_KEY, STEP_START, is_event
-from terrace.sources.keyed import KeyedTable
+from terrace.sources.keyed import KeyedTable, UpsertTable
 from terrace.sources.lake import Lake
 from terrace.streaming.replay import replay
 from terrace.streaming.sinks import refresh_touched_keys
@@ -28,10 +28,11 @@ def track_failure_alerts(events: DataFrame, lake: Lake) -> DataFrame:
     """Keep an alert for every flow and sliding hour with three or more failures."""
     window_start = F.window("logged_at", ALERT_WINDOW, ALERT_WINDOW_STEP)["start"]
     failures = events.where(is_event(STEP_FAIL) & F.isnotnull("pipeline_name"))
+    alerts = KeyedTable(lake, "alerts/repeated_failures", _ALERT_KEY, "window_start")
     return refresh_touched_keys(
         failures.select(*STEP_KEY, "logged_at", window_start.alias("window_start")),
-        events=KeyedTable.weekly(lake, "state/step_failures", _ALERT_KEY, "window_start"),
-        results=KeyedTable.weekly(lake, "alerts/repeated_failures", _ALERT_KEY, "window_start"),
+        events=KeyedTable(lake, "state/step_failures", _ALERT_KEY, "window_start"),
+        results=UpsertTable(alerts),
         compute=_alerts,
     )
 
@@ -67,10 +68,11 @@ def track_stalled_steps(events: DataFrame, lake: Lake) -> DataFrame:
             is_event(STEP_START).alias("is_start"),
         )
     )
+    attempts = KeyedTable(lake, "alerts/stalled_steps", [*_STALL_KEY, "started_at"], "slot")
     stalled = refresh_touched_keys(
         marks,
-        events=KeyedTable.weekly(lake, "state/step_marks", _STALL_KEY, "slot"),
-        results=KeyedTable.weekly(lake, "alerts/stalled_steps", _STALL_KEY, "slot"),
+        events=KeyedTable(lake, "state/step_marks", _STALL_KEY, "slot"),
+        results=UpsertTable(attempts),
         compute=_stalled_attempts,
     )
     return stalled.drop("slot")

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.functions.dates import day_of, time_slot
+from terrace.functions.dates import day_of
 from terrace.jobs.inputs import (
     CHANGE_ORDER,
     ENROLLMENT_KEY,
@@ -16,15 +16,20 @@ from terrace.jobs.inputs import (
     Inputs,
     starts_after_graduation,
 )
-from terrace.operators.joins import balanced_join
+from terrace.operators.joins import salted_lookups
 from terrace.operators.latest import latest_per_key
-from terrace.operators.periods import merge_periods
-from terrace.operators.sequences import gathered_by_key, value_runs
-from terrace.sources.keyed import KeyedTable
+from terrace.operators.sequences import value_runs
+from terrace.sources.keyed import KeyedTable, UpsertTable
 from terrace.sources.lake import Lake
 from terrace.streaming.replay import replay
-from terrace.streaming.runner import append_to_folder
-from terrace.streaming.sinks import append_unseen, keep_totals, refresh_touched_keys, upsert_latest
+from terrace.streaming.sinks import (
+    append_transformed,
+    append_unseen,
+    keep_periods,
+    keep_totals,
+    refresh_touched_keys,
+    upsert_latest,
+)
 
 LATE_AFTER_DAYS = 2
 # A day raises an alert when more than one row in this many has the same fault.
@@ -39,7 +44,7 @@ def land_unique_changes(changes: DataFrame, lake: Lake) -> DataFrame:
 
     A copy has its original's `load_date`, so only that week is searched for it.
     """
-    bronze = KeyedTable.weekly(lake, "bronze/enrollment_changes", ["change_id"], "load_date")
+    bronze = KeyedTable(lake, "bronze/enrollment_changes", ["change_id"], "load_date")
     return append_unseen(changes, bronze)
 
 
@@ -57,8 +62,7 @@ def track_current_enrollments(changes: DataFrame, lake: Lake) -> DataFrame:
     """Keep each enrollment's latest change. Changes without a key are stored as rejects."""
     return upsert_latest(
         changes,
-        KeyedTable.hashed(lake, "current/live_enrollments", ENROLLMENT_KEY),
-        order=CHANGE_ORDER,
+        UpsertTable(KeyedTable(lake, "current/live_enrollments", ENROLLMENT_KEY), CHANGE_ORDER),
         columns=["change_id", *ENROLLMENT_OWNER, *ENROLLMENT_STATE, "modified_at"],
         rejects=lake.table("rejects/live_enrollments"),
     )
@@ -77,8 +81,8 @@ def track_school_history(changes: DataFrame, lake: Lake) -> DataFrame:
     keys = ["school_id"]
     return refresh_touched_keys(
         changes.dropna(subset=keys).select(*keys, *CHANGE_ORDER, *SCHOOL_STATE),
-        events=KeyedTable.hashed(lake, "state/school_changes", keys),
-        results=KeyedTable.hashed(lake, "history/live_schools", keys),
+        events=KeyedTable(lake, "state/school_changes", keys),
+        results=UpsertTable(KeyedTable(lake, "history/live_schools", [*keys, "valid_from"])),
         compute=_school_versions,
     )
 
@@ -93,12 +97,15 @@ def stream_school_history(
 
 def track_change_bursts(changes: DataFrame, lake: Lake) -> DataFrame:
     """Keep the runs of three or more changes to an enrollment that came within an hour each."""
-    return refresh_touched_keys(
+    runs = keep_periods(
         changes.dropna(subset=ENROLLMENT_KEY).select(*ENROLLMENT_KEY, *CHANGE_ORDER),
-        events=KeyedTable.hashed(lake, "state/enrollment_change_times", ENROLLMENT_KEY),
-        results=KeyedTable.hashed(lake, "quality/change_bursts", ENROLLMENT_KEY),
-        compute=_bursts,
+        keys=list(ENROLLMENT_KEY),
+        max_gap=BURST_GAP,
+        seen=KeyedTable(lake, "state/enrollment_change_times", ["change_id"], "modified_at"),
+        name="quality/change_bursts",
     )
+    bursts = runs.toDF(*ENROLLMENT_KEY, "first_change_at", "last_change_at", "changes")
+    return bursts.where(F.col("changes") >= MIN_BURST_CHANGES)
 
 
 def stream_change_bursts(
@@ -145,15 +152,18 @@ def land_resolved_changes(
         .groupBy("school_key")
         .agg(F.max("version_id").alias("school_version_id"))
     )
-    with_student = balanced_join(changes, student_ids, "student_key", "left")
-    resolved = balanced_join(with_student, school_versions, "school_key", "left").selectExpr(
-        "change_id",
-        "enrollment_key",
-        "dim_student_id",
-        "school_version_id",
-        "dim_student_id IS NOT NULL AND school_version_id IS NOT NULL AS resolved",
-    )
-    return append_to_folder(resolved, lake.path("gold/resolved_enrollment_changes"))
+    dimensions = {"student_key": student_ids, "school_key": school_versions}
+
+    def resolve(delivery: DataFrame) -> DataFrame:
+        return salted_lookups(delivery, dimensions).selectExpr(
+            "change_id",
+            "enrollment_key",
+            "dim_student_id",
+            "school_version_id",
+            "dim_student_id IS NOT NULL AND school_version_id IS NOT NULL AS resolved",
+        )
+
+    return append_transformed(changes, resolve, lake.table("gold/resolved_enrollment_changes"))
 
 
 def stream_fact_enrich(
@@ -179,12 +189,3 @@ def _school_versions(changes: DataFrame) -> DataFrame:
         *SCHOOL_STATE,
         "int(next_run IS NULL) AS current_flag",
     )
-
-
-def _bursts(changes: DataFrame) -> DataFrame:
-    distinct, time = gathered_by_key(changes, ENROLLMENT_KEY).distinct(), "modified_at"
-    return (
-        merge_periods(distinct, ENROLLMENT_KEY, time, time, BURST_GAP, time_slot(time, BURST_GAP))
-        .toDF(*ENROLLMENT_KEY, "first_change_at", "last_change_at", "changes")
-        .where(F.col("changes") >= MIN_BURST_CHANGES)
-    )

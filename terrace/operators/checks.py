@@ -24,11 +24,16 @@ class Check:
     expected: Any = 0
 
     def __post_init__(self) -> None:
-        if self.operator not in OPERATORS:
-            raise ValueError(f"check {self.name!r} has the unknown operator {self.operator!r}")
-        is_list = isinstance(self.expected, Collection) and not isinstance(self.expected, str)
-        if is_list != (self.operator in LIST_OPERATORS):
-            raise ValueError(f"check {self.name!r} cannot test {self.operator} {self.expected!r}")
+        require_testable(self.name, self.operator, self.expected)
+
+
+def require_testable(name: str, operator: str, expected: Any) -> None:
+    """Refuse an unknown operator, and one that does not fit a single value or a list."""
+    if operator not in OPERATORS:
+        raise ValueError(f"check {name!r} has the unknown operator {operator!r}")
+    is_list = isinstance(expected, Collection) and not isinstance(expected, str)
+    if is_list != (operator in LIST_OPERATORS):
+        raise ValueError(f"check {name!r} cannot test {operator} {expected!r}")
 
 
 class ChecksFailed(ValueError):
@@ -73,10 +78,13 @@ def check_report(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 def enforce(rows: DataFrame, checks: Sequence[Check], subject: str) -> None:
     """Run all checks, and raise `ChecksFailed` if any does not pass."""
-    if not checks:
-        return
-    failures = [row for row in check_report(rows, checks).collect() if not row.passed]
-    if failures:
+    if checks:
+        raise_on_failures(check_report(rows, checks), subject)
+
+
+def raise_on_failures(report: DataFrame, subject: str) -> None:
+    """Raise `ChecksFailed` if a `check_report` has any check that did not pass."""
+    if failures := [row for row in report.collect() if not row.passed]:
         raise ChecksFailed(subject, failures)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.compare import all_of
+from terrace.session import task_count
 
 _MORE_THAN_ANY_PARTITION_COUNT = 2**24
 
@@ -22,7 +23,7 @@ def balanced_join(
     that it measures to be small, and shuffles it otherwise.
 
     Spark measures compressed bytes, in which masses of identical rows look small. Remove copies
-    before the join if they do not count.
+    before the join if they do not count, and use `salted_lookups` if they do.
     """
     condition = on if isinstance(on, (Column, str)) else list(on)
     joined = _hide_partitioning(left).join(_hide_partitioning(right), condition, how)
@@ -46,6 +47,33 @@ def lookup(
     return balanced_join(rows, wanted, matches, "left").drop(*hidden.values())
 
 
+def salted_lookups(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Left-join tables that are each unique in their key, spreading hot keys even if rows repeat.
+
+    `rows` come straight from files, and `tables` maps a key column to its table. A key with more
+    than one task's share of the rows gets a salt for each such share, and its table row is copied
+    as often. There cannot be more such keys than tasks, which bounds their broadcast. A row's salt
+    follows from the input split that holds it, so a retried task deals its rows alike.
+    """
+    share = max(1, rows.count() / task_count(rows.sparkSession))
+    joined = rows.withColumn("_split", F.spark_partition_id())
+    for key, table in tables.items():
+        counts = rows.groupBy(F.col(key).alias("_hot")).count().where(F.col("count") > share)
+        hot = F.broadcast(counts.select("_hot", F.ceil(F.col("count") / share).alias("_salts")))
+        salts = F.coalesce("_salts", F.lit(1))
+        sides = [
+            side.join(hot, F.equal_null(key, "_hot"), "left")
+            .withColumn("_salt", salt)
+            .drop("_hot", "_salts")
+            for side, salt in (
+                (joined, F.pmod("_split", salts)),
+                (table, F.explode(F.sequence(F.lit(0), salts - 1))),
+            )
+        ]
+        joined = balanced_join(*sides, [key, "_salt"], "left").drop("_salt")
+    return joined.drop("_split")
+
+
 def _hide_partitioning(rows: DataFrame) -> DataFrame:
     """Coalescing to more partitions than there are moves no data, but hides how they were cut."""
     return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)

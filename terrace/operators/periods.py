@@ -6,6 +6,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+PERIOD_COLUMNS = ("period_start", "period_end", "period_rows")
+
 
 def merge_periods(
     rows: DataFrame,
@@ -14,8 +16,9 @@ def merge_periods(
     end: str,
     max_gap: int | timedelta,
     slot: Column | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
-    """One row per key and period, with `period_start`, `period_end` and `period_rows`.
+    """One row per key and period, with the `PERIOD_COLUMNS`. A row may count as `weight` rows.
 
     A row continues a period if it starts at most `max_gap` after the greatest end so far. A null
     end is open, and so is the period that holds it. No row may end before it starts.
@@ -27,7 +30,7 @@ def merge_periods(
         F.min(start).alias("_start"),
         F.max(end).alias("_end"),
         F.bool_or(F.isnull(end)).alias("_open"),
-        F.count("*").alias("_rows"),
+        (F.sum(weight) if weight else F.count("*")).alias("_rows"),
     )
     in_order = Window.partitionBy(*keys).orderBy("_start")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -11,10 +11,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrace.functions.compare import all_of, fields_differ
+from terrace.functions.compare import all_of, fields_differ, holds
 from terrace.operators.joins import balanced_join
 from terrace.operators.latest import latest_per_key
-from terrace.operators.sequences import differs_from_previous, gathered_by_key, with_neighbours
+from terrace.operators.sequences import differs_from_previous, with_neighbours
 
 VERSION_COLUMNS = ("start_date", "end_date", "current_flag")
 
@@ -93,26 +93,29 @@ def scd2_merge(
 ) -> DataFrame:
     """Close current versions whose `tracked` columns changed, and open their successors.
 
-    The source has the history's columns except `VERSION_COLUMNS`. Every source key that is left
-    without a current version gains one. Faults already in the history, such as two current
-    versions, are carried along and never multiplied.
+    The source has the history's columns except `VERSION_COLUMNS`. It is read twice, so pass it
+    stored. Closed versions cannot change, and pass by without a join or shuffle. Every source key
+    that is left without a current version gains one. Faults already in the history, such as many
+    current versions of one key, are carried along, never multiplied, and overload no task.
     """
+    is_current = holds(F.col("current_flag") == 1)
+    current = history.where(is_current)
     incoming = source.select(*keys, F.struct(*tracked).alias("_incoming"))
-    closes = (F.col("current_flag") == 1) & (F.struct(*tracked) != F.col("_incoming"))
-    carried = (
-        balanced_join(history, incoming, keys, "left")
-        .withColumns(
-            {
-                "end_date": F.when(closes, run_date).otherwise(F.col("end_date")),
-                "current_flag": F.when(closes, 0).otherwise(F.col("current_flag")),
-            }
-        )
-        .select(*history.columns)
+    closes = F.struct(*tracked) != F.col("_incoming")
+    carried = balanced_join(current, incoming, keys, "left").withColumns(
+        {
+            "end_date": F.when(closes, run_date).otherwise(F.col("end_date")),
+            "current_flag": F.when(closes, 0).otherwise(F.col("current_flag")),
+        }
+    )
+    states = current.select(*keys, *tracked).distinct()
+    still_current = all_of(F.equal_null(f"s.{name}", f"c.{name}") for name in states.columns)
+    opened = source.alias("s").join(states.alias("c"), still_current, "left_anti")
+    return (
+        history.where(~is_current)
+        .unionByName(carried.drop("_incoming"))
+        .unionByName(open_versions(opened, run_date))
     )
-    current = history.where("current_flag = 1").select(*keys, *tracked).distinct()
-    still_current = all_of(F.equal_null(f"s.{name}", f"c.{name}") for name in current.columns)
-    opened = source.alias("s").join(current.alias("c"), still_current, "left_anti")
-    return carried.unionByName(open_versions(opened, run_date))
 
 
 def daily_changes(
@@ -122,7 +125,7 @@ def daily_changes(
 
     The reduction to days comes first, so the calendar bounds the rows of a key in the window.
     """
-    daily = latest_per_key(gathered_by_key(rows, keys), [*keys, day], order)
+    daily = latest_per_key(rows, [*keys, day], order)
     changed = differs_from_previous(tracked, Window.partitionBy(*keys).orderBy(day))
     return daily.withColumn("_changed", changed).where("_changed").drop("_changed")
 

@@ -74,15 +74,6 @@ def value_runs(
     return _windowed(starts, keys, order, hot_keys, following, before=0, after=1)
 
 
-def gathered_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, partitioned by key unless a key is too large for one task.
-
-    Aggregates and windows over these keys then share a single shuffle. If a key is hot, the rows
-    are left as they are, and the first aggregate reduces them before anything is shuffled.
-    """
-    return rows if _sample_hot_keys(rows, keys, order=()) else rows.repartition(*keys)
-
-
 def differs_from_previous(columns: Sequence[str], window: WindowSpec) -> Column:
     """True on a window's first row and wherever a column changes. Null equals only null."""
     values = F.struct(*columns)

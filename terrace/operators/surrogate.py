@@ -38,3 +38,20 @@ def number_new_keys(
     greatest = existing.agg(F.max(id_column)).first()[0] or 0
     new = candidates.join(existing, list(keys), "left_anti")
     return number_rows(new, keys, id_column, after=greatest)
+
+
+def keep_numbers(
+    stored: DataFrame | None, rows: DataFrame, keys: Sequence[str], id_column: str
+) -> DataFrame:
+    """A dimension of the rows (one per key, read twice) in which no stored key loses its id.
+
+    Stored keys that the rows lack stay as they are.
+    """
+    if stored is None:
+        return number_rows(rows, keys, id_column)
+    updated = stored.select(id_column, *keys).join(rows, list(keys))
+    return (
+        number_new_keys(stored, rows, keys, id_column)
+        .unionByName(updated)
+        .unionByName(stored.join(rows, list(keys), "left_anti"), allowMissingColumns=True)
+    )

@@ -1,28 +1,46 @@
 """Incremental loads that pick up where a table's last finished run left off."""
 
+import json
 from collections.abc import Iterator, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from terrace.sources.lake import LakeTable
+from terrace.sources.lake import LakeTable, Load
+
+NIGHTS_MARK = "nights"
+
+
+class NightsChanged(ValueError):
+    """The feed no longer agrees with what a table has loaded, so going on would lose rows."""
 
 
 def pending_runs(
     feed: DataFrame, table: LakeTable, cutoffs: Sequence[date] = ()
-) -> Iterator[tuple[str, str]]:
-    """The load id and the SQL condition on `load_date` of each run that the table still needs.
+) -> Iterator[tuple[Load, str]]:
+    """The load, and the SQL condition on `load_date`, of each run that the table still needs.
+
+    A run ends before each cutoff, and the last one on the feed's last night. Pass the load with
+    the run's final write to `table`. It records each night's row count together with the rows, so a
+    failed run is redone alone and a finished one never. A table's first run may be empty.
 
-    A run ends on the night before each cutoff, and the last one on the feed's last night. Its id
-    is that night. Pass the id with the run's final write to `table`: it is then recorded together
-    with the rows, so a failed run is redone alone and a finished one never. A night must
-    therefore be complete in the feed before it is loaded.
+    Raises `NightsChanged` if a night up to the last loaded one now has another number of rows, as
+    when it was loaded half-delivered. Nights that have left the feed altogether do not count.
     """
-    last_night = feed.selectExpr("max(load_date)").first()[0] or date.min
-    ends = {min(cutoff - timedelta(days=1), last_night) for cutoff in cutoffs} | {last_night}
-    done = max(table.state().loads, default="")
-    for end in sorted(night.isoformat() for night in ends):
-        if end > done:
-            since = f" AND load_date > DATE '{done}'" if done else ""
-            yield end, f"load_date <= DATE '{end}'{since}"
-            done = end
+    counts = {str(night): rows for night, rows in feed.groupBy("load_date").count().collect()}
+    mark = table.mark(NIGHTS_MARK)
+    loaded = json.loads(mark or "{}")
+    done = max(loaded, default="")
+    if changed := sorted(n for n in counts if n <= done and counts[n] != loaded.get(n)):
+        raise NightsChanged(
+            f"{table.path} is loaded up to {done}, but the rows of {', '.join(changed)} have"
+            " changed since; deliver the new ones under a later load_date, or rebuild the table"
+        )
+    if mark is None and not counts:
+        yield Load(NIGHTS_MARK, "{}"), "false"
+    for cutoff in [*sorted(cutoffs), None]:
+        nights = sorted(n for n in counts.keys() - loaded if cutoff is None or n < str(cutoff))
+        if nights:
+            loaded |= {night: counts[night] for night in nights}
+            between = f"load_date BETWEEN DATE '{nights[0]}' AND DATE '{nights[-1]}'"
+            yield Load(NIGHTS_MARK, json.dumps(loaded)), between

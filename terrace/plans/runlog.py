@@ -2,10 +2,12 @@
 
 import logging
 import threading
+import uuid
 from datetime import datetime, timedelta
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -52,7 +54,8 @@ def batch_id_at(clock: datetime) -> str:
 class RunLog:
     """The log as one batch of one flow sees it.
 
-    Events are timed when they happen and written in groups, as each write is a Spark job.
+    Each event is stored the moment it happens, as a file of its own. That takes no Spark job, so
+    it never waits for the cluster, and a step that has ended is in the log whatever happens next.
     """
 
     def __init__(self, spark: SparkSession, path: str, pipeline_name: str, batch_id: str):
@@ -63,10 +66,9 @@ class RunLog:
         self._unwritten: list[dict[str, Any]] = []
         self._last_time = datetime.min
         self._recording = threading.Lock()
-        self._writing = threading.Lock()
 
     def record(self, event_name: str, step_name: str | None = None, **details: Any) -> None:
-        """Note an event. No two get the same time, so `logged_at` gives their order."""
+        """Store an event. No two get the same time, so `logged_at` gives their order."""
         logger.info("%s %s %s", event_name, step_name or self.pipeline_name, details or "")
         with self._recording:
             self._last_time = max(utc_now(), self._last_time + timedelta(microseconds=1))
@@ -80,21 +82,7 @@ class RunLog:
                     **details,
                 }
             )
-
-    def flush(self) -> None:
-        """Append the noted events. If that fails, keep them for next time and carry on."""
-        with self._writing:
-            events = list(self._unwritten)
-            if not events:
-                return
-            table = pa.Table.from_pylist(events, _EVENT_FIELDS)
-            try:
-                rows = self.spark.createDataFrame(table, RUN_LOG_SCHEMA)
-                rows.coalesce(1).write.parquet(self.path, mode="append")
-            except Exception:
-                logger.warning("could not write to the run log at %s", self.path, exc_info=True)
-            else:
-                del self._unwritten[: len(events)]
+            self._write_unwritten()
 
     def events(self) -> DataFrame:
         """The stored events of this batch, from all of its runs."""
@@ -104,5 +92,19 @@ class RunLog:
         )
 
     def finished_steps(self) -> set[str]:
+        if not Folder(self.spark, self.path).exists():
+            return set()
         ended = self.events().where(is_event(STEP_END)).select("step_name")
         return {row.step_name for row in ended.distinct().collect()}
+
+    def _write_unwritten(self) -> None:
+        """If the log cannot be written, keep the events for next time and carry on."""
+        file = pa.BufferOutputStream()
+        pq.write_table(pa.Table.from_pylist(self._unwritten, _EVENT_FIELDS), file)
+        try:
+            name = f"part-{uuid.uuid4()}.snappy.parquet"
+            Folder(self.spark, self.path).add(name, file.getvalue().to_pybytes())
+        except Exception:
+            logger.warning("could not write to the run log at %s", self.path, exc_info=True)
+        else:
+            self._unwritten.clear()

@@ -1,5 +1,6 @@
 """Inputs and outputs described by settings: a path, a format and free-form options."""
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -27,6 +28,9 @@ WRITE_DEFAULTS = {
     },
 }
 
+# What a reader must be told besides, to get back what those options wrote.
+READ_BACK_DEFAULTS = {"csv": {"multiLine": True}}
+
 # By default Spark ignores an arriving file that was written a week before the newest one.
 STREAM_DEFAULTS = {"maxFileAge": "36500d"}
 
@@ -80,3 +84,19 @@ class Sink:
             self.path, self.format, self.mode, list(self.partition_by) or None, **options
         )
         return written.get["row_count"]
+
+    def read(
+        self, spark: SparkSession, schema: StructType, folders: Sequence[str] | None = None
+    ) -> DataFrame:
+        """What this sink stored from rows of `schema`, in all its partitions or only some."""
+        defaults = (own.get(self.format, {}) for own in (WRITE_DEFAULTS, READ_BACK_DEFAULTS))
+        options = {**ChainMap(self.options, *defaults), "basePath": self.path}
+        paths = [self.path] if folders is None else [f"{self.path}/{name}" for name in folders]
+        return spark.read.load(paths, self.format, schema, **options).to(schema.toNullable())
+
+    def preview(self, rows: DataFrame) -> DataFrame:
+        """What the folder would hold after the rows were written."""
+        if self.mode in ("overwrite", "error") or not Folder(rows.sparkSession, self.path).exists():
+            return rows
+        stored = self.read(rows.sparkSession, rows.schema)
+        return stored if self.mode == "ignore" else stored.unionByName(rows)

@@ -1,4 +1,4 @@
-"""Folders and small text files on whatever file system Spark reads and writes (HDFS, S3, ...)."""
+"""Folders and small files on whatever file system Spark reads and writes (HDFS, S3, ...)."""
 
 import uuid
 
@@ -8,71 +8,77 @@ from terrace.functions.dates import utc_now
 
 
 class Folder:
-    """A folder addressed by URI, through the session's Hadoop configuration."""
+    """A folder addressed by URI, through the session's Hadoop configuration.
+
+    A `name` is a path within the folder, of any depth.
+    """
 
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = uri.rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._new_path(self.uri)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._path)
+    def exists(self, name: str = "") -> bool:
+        return self._fs.exists(self._path(name))
 
     def qualified_uri(self) -> str:
         """The absolute URI with its scheme, which means the same folder on every machine."""
-        return self._fs.makeQualified(self._path).toString()
+        return self._fs.makeQualified(self._path()).toString()
 
-    def names(self) -> list[str]:
+    def names(self, name: str = "") -> list[str]:
         """The sorted names of the entries that are not hidden; none if the folder is missing."""
-        if not self.exists():
+        if not self.exists(name):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, without fetching all the others."""
-        matches = self._fs.globStatus(self._new_path(self._path, pattern))
-        return matches[-1].getPath().getName() if matches else None
-
-    def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._new_path(self._path, name))
+        entries = (status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
+        return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
+
+    def read_text(self, name: str) -> str | None:
+        """A file's text; None if there is no such file."""
+        if not self.exists(name):
+            return None
+        stream = self._fs.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def add_text(self, name: str, text: str) -> None:
-        """Add a file that appears with all its content or not at all. It must not exist yet."""
-        draft = self._new_path(self._path, f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def write(self, name: str, content: bytes) -> None:
+        stream = self._fs.create(self._path(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        final = self._new_path(self._path, name)
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
-            raise FileExistsError(f"{self.uri}/{name}")
+
+    def add(self, name: str, content: bytes) -> None:
+        """Add a file that appears with all its content or not at all. It must not exist yet."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.write(draft, content)
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. The new name must be unused."""
+        target = self._path(new_name)
+        parent = target.getParent()
+        if not self._fs.exists(parent):
+            self._fs.mkdirs(parent)
+        if self._fs.exists(target) or not self._fs.rename(self._path(name), target):
+            raise OSError(f"cannot move {name} to {new_name} in {self.uri}")
+
+    def _path(self, name: str = ""):
+        return self._new_path(f"{self.uri}/{name}")
 
 
 class FreshFolder(Folder):
     """A folder under a new random name. Only these can be removed, as nobody else knows them."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
         self.name = f"{prefix}{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
 
-    def move_to(self, uri: str) -> None:
-        """Give the finished folder its public name, which must be unused."""
-        final = self._new_path(uri)
-        self._fs.mkdirs(final.getParent())
-        if self._fs.exists(final) or not self._fs.rename(self._path, final):
-            raise FileExistsError(uri)
-
     def discard(self) -> None:
-        self._fs.delete(self._path, True)
+        self._fs.delete(self._path(), True)
 
     def discard_at_exit(self) -> None:
         """Have the folder removed when the application ends. Call this once it has content."""
-        self._fs.deleteOnExit(self._path)
+        self._fs.deleteOnExit(self._path())

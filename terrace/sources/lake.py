@@ -1,214 +1,246 @@
-"""Write, audit, publish: tables whose readers only ever see complete, checked states.
+"""Stage, check, publish: tables that only ever hold a complete, checked state.
 
-Spark writes every change into a new folder under the table's path. Once the checks have passed,
-one small JSON file in `_published/` names the folders that now make up the table:
-
-    gold/dim_school/write=20250831T021500-3f2a.../part-00000.snappy.parquet
-    gold/dim_school/write=20250901T021700-9c41.../part-00000.snappy.parquet
-    gold/dim_school/_published/00000002.json
-
-Published files are never changed or removed. A new state may therefore be computed from the old
-one, a failed write is never seen, and a DataFrame keeps reading the state it was made from.
-A table has one writer at a time.
+A table is a plain folder of its current files, which any tool can read by path. Spark writes each
+change to the lake's `_staging` folder. Once the checks have passed, the files are renamed into the
+table, and those they replace into `_retired`. So a new state may be computed from the old one, and
+a failed write is never seen. Published data is never deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import Any, Literal, TypeVar
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from typing import Any, Literal, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from terrace.operators.checks import Check, enforce
+from terrace.sources import publishing
 from terrace.sources.files import Sink
 from terrace.sources.filesystem import Folder, FreshFolder
+from terrace.sources.publishing import RETIRED, STAGING, Switch
 from terrace.sources.workspace import fresh_folder
 
-WRITE_COLUMN = "write"
+LAYOUT_FILE = "_layout.json"
+LOADS = "_loads"
 
 T = TypeVar("T")
 Change = Literal["replace", "append", "replace_partitions"]
 
 
-@dataclass(frozen=True)
-class TableState:
-    """One state of a table. `loads` lists the ids of the loads it contains, oldest first."""
+class Load(NamedTuple):
+    """What a write records together with its rows, so that a repeat of it can be told.
+
+    A table keeps only the last `mark` under each `name`. A stream therefore uses one name, with
+    its position as the mark, and a single batch uses its id as the name.
+    """
+
+    name: str
+    mark: str = ""
+
+
+class Layout(NamedTuple):
+    """What the files alone do not tell of a table that is empty, partitioned or in text form."""
+
+    schema: StructType
+    file_format: str
+    partition_by: str | None
+
+    def to_json(self) -> str:
+        return json.dumps({**self._asdict(), "schema": self.schema.jsonValue()})
+
+    def sink(self, path: str) -> Sink:
+        partition_by = [self.partition_by] if self.partition_by else []
+        return Sink(path, self.file_format, "error", partition_by=partition_by)
 
-    version: int = 0
-    schema: dict[str, Any] = field(default_factory=dict)
-    partition_by: str | None = None
-    folders: Sequence[str] = ()
-    loads: Sequence[str] = ()
+    def shape(self) -> tuple:
+        """What added rows must agree in with the stored ones."""
+        types = {column.name: column.dataType.simpleString() for column in self.schema}
+        return types, self.file_format, self.partition_by
 
 
 @dataclass(frozen=True)
 class StagedWrite:
-    """A state that is written and checked, and that readers do not see yet."""
+    """A change that is written, and that readers do not see yet.
+
+    `replaced` names the stored partitions that it drops, and `view` turns the stored rows into
+    those that readers mean.
+    """
 
     table: LakeTable
-    state: TableState
+    draft: FreshFolder
+    layout: Layout
+    change: Change
     row_count: int
+    loads: Sequence[Load]
+    replaced: Collection[str]
+    view: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def read(self) -> DataFrame:
-        """The table as it will be once this write is published."""
-        return self.table.read_state(self.state)
+        """The table as it will be. The result can be used until this write is published."""
+        rows = self.layout.sink(self.draft.uri).read(self.table.spark, self.layout.schema)
+        if self.change != "replace" and self.table.exists():
+            staying = set(self.table.partitions()) - set(self.replaced) if self.replaced else None
+            rows = self.table.read(staying).unionByName(rows)
+        return self.view(rows)
+
+    def checked(self, checks: Sequence[Check]) -> StagedWrite:
+        """Run the checks on the whole table as it will be. If one fails, discard the write."""
+        try:
+            if checks:
+                enforce(self.read(), checks, subject=self.table.path)
+        except Exception:
+            self.draft.discard()
+            raise
+        return self
 
     def publish(self) -> int:
-        """Switch readers to this state and return the number of rows the write added."""
-        self.table.publish_state(self.state)
+        """Switch readers to the new state, and return the number of rows written."""
+        self.table.lake.publish(self)
         return self.row_count
 
+    def add_to(self, switch: Switch) -> None:
+        name, stored = self.table.name, self.table.exists()
+        draft, retired = f"{STAGING}/{self.draft.name}", f"{RETIRED}/{self.draft.name}/{name}"
+        switch.tables.append(name)
+        switch.texts |= {f"{name}/{_load_file(load.name)}": load.mark for load in self.loads}
+        if stored and self.change != "replace":
+            for folder in map(self.table.partition_folder, self.replaced):
+                switch.moves.append((f"{name}/{folder}", f"{retired}/{folder}"))
+            switch.moves += [(f"{draft}/{new}", f"{name}/{new}") for new in self._additions()]
+            return
+        if stored:
+            switch.moves.append((name, retired))
+        switch.moves.append((draft, name))
+        if self.table.lake.folder.exists(f"{name}/{LOADS}"):
+            switch.moves.append((f"{retired}/{LOADS}", f"{name}/{LOADS}"))
+        switch.texts[f"{name}/{LAYOUT_FILE}"] = self.layout.to_json()
+
+    def _additions(self) -> list[str]:
+        """New partitions move as a whole, and files join a staying partition one by one."""
+        staying = set(self.table.partitions()) - set(self.replaced)
+        joined = set(map(self.table.partition_folder, staying))
+        additions = []
+        for entry in self.draft.names() if self.row_count else []:
+            files = self.draft.names(entry) if entry in joined else []
+            additions += [f"{entry}/{file}" for file in files] or [entry]
+        return additions
+
 
 class LakeTable:
-    """A table at one path, in any file format, optionally partitioned by one column."""
+    """A table at one path, in the lake's file format, optionally partitioned by one column."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        file_format: str = "parquet",
-        partition_by: str | None = None,
-    ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.file_format = file_format
+    def __init__(self, lake: Lake, name: str, partition_by: str | None = None):
+        self.lake = lake
+        self.name = name.strip("/")
         self.partition_by = partition_by
-        self._published = Folder(spark, f"{self.path}/_published")
+        self.spark = lake.spark
+        self.path = lake.path(self.name)
 
-    def state(self, version: int | None = None) -> TableState:
-        """The given state, or the latest. A table that was never written is at version 0."""
-        name = _state_file(version) if version else self._published.last_name("*.json")
-        return TableState(**json.loads(self._published.read_text(name))) if name else TableState()
+    def layout(self) -> Layout | None:
+        """The stored layout; None if the table was never published."""
+        text = self._own_text(LAYOUT_FILE)
+        if text is None:
+            return None
+        stored = json.loads(text)
+        return Layout(**{**stored, "schema": StructType.fromJson(stored["schema"])})
 
     def exists(self) -> bool:
-        return self._published.last_name("*.json") is not None
+        return self.layout() is not None
+
+    def mark(self, name: str) -> str | None:
+        """The mark of the last load of that name; None if there was none."""
+        return self._own_text(_load_file(name))
 
-    def has_load(self, load_id: str) -> bool:
-        return load_id in self.state().loads
+    def has_load(self, load: Load) -> bool:
+        return self.mark(load.name) == load.mark
 
-    def read(
-        self, *, partitions: Collection[Any] | None = None, version: int | None = None
-    ) -> DataFrame:
-        """Read the latest or an earlier state. Given `partitions`, no others are even listed."""
-        state = self.state(version)
-        if not state.version:
+    def partitions(self) -> list[str]:
+        """The values of the stored partitions, as their folders spell them."""
+        return [name.partition("=")[2] for name in self.lake.folder.names(self.name) if "=" in name]
+
+    def partition_folder(self, value: str) -> str:
+        return f"{self.partition_by}={value}"
+
+    def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
+        """The current rows, until they are replaced. Given `partitions`, no others are listed."""
+        layout = self.layout()
+        if layout is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        return self.read_state(state, partitions)
+        folders = None
+        if partitions is not None:
+            wanted = sorted(set(map(str, partitions)).intersection(self.partitions()))
+            folders = [f"{layout.partition_by}={value}" for value in wanted]
+        return layout.sink(self.path).read(self.spark, layout.schema, folders)
 
     def read_or(self, default: T) -> DataFrame | T:
-        """The latest state, or `default` before the table's first load."""
+        """The current rows, or `default` before the table's first load."""
         return self.read() if self.exists() else default
 
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """The folders that only older states need, for a retention job to archive or expire."""
-        latest = self.state().version
-        states = [set(self.state(version).folders) for version in range(latest, 0, -1)]
-        unused = set().union(*states[keep_versions:]).difference(*states[:keep_versions])
-        return [f"{self.path}/{folder}" for folder in sorted(unused)]
-
-    def read_state(self, state: TableState, partitions: Collection[Any] | None = None) -> DataFrame:
-        schema = StructType.fromJson(state.schema)
-        wanted = None if partitions is None else set(map(str, partitions))
-        paths = [
-            f"{self.path}/{folder}"
-            for folder in state.folders
-            if wanted is None or partition_value(folder) in wanted
-        ]
-        rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.path)
-        return rows.to(schema.toNullable())
-
     def stage(
         self,
         rows: DataFrame,
         change: Change = "replace",
-        checks: Sequence[Check] = (),
-        load_id: str | None = None,
+        loads: Sequence[Load] = (),
         clear: Collection[Any] = (),
     ) -> StagedWrite:
-        """Write the rows and run the checks on the whole table as it would then be.
+        """Write the rows where no reader sees them. If that fails, their files are discarded.
 
         `replace_partitions` drops the stored partitions that the rows have values for, and also
-        those in `clear`. If the write or a check fails, the new files are discarded.
+        those in `clear`.
         """
-        before = self.state()
-        if change != "replace":
-            self._require_same_layout(before, rows)
-        target = FreshFolder(self.spark, self.path, f"{WRITE_COLUMN}=")
+        layout = Layout(rows.schema, self.lake.file_format, self.partition_by)
+        self._require_fit(layout, change)
+        draft = FreshFolder(self.spark, self.lake.path(STAGING))
         try:
-            row_count, added = self._write(rows, target)
-            state = TableState(
-                version=before.version + 1,
-                schema=rows.schema.jsonValue(),
-                partition_by=self.partition_by,
-                folders=_kept_folders(before.folders, change, added, clear) + added,
-                loads=[*before.loads, load_id] if load_id else before.loads,
-            )
-            if checks:
-                enforce(self.read_state(state), checks, subject=self.path)
+            row_count = layout.sink(draft.uri).write(rows)
         except Exception:
-            target.discard()
+            draft.discard()
             raise
-        return StagedWrite(self, state, row_count)
-
-    def publish_state(self, state: TableState) -> None:
-        """Fails with `FileExistsError` if another state was published since this one was staged."""
-        self._published.add_text(_state_file(state.version), json.dumps(asdict(state)))
+        replaced = []
+        if change == "replace_partitions":
+            named = {*draft.names(), *(self.partition_folder(str(value)) for value in clear)}
+            replaced = [own for own in self.partitions() if self.partition_folder(own) in named]
+        return StagedWrite(self, draft, layout, change, row_count, loads, replaced)
 
     def create(self, schema: StructType | str) -> None:
         """Publish the table with no rows, unless it exists."""
         if not self.exists():
             columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self.publish_state(TableState(1, columns.jsonValue(), self.partition_by))
+            layout = Layout(columns, self.lake.file_format, self.partition_by)
+            self._require_fit(layout, "replace")
+            texts = {f"{self.name}/{LAYOUT_FILE}": layout.to_json()}
+            publishing.carry_out(self.lake.folder, Switch([self.name], texts=texts))
 
-    def replace(
-        self, rows: DataFrame, checks: Sequence[Check] = (), load_id: str | None = None
-    ) -> int:
+    def replace(self, rows: DataFrame, checks: Sequence[Check] = ()) -> int:
         """Make the rows the whole table, and return their number."""
-        return self._apply_once(rows, "replace", checks, load_id)
+        return self.stage(rows).checked(checks).publish()
 
     def append(
-        self, rows: DataFrame, checks: Sequence[Check] = (), load_id: str | None = None
+        self, rows: DataFrame, checks: Sequence[Check] = (), load: Load | None = None
     ) -> int:
-        """Add the rows, leaving the stored files as they are, and return their number."""
-        return self._apply_once(rows, "append", checks, load_id)
+        """Add the rows and return their number; none if the table already has this `load`."""
+        if load and self.has_load(load):
+            return 0
+        return self.stage(rows, "append", [load] if load else []).checked(checks).publish()
 
-    def replace_partitions(
-        self, rows: DataFrame, clear: Collection[Any] = (), load_id: str | None = None
-    ) -> int:
-        """Replace only the partitions that have rows here or are named in `clear`, all at once."""
-        return self._apply_once(rows, "replace_partitions", (), load_id, clear)
+    def replace_partitions(self, rows: DataFrame, clear: Collection[Any] = ()) -> int:
+        """Replace only the partitions that have rows here or are named in `clear`."""
+        return self.stage(rows, "replace_partitions", clear=clear).publish()
 
-    def _apply_once(
-        self,
-        rows: DataFrame,
-        change: Change,
-        checks: Sequence[Check],
-        load_id: str | None,
-        clear: Collection[Any] = (),
-    ) -> int:
-        """A load's id is published together with its rows, so a repeated load does nothing."""
-        if load_id and self.has_load(load_id):
-            return 0
-        return self.stage(rows, change, checks, load_id, clear).publish()
+    def _own_text(self, file: str) -> str | None:
+        publishing.finish_interrupted(self.lake.folder, self.name)
+        return self.lake.folder.read_text(f"{self.name}/{file}")
 
-    def _write(self, rows: DataFrame, target: FreshFolder) -> tuple[int, list[str]]:
-        partition_by = [self.partition_by] if self.partition_by else []
-        sink = Sink(target.uri, self.file_format, "error", partition_by=partition_by)
-        row_count = sink.write(rows)
-        if partition_by:
-            return row_count, [f"{target.name}/{name}" for name in target.names()]
-        return row_count, [target.name] if row_count else []
-
-    def _require_same_layout(self, state: TableState, rows: DataFrame) -> None:
-        if not state.version:
-            return
-        stored = _column_types(StructType.fromJson(state.schema)), state.partition_by
-        given = _column_types(rows.schema), self.partition_by
-        if stored != given:
-            raise ValueError(f"{self.path} is laid out as {stored} and cannot take {given}")
+    def _require_fit(self, given: Layout, change: Change) -> None:
+        stored = self.layout()
+        if stored is None and self.lake.folder.exists(self.name):
+            raise FileExistsError(f"{self.path} exists and is not a lake table")
+        if stored and change != "replace" and stored.shape() != given.shape():
+            raise ValueError(f"{self.path} is {stored.shape()} and cannot take {given.shape()}")
 
 
 class Lake:
@@ -216,7 +248,8 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str | None = None, file_format: str = "parquet"):
         self.spark = spark
-        self.root = (root or fresh_folder(spark, "lake").uri).rstrip("/")
+        self.folder = Folder(spark, root) if root else fresh_folder(spark, "lake")
+        self.root = self.folder.uri
         self.file_format = file_format
 
     def path(self, name: str) -> str:
@@ -224,19 +257,22 @@ class Lake:
 
     def fresh_path(self, name: str) -> str:
         """An unused, dated folder under `name`, for outputs that are not tables."""
-        return FreshFolder(self.spark, self.path(name), prefix="").uri
+        return FreshFolder(self.spark, self.path(name)).uri
+
+    def area(self, name: str) -> Lake:
+        """A lake within this one, for a job whose tables are named like those of another."""
+        return Lake(self.spark, self.path(name), self.file_format)
 
     def table(self, name: str, partition_by: str | None = None) -> LakeTable:
-        return LakeTable(self.spark, self.path(name), self.file_format, partition_by)
+        return LakeTable(self, name, partition_by)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
     def store(self, name: str, rows: DataFrame, checks: Sequence[Check] = ()) -> DataFrame:
         """Replace a table and return it as stored."""
-        staged = self.table(name).stage(rows, checks=checks)
-        staged.publish()
-        return staged.read()
+        self.table(name).replace(rows, checks)
+        return self.read(name)
 
     def seeded(self, name: str, initial_rows: DataFrame) -> LakeTable:
         """A table that starts out with the given rows, unless it already exists."""
@@ -245,26 +281,15 @@ class Lake:
             table.replace(initial_rows)
         return table
 
-
-def _state_file(version: int) -> str:
-    return f"{version:08d}.json"
-
-
-def partition_value(folder: str) -> str:
-    """The partition that one of a partitioned table's folders holds, as text."""
-    return folder.rpartition("=")[2]
-
-
-def _kept_folders(
-    stored: Sequence[str], change: Change, added: Sequence[str], clear: Collection[Any]
-) -> list[str]:
-    if change == "replace":
-        return []
-    if change == "append":
-        return list(stored)
-    replaced = {*map(partition_value, added), *map(str, clear)}
-    return [folder for folder in stored if partition_value(folder) not in replaced]
+    def publish(self, *writes: StagedWrite) -> None:
+        """Publish writes to different tables together: all of them or none, even after a crash."""
+        switch = Switch()
+        for write in writes:
+            write.add_to(switch)
+        publishing.carry_out(self.folder, switch)
+        for write in writes:
+            write.draft.discard()
 
 
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
+def _load_file(name: str) -> str:
+    return f"{LOADS}/{hashlib.sha256(name.encode()).hexdigest()}"

@@ -1,14 +1,15 @@
-"""Feeding a stored table to a streaming job, to backfill its output or to rebuild it."""
+"""Feeding a stored table to a streaming job, to backfill its output or to catch it up."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from terrace.operators.ranges import even_ranges
-from terrace.session import run_together
-from terrace.sources.filesystem import Folder, FreshFolder
+from terrace.sources.files import Source
+from terrace.sources.filesystem import FreshFolder
 from terrace.sources.lake import Lake
+from terrace.sources.publishing import STAGING
+from terrace.sources.workspace import materialize
 
 DELIVERIES = 3
 
@@ -22,23 +23,29 @@ def replay(
     lake: Lake,
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
-    """Drop the table into the job's inbox in several deliveries of about equal size.
+    """Drop the rows that the job's inbox lacks into it, in deliveries of about equal size.
+
+    Copies count: a row that the table holds three times and the inbox once is delivered twice. So
+    a table that has grown, or whose replay was interrupted, ends up delivered exactly once.
 
     `job(stream, lake)` is started after each delivery and stops when it has caught up, so all but
-    its first run resume from stored progress. A replay of the same table that was interrupted goes
-    on with the first missing delivery. Returns what the job's last run returns.
+    its first run resume from stored progress. Returns what the job's last run returns.
     """
-    spark = lake.spark
-    inbox = lake.path(f"inbox/{job.__name__}")
-    delivered = Folder(spark, inbox).names()
-    delivery = even_ranges(table, table.count(), deliveries, arrival_order)
-    missing = [number for number in range(deliveries) if str(number) not in delivered]
-    drafts = {number: FreshFolder(spark, lake.path("inbox"), "draft-") for number in missing}
-    writes = (partial(table.where(delivery == n).write.parquet, drafts[n].uri) for n in missing)
-    run_together(spark, *writes)
-    for number in range(deliveries):
-        if number in drafts:
-            drafts[number].move_to(f"{inbox}/{number}")
-        stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
-        result = job(stream, lake)
+    spark, name = lake.spark, f"inbox/{job.__name__}"
+    inbox = Source(lake.path(name), options={"recursiveFileLookup": True}, schema=table.schema)
+    if not lake.folder.exists(name):
+        # A stream cannot watch a folder that does not exist.
+        lake.folder.write(f"{name}/_created", b"")
+    elif lake.folder.names(name):
+        table = materialize(table.exceptAll(inbox.read(spark)))
+    draft = FreshFolder(spark, lake.path(STAGING))
+    try:
+        delivery = even_ranges(table, table.count(), deliveries, arrival_order)
+        table.withColumn("delivery", delivery).write.parquet(draft.uri, partitionBy="delivery")
+        for part in draft.names() or [None]:
+            if part:
+                lake.folder.move(f"{STAGING}/{draft.name}/{part}", f"{name}/{draft.name}/{part}")
+            result = job(inbox.read_stream(spark), lake)
+    finally:
+        draft.discard()
     return result

@@ -1,8 +1,7 @@
 """Running a stream over what has arrived so far.
 
 A run stops by itself and the next resumes from the checkpoint, so the same job serves a nightly
-schedule, a trigger on new files or a tight loop. The checkpoint lies inside the folder of the table
-that the stream fills, so the two are always copied, restored and dropped together.
+schedule, a trigger on new files or a tight loop.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,42 +10,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from terrace.session import overridden
+from terrace.sources.lake import LakeTable, Load
 
-DeliveryHandler = Callable[[DataFrame, str], object]
+CHECKPOINTS = "_checkpoints"
+
+DeliveryHandler = Callable[[DataFrame, Load], object]
 
 
 def append_to_folder(stream: DataFrame, path: str) -> DataFrame:
     """Append a stream to a Parquet folder exactly once, and return the folder as a table."""
-    _wait_for(_start(stream.writeStream.format("parquet").option("path", path), path))
+    writer = stream.writeStream.format("parquet").option("path", path)
+    _wait_for(_start(writer, f"{path}/_checkpoint"))
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
 def for_each_delivery(
     stream: DataFrame,
     handle: DeliveryHandler,
-    table_path: str,
+    table: LakeTable,
     output_mode: str = "append",
     settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Call `handle(rows, load_id)` for every micro-batch. `settings` hold for this stream alone.
+    """Call `handle(rows, load)` for every micro-batch. `settings` hold for this stream alone.
 
-    After a crash Spark repeats the last micro-batch. It then has the same load id, by which lake
-    tables recognize it.
+    The checkpoint lies in the lake's `CHECKPOINTS`, under the name of the `table` that the stream
+    fills. After a crash Spark repeats the last micro-batch, which then comes with the same load.
     """
 
     def on_batch(rows: DataFrame, batch_number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, f"{stream_id}/{batch_number}")
+        handle(rows, Load(f"stream {stream_id}", str(batch_number)))
 
     # A stream copies the session's settings when it starts.
     with overridden(stream.sparkSession, settings or {}):
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-        query = _start(writer, table_path)
+        query = _start(writer, table.lake.path(f"{CHECKPOINTS}/{table.name}"))
     _wait_for(query)
 
 
-def _start(writer: DataStreamWriter, table_path: str) -> StreamingQuery:
-    checkpoint = f"{table_path}/_checkpoint"
+def once_per_delivery(stream: DataFrame, handle: DeliveryHandler, table: LakeTable) -> None:
+    """Like `for_each_delivery`, skipping a delivery whose load `handle` has recorded in `table`."""
+
+    def unless_stored(rows: DataFrame, load: Load) -> None:
+        if not table.has_load(load):
+            handle(rows, load)
+
+    for_each_delivery(stream, unless_stored, table)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 

@@ -2,104 +2,142 @@
 
 No watermark may drop a row, so state in Spark's state store would never expire. These sinks keep
 their state in partitioned tables instead: it costs no executor memory, any cluster size can resume
-it, and a delivery reads only the partitions that its own keys fall in. Every write carries the
-delivery's load id, so a repeated delivery is skipped. The streams they are given must therefore
-have no state of their own, except for `keep_totals`.
+it, and a delivery writes only what it changes. All writes of a delivery are published together
+with its load, so a repeated delivery is skipped. The streams they are given must therefore have no
+state of their own, except for `keep_totals`.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from terrace.functions.dates import time_slot
 from terrace.operators.joins import balanced_join
 from terrace.operators.latest import latest_per_key
-from terrace.operators.scd import newest_wins_merge
+from terrace.operators.periods import PERIOD_COLUMNS, merge_periods
 from terrace.session import run_together
-from terrace.sources.keyed import KeyedTable
-from terrace.sources.lake import LakeTable
+from terrace.sources.keyed import KeyedTable, UpsertTable
+from terrace.sources.lake import LakeTable, Load
 from terrace.sources.workspace import scratch_table
-from terrace.streaming.runner import for_each_delivery
+from terrace.streaming.runner import for_each_delivery, once_per_delivery
 
 # Every state partition costs a file per delivery, which a few thousand totals are not worth.
 TOTALS_PARTITIONS = 4
 
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def append_transformed(stream: DataFrame, transform: Transform, target: LakeTable) -> DataFrame:
+    """Append what a batch transform makes of each delivery, exactly once. Return the table."""
+    target.create(transform(_no_rows(stream)).schema)
+    once_per_delivery(stream, lambda rows, load: target.append(transform(rows), load=load), target)
+    return target.read()
+
 
 def append_unseen(stream: DataFrame, target: KeyedTable) -> DataFrame:
     """Append each key's row once, however late its copies come. Return the table."""
 
-    def handle(delivery: DataFrame, load_id: str) -> None:
-        partitions = target.partitions_of(delivery)
-        seen = target.read(partitions)
-        unseen = delivery.distinct().join(seen, list(target.keys), "left_anti")
-        target.append(unseen.select(*stream.columns), partitions, load_id)
+    def handle(delivery: DataFrame, load: Load) -> None:
+        unseen = _unseen(delivery, target, target.partitions_of(delivery))
+        target.stage_append(unseen, load).publish()
 
     target.create(like=stream)
-    for_each_delivery(stream, handle, target.table.path)
+    once_per_delivery(stream, handle, target.table)
     return target.read()
 
 
 def upsert_latest(
-    stream: DataFrame,
-    target: KeyedTable,
-    order: Sequence[str],
-    columns: Sequence[str],
-    rejects: LakeTable,
+    stream: DataFrame, target: UpsertTable, columns: list[str], rejects: LakeTable
 ) -> DataFrame:
-    """Keep the `columns` of each key's last row by `order`, which they must include.
+    """Keep the `columns` of each key's last row by the table's order, which they must include.
 
     An old change that arrives after a newer one loses to it. Rows with a null key go to `rejects`
     whole. Returns the table.
     """
-    keyless = " OR ".join(f"{key} IS NULL" for key in target.keys)
-    merge = partial(newest_wins_merge, keys=target.keys, order=order)
+    keys = target.rows.keys
+    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
 
-    def handle(delivery: DataFrame, load_id: str) -> None:
-        changes = delivery.where(f"NOT ({keyless})")
-        latest = latest_per_key(changes, target.keys, order, columns)
-        run_together(
+    def handle(delivery: DataFrame, load: Load) -> None:
+        latest = latest_per_key(delivery.where(f"NOT ({keyless})"), keys, target.order, columns)
+        writes = run_together(
             delivery.sparkSession,
-            lambda: rejects.append(delivery.where(keyless), load_id=load_id),
-            lambda: target.upsert(latest, merge, target.partitions_of(changes), load_id),
+            lambda: rejects.stage(delivery.where(keyless), "append"),
+            lambda: target.stage_upsert(latest, load),
         )
+        rejects.lake.publish(*writes)
 
-    target.create(like=stream.select(*target.keys, *columns))
-    for_each_delivery(stream, handle, target.table.path)
+    target.create(like=stream.select(*keys, *columns))
+    once_per_delivery(stream, handle, target.table)
     return target.read()
 
 
 def refresh_touched_keys(
-    stream: DataFrame,
-    events: KeyedTable,
-    results: KeyedTable,
-    compute: Callable[[DataFrame], DataFrame],
+    stream: DataFrame, events: KeyedTable, results: UpsertTable, compute: Transform
 ) -> DataFrame:
     """Keep `results` equal to `compute` of all events so far, and return that table.
 
-    Each delivery is added to `events`, and the results of just its keys are computed again. So
-    a late event can split, join or withdraw earlier results. Both tables have the same non-null
-    keys; `compute` must treat each key on its own and count copies of an event once.
+    The results of a delivery's keys are computed with and without it, and the difference is
+    stored. So a late event can split, join or withdraw earlier results. The events' keys are never
+    null; `compute` must treat each on its own and count copies of an event once.
     """
 
-    def handle(delivery: DataFrame, load_id: str) -> None:
-        partitions = events.partitions_of(delivery)
+    def handle(delivery: DataFrame, load: Load) -> None:
+        stored = events.read(events.partitions_of(delivery))
         touched = delivery.select(*events.keys).distinct()
-        earlier = balanced_join(events.read(partitions), touched, events.keys, "left_semi")
+        with scratch_table(balanced_join(stored, touched, events.keys, "left_semi")) as earlier:
+            old, new = compute(earlier), compute(earlier.unionByName(delivery))
+            writes = run_together(
+                delivery.sparkSession,
+                lambda: results.stage_difference(old, new, load),
+                lambda: events.stage_append(delivery.distinct()),
+            )
+        events.lake.publish(*writes)
 
-        def refresh() -> None:
-            with scratch_table(delivery.unionByName(earlier)) as affected:
-                fresh = compute(affected)
-                results.create(like=fresh)
-                results.replace_keys(touched, fresh, partitions, load_id)
+    events.create(like=stream)
+    if not results.table.exists():
+        results.create(like=compute(_no_rows(stream)))
+    once_per_delivery(stream, handle, results.table)
+    return results.read()
 
-        remember = partial(events.append, delivery.distinct(), partitions, load_id)
-        run_together(delivery.sparkSession, refresh, remember)
 
-    if events.table.partition_by != results.table.partition_by:
-        raise ValueError("events and results must be partitioned alike")
-    events.create(like=stream)
-    for_each_delivery(stream, handle, results.table.path)
-    return results.read() if results.table.exists() else compute(events.read())
+def keep_periods(
+    stream: DataFrame, keys: list[str], max_gap: timedelta, seen: KeyedTable, name: str
+) -> DataFrame:
+    """Keep each key's unbroken periods of events in the table `name`, and return that.
+
+    `seen` tells copies of an event, and its `time` places them. Events only ever extend or join
+    periods, so a delivery is merged with stored periods and not with their events. It reads only
+    the weeks from its own earliest on: periods are filed by their end, and no older one can grow.
+    """
+    start, end, size = PERIOD_COLUMNS
+    periods = UpsertTable(KeyedTable(seen.lake, name, [*keys, end], time=end))
+
+    def as_periods(events: DataFrame) -> DataFrame:
+        moments = events.select(*keys, seen.time, seen.time, F.lit(1).cast("long"))
+        return moments.toDF(*keys, *PERIOD_COLUMNS)
+
+    def handle(delivery: DataFrame, load: Load) -> None:
+        weeks = seen.partitions_of(delivery)
+        first_week = min(map(date.fromisoformat, weeks), default=date.max)
+        settled = str(first_week - max_gap - timedelta(weeks=1))
+        in_reach = [week for week in periods.table.partitions() if week >= settled]
+        with scratch_table(_unseen(delivery, seen, weeks)) as events:
+            old = periods.read(in_reach, among=events.select(*keys).distinct())
+            pieces = old.unionByName(as_periods(events))
+            new = merge_periods(pieces, keys, start, end, max_gap, time_slot(start, max_gap), size)
+            writes = run_together(
+                delivery.sparkSession,
+                lambda: periods.stage_difference(old, new, load),
+                lambda: seen.stage_append(events),
+            )
+        seen.lake.publish(*writes)
+
+    seen.create(like=stream)
+    periods.create(like=as_periods(stream))
+    once_per_delivery(stream, handle, periods.table)
+    return periods.read()
 
 
 def keep_totals(totals: DataFrame, target: LakeTable) -> DataFrame:
@@ -112,8 +150,18 @@ def keep_totals(totals: DataFrame, target: LakeTable) -> DataFrame:
     for_each_delivery(
         totals,
         lambda rows, _: target.replace(rows),
-        target.path,
+        target,
         output_mode="complete",
         settings={"spark.sql.shuffle.partitions": str(TOTALS_PARTITIONS)},
     )
     return target.read()
+
+
+def _unseen(delivery: DataFrame, table: KeyedTable, partitions: list[str]) -> DataFrame:
+    unseen = delivery.distinct().join(table.read(partitions), list(table.keys), "left_anti")
+    return unseen.select(*delivery.columns)
+
+
+def _no_rows(stream: DataFrame) -> DataFrame:
+    """An empty batch with the stream's columns."""
+    return stream.sparkSession.read.load([], "parquet", stream.schema)

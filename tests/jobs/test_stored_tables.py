@@ -2,18 +2,24 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from terrace.jobs import all_jobs, equivalent_sql
 from terrace.jobs.bronze.landing import clear_blank_emails
 from terrace.jobs.flows.drill import configured_flow_run
 from terrace.jobs.flows.transforms import roster_preview
+from terrace.jobs.flows.warehouse import Warehouse, enrollment_report
 from terrace.jobs.history.merges import merge_enrollment_versions
 from terrace.jobs.inputs import Inputs
 from terrace.jobs.monitoring.compaction import compact_run_log
-from terrace.plans.flow import FlowFailed
+from terrace.operators import checks
+from terrace.plans.flow import FlowFailed, run_flow
+from terrace.plans.nightly import NightsChanged
+from terrace.sources.workspace import materialize
 from tests.awkward_tables import AwkwardTables, write_tables
-from tests.support import assert_matches_sql, bag, data_files, duckdb_rows, frame
+from tests.support import assert_matches_sql, bag, data_files, duckdb_rows, frame, recorded_writes
 
 JOBS = all_jobs()
 
@@ -69,24 +75,80 @@ def test_a_backfilled_history_has_nothing_left_to_merge(spark, lake, awkward_dir
     history = JOBS["enrollment_history_backfill"](spark, awkward_dir, lake.root)
     assert bag(merge_enrollment_versions(history, Inputs(spark, awkward_dir), lake)) == bag(history)
     keyless = "FROM source_enrollments WHERE enrollment_key IS NULL"
-    assert_matches_sql(lake.read("rejects/enrollments"), awkward_dir, keyless)
+    assert_matches_sql(lake.read("rejects/history/merged_enrollments"), awkward_dir, keyless)
 
 
-def test_a_night_rewrites_only_the_partition_it_touches(spark, lake, tmp_path):
-    noon, night = datetime(2025, 8, 30, 12), date(2025, 8, 31)
-    tables = {
-        "target_enrollments": [(f"E{n}", 1, 1, "ACTIVE", None, noon) for n in range(200)],
-        "source_enrollments": [(1, "E7", 2, 2, "WITHDRAWN", None, None, None, noon, night, "b")],
-    }
-    after = JOBS["enrollment_daily_upsert"](spark, write_tables(tmp_path / "in", tables), lake.root)
-    before = lake.table("current/enrollments").read(version=1)
-    assert len(set(before.inputFiles()) - set(after.inputFiles())) == 1 < len(before.inputFiles())
+def test_a_night_writes_its_changed_keys_and_reads_no_stored_row(spark, lake, sample_dir, tmp_path):
+    feed, last_night = "source_enrollments.parquet", date(2025, 8, 31)
+    earlier = pq.read_table(f"{sample_dir}/{feed}", filters=[("load_date", "<", last_night)])
+    pq.write_table(earlier, tmp_path / feed)
+    (tmp_path / "target_enrollments.parquet").symlink_to(f"{sample_dir}/target_enrollments.parquet")
+    JOBS["enrollment_daily_upsert"](spark, str(tmp_path), lake.root)
+    files = data_files(lake.root)
 
+    with recorded_writes() as writes:
+        JOBS["enrollment_daily_upsert"](spark, sample_dir, lake.root)
+    (keys_and_rejects,) = duckdb_rows(
+        sample_dir,
+        "SELECT count(DISTINCT enrollment_key), count(*) - count(enrollment_key)"
+        f" FROM source_enrollments WHERE load_date = '{last_night}'",
+    )
+    assert sorted(write.row_count for write in writes) == sorted(keys_and_rejects)
+    assert all(write.plan.count("FileScan") == 1 for write in writes)
+    assert files.items() < data_files(lake.root).items()
 
-def test_a_placeholder_keeps_its_key_when_the_student_arrives(spark, lake, sample_dir):
-    JOBS["fact_late_dimension_load"](spark, sample_dir, lake.root)
+
+@pytest.mark.parametrize(
+    ("name", "refusal"),
+    [
+        ("enrollment_daily_upsert", NightsChanged),
+        ("link_enrollment_load", NightsChanged),
+        ("sat_student_demographics_load", NightsChanged),
+        ("fact_late_dimension_load", NightsChanged),
+        ("approx_rolling_students", NightsChanged),
+        ("silver_vault_build", SparkRuntimeException),
+    ],
+)
+def test_the_rest_of_a_half_loaded_night_is_refused(spark, lake, tmp_path, name, refusal):
+    def delivered(changes: int) -> str:
+        times = [(n, (datetime(2025, 8, 30, n), date(2025, 8, 31), "b")) for n in range(changes)]
+        feeds = {
+            "source_students": [(n, 1, None, f"name {n}", *[None] * 5, *at) for n, at in times],
+            "source_enrollments": [(n, f"E{n}", n, 1, *[None] * 4, *at) for n, at in times],
+        }
+        return write_tables(tmp_path / str(changes), feeds)
+
+    JOBS[name](spark, delivered(1), lake.root)
+    with pytest.raises(refusal, match="2025-08-31"):
+        JOBS[name](spark, delivered(2), lake.root)
+
+
+def test_a_failed_fact_leaves_the_whole_star_as_it_was(spark, lake, growing_dirs):
+    early, complete = (Warehouse(Inputs(spark, folder), lake, 0) for folder in growing_dirs)
+    gold, ids = early.tables, ["school_id", "dim_school_id"]
+    run_flow(early.flow(), lake, "early")
+    report, schools = bag(enrollment_report(gold)), bag(gold.read("gold/dim_school")[ids])
+    files = data_files(gold.path("gold"))
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(FlowFailed, match="star failed"):
+        patch.setattr(checks, "dates_in_order", lambda *_: checks.row_count("<", 0))
+        run_flow(complete.flow(), lake, "complete")
+    assert data_files(gold.path("gold")) == files
+    assert bag(enrollment_report(gold)) == report
+
+    run_flow(complete.flow(), lake, "complete")
+    assert bag(enrollment_report(gold)) != report
+    assert bag(gold.read("gold/dim_school")[ids]) >= schools
+
+
+def test_a_placeholder_keeps_its_key_when_the_student_arrives(spark, lake, sample_dir, tmp_path):
+    for feed in ("source_students.parquet", "source_enrollments.parquet"):
+        early = [("load_date", "<", date(2025, 7, 1))]
+        pq.write_table(pq.read_table(f"{sample_dir}/{feed}", filters=early), tmp_path / feed)
+    JOBS["fact_late_dimension_load"](spark, str(tmp_path), lake.root)
     dimension, ids = lake.table("gold/dim_student_arrival"), ["student_key", "dim_student_id"]
-    awaited = dimension.read(version=2).where("is_placeholder")
+    awaited = materialize(dimension.read().where("is_placeholder"))
+    JOBS["fact_late_dimension_load"](spark, sample_dir, lake.root)
     assert not awaited.join(dimension.read().where("NOT is_placeholder"), ids).isEmpty()
     assert awaited.join(dimension.read(), ids, "left_anti").isEmpty()
     facts = lake.read("gold/fact_enrollment_change").dropna(subset="student_key")
@@ -133,12 +195,12 @@ def test_the_warehouse_resumes_after_a_missing_feed_arrives(spark, lake, tiny_di
     deliver("source_students", "source_schools")
     with pytest.raises(FlowFailed, match="enrollments failed"):
         job(spark, str(tmp_path), lake.root, "night")
-    assert not lake.table("silver/hub_student").exists()
-    finished = data_files(lake.path("bronze/students"))
+    assert not lake.table("warehouse/silver/hub_student").exists()
+    finished = data_files(lake.path("warehouse/bronze/students"))
 
     deliver("source_enrollments")
     assert_matches_sql(job(spark, str(tmp_path), lake.root, "night"), tiny_dir, equivalent_sql(job))
-    assert data_files(lake.path("bronze/students")) == finished
+    assert data_files(lake.path("warehouse/bronze/students")) == finished
 
 
 def test_the_drill_logs_its_failure_and_stores_nothing_after_it(spark, lake, awkward_dir):

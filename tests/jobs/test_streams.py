@@ -1,15 +1,16 @@
 """Streams end alike whatever the order of their rows, and wherever they are interrupted."""
 
 import random
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from terrace.jobs import equivalent_sql
-from terrace.jobs.inputs import SCHEMAS
+from terrace.jobs.inputs import SCHEMAS, Inputs
 from terrace.jobs.streams import alerts, changes
-from terrace.sources.lake import StagedWrite
+from terrace.sources.lake import Lake
 from tests.support import assert_matches_sql, bag, data_files
 
 # Each job, the function that runs on its stream, and the table that the stream is made of.
@@ -19,10 +20,14 @@ STREAMS = [
     (changes.stream_school_history, changes.track_school_history, "source_schools"),
     (changes.stream_change_bursts, changes.track_change_bursts, "source_enrollments"),
     (changes.stream_quality_monitor, changes.track_daily_quality, "source_enrollments"),
+    (changes.stream_fact_enrich, changes.land_resolved_changes, "source_enrollments"),
     (alerts.stream_failure_alerts, alerts.track_failure_alerts, "run_log"),
     (alerts.stream_stalled_steps, alerts.track_stalled_steps, "run_log"),
 ]
 
+# The tables that a function takes besides its stream.
+FIXED_TABLES = {changes.stream_fact_enrich: ("target_students", "target_schools")}
+
 # The stored table, where it has more columns than the job returns.
 WIDER_TABLES = {changes.stream_change_dedup: "SELECT DISTINCT * FROM source_enrollments"}
 
@@ -33,28 +38,41 @@ def test_shuffled_deliveries_and_a_crash(spark, lake, awkward_dir, tmp_path, job
     order = random.Random(0).sample(range(len(rows)), len(rows))
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    publish = StagedWrite.publish
+    publish = Lake.publish
 
     def deliver(number):
         pq.write_table(rows.take(order[number::3]), inbox / f"{number}.parquet")
 
     def run():
-        return track(spark.readStream.schema(SCHEMAS[table]).parquet(str(inbox)), lake)
+        fixed = (Inputs(spark, awkward_dir)[name] for name in FIXED_TABLES.get(job, ()))
+        return track(spark.readStream.schema(SCHEMAS[table]).parquet(str(inbox)), lake, *fixed)
 
-    def publish_and_crash(write):
-        publish(write)
+    def publish_and_crash(*arguments):
+        publish(*arguments)
         raise OSError("lost between the write and the stream's own commit")
 
     deliver(0)
     run()
     deliver(1)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StagedWrite, "publish", publish_and_crash)
+        patch.setattr(Lake, "publish", publish_and_crash)
         run()
     deliver(2)
     assert_matches_sql(run(), awkward_dir, WIDER_TABLES.get(job) or equivalent_sql(job))
 
 
+@pytest.mark.parametrize(("job", "table"), [(job, table) for job, _, table in STREAMS])
+def test_replaying_a_part_and_then_the_whole_equals_one_replay(
+    spark, lake, awkward_dir, tmp_path, job, table
+):
+    part = shutil.copytree(awkward_dir, tmp_path / "part")
+    rows = pq.read_table(part / f"{table}.parquet")
+    some = random.Random(0).sample(range(len(rows)), len(rows) // 2)
+    pq.write_table(rows.take(some), part / f"{table}.parquet")
+    job(spark, str(part), lake.root)
+    assert_matches_sql(job(spark, awkward_dir, lake.root), awkward_dir, equivalent_sql(job))
+
+
 def test_replaying_a_table_again_adds_nothing(spark, lake, tiny_dir):
     first = bag(changes.stream_fact_enrich(spark, tiny_dir, lake.root))
     files = data_files(lake.root)

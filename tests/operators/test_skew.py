@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from terrace.operators.joins import balanced_join, lookup
+from terrace.operators.joins import balanced_join, lookup, salted_lookups
 from terrace.operators.latest import latest_per_key
 from terrace.operators.sequences import MIN_SLICE_SETTING, value_runs, with_neighbours
 from terrace.operators.surrogate import number_new_keys, number_rows
@@ -83,6 +83,16 @@ def test_join_between_aggregates_still_splits_a_hot_key(spark, skewed):
         assert bag(balanced) == bag(plain)
 
 
+def test_salts_spread_a_key_whose_rows_are_all_alike(spark, skewed):
+    copies, table = skewed.select("key"), skewed.groupBy("key").count().dropna()
+    unmerged = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, unmerged | {"spark.sql.shuffle.partitions": "32"}):
+        joined = salted_lookups(copies, {"key": table})
+        assert bag(joined) == bag(copies.join(table, "key", "left"))
+        per_task = bag(joined.select(F.spark_partition_id(), F.isnull("count")))
+        assert max(per_task.values()) < ROWS / 6
+
+
 def test_lookup_keeps_every_row_and_never_matches_null(spark):
     rows = frame(spark, "code int", [(1,), (1,), (2,), (None,)])
     table = frame(spark, "id int, label string", [(1, "one"), (None, "none")])

@@ -1,17 +1,15 @@
 from datetime import datetime
-from functools import partial
+from itertools import count
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from terrace.operators import checks
-from terrace.operators.scd import scd1_merge
-from terrace.session import overridden
-from terrace.sources import keyed, workspace
+from terrace.sources import workspace
 from terrace.sources.files import Sink
-from terrace.sources.keyed import KeyedTable
-from terrace.sources.lake import Lake
+from terrace.sources.filesystem import Folder
+from terrace.sources.lake import Lake, Load
 from tests.support import bag, data_files, executed_plan, frame
 
 
@@ -20,10 +18,8 @@ def test_a_table_can_be_rewritten_from_itself(spark, tmp_path, file_format):
     values = [(1, " a\n", datetime(2025, 3, 9, 2, 30, 0, 1)), (2, "", None), (3, None, None)]
     table = Lake(spark, str(tmp_path / "odd name=1"), file_format).table("t")
     table.replace(frame(spark, "id int, text string, at timestamp_ntz", values))
-    earlier_reader = table.read()
     assert table.replace(table.read().where("id < 3")) == 2
     assert bag(table.read()) == bag(values[:2])
-    assert bag(earlier_reader) == bag(table.read(version=1)) == bag(values)
 
 
 def test_failed_writes_and_checks_leave_no_trace(spark, lake):
@@ -36,24 +32,57 @@ def test_failed_writes_and_checks_leave_no_trace(spark, lake):
     with pytest.raises(checks.ChecksFailed):
         table.append(spark.range(1), [checks.unique("id")])
     assert bag(table.read()) == bag(spark.range(100))
-    assert data_files(table.path) == files
+    assert data_files(lake.root) == files
 
 
-def test_a_staged_write_is_invisible_and_cannot_overtake_another(spark, lake):
+def test_a_staged_write_is_invisible_until_it_is_published(spark, lake):
     table = lake.table("t")
-    first, second = table.stage(spark.range(1)), table.stage(spark.range(2))
+    staged = table.stage(spark.range(1))
     with pytest.raises(FileNotFoundError):
         table.read()
-    first.publish()
-    with pytest.raises(FileExistsError):
-        second.publish()
+    staged.publish()
     assert table.read().count() == 1
 
 
+def test_a_tables_folder_holds_only_its_current_rows(spark, lake):
+    table = lake.seeded("t", spark.range(2))
+    table.replace(spark.range(10, 12))
+    table.append(spark.range(20, 21))
+    assert bag(spark.sql(f"FROM parquet.`{table.path}`")) == bag([(10,), (11,), (20,)])
+    assert bag(spark.read.parquet(lake.path("_retired/*/t"))) == bag([(0,), (1,)])
+
+
+def test_a_folder_of_other_files_is_left_alone(spark, lake):
+    spark.range(1).write.parquet(lake.path("t"))
+    with pytest.raises(FileExistsError):
+        lake.store("t", spark.range(2))
+
+
+@pytest.mark.parametrize("moves_made", range(6))
+def test_tables_published_together_survive_a_crash_together(spark, lake, moves_made):
+    replaced, appended = lake.table("replaced"), lake.table("appended")
+    for table in (replaced, appended):
+        table.append(spark.range(1), load=Load("old"))
+    rows, move, moves = spark.range(1, 3, numPartitions=2), Folder.move, count()
+    writes = replaced.stage(rows), appended.stage(rows, "append", [Load("new")])
+
+    def crashing(folder, name, new_name):
+        if next(moves) == moves_made:
+            raise OSError("lost")
+        move(folder, name, new_name)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(Folder, "move", crashing)
+        lake.publish(*writes)
+    state = appended.read().count(), replaced.read().count(), appended.has_load(Load("new"))
+    assert state == ((3, 2, True) if moves_made else (1, 1, False))
+    assert replaced.has_load(Load("old"))
+
+
 def test_a_load_is_appended_once_and_must_fit(spark, lake):
     table = lake.seeded("t", spark.range(2))
     files = data_files(table.path)
-    assert [table.append(spark.range(3), load_id="night") for _ in range(2)] == [3, 0]
+    assert [table.append(spark.range(3), load=Load("night")) for _ in range(2)] == [3, 0]
     assert table.read().count() == 5
     assert files.items() <= data_files(table.path).items()
     with pytest.raises(ValueError, match="cannot take"):
@@ -70,43 +99,12 @@ def test_only_named_partitions_are_replaced_or_cleared(spark, lake):
     assert "PartitionFilters: [isnotnull(part" in executed_plan(table.read().where("part = '7'"))
 
 
-def test_unused_folders_are_those_of_superseded_states(spark, lake):
-    table = lake.seeded("t", spark.range(1, numPartitions=1))
-    (first_file,) = table.read().inputFiles()
-    table.replace(spark.range(2))
-    table.append(spark.range(3))
-    (unused,) = table.unused_folders()
-    assert unused in first_file
-    assert table.unused_folders(keep_versions=3) == []
-
-
-def test_a_hashed_table_remembers_its_bucket_count(spark, lake):
-    with overridden(spark, {keyed.BUCKETS_SETTING: "5"}):
-        KeyedTable.hashed(lake, "t", ["id"]).replace(spark.range(100))
-    with overridden(spark, {keyed.BUCKETS_SETTING: "3"}):
-        reopened = KeyedTable.hashed(lake, "t", ["id"])
-    assert len(reopened.partitions_of(spark.range(100))) == 5
-    assert reopened.read(reopened.partitions_of(spark.range(7, 8))).where("id = 7").count() == 1
-
-
-def test_an_upsert_writes_one_file_per_task_without_rearranging(spark, lake, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_ROWS_PER_TASK", 250)
-    with overridden(spark, {keyed.BUCKETS_SETTING: "3"}):
-        table = KeyedTable.hashed(lake, "t", ["id"])
-    table.replace(spark.range(1000).withColumn("n", F.lit(0)))
-    changes = spark.range(500, 1500).withColumn("n", F.lit(1))
-    table.upsert(changes, partial(scd1_merge, keys=["id"]), table.partitions_of(changes), "load")
-    assert bag(table.read()) == bag((key, int(key >= 500)) for key in range(1500))
-    assert len(table.read().inputFiles()) == 9
-
-
-def test_many_appends_are_compacted(spark, lake, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_PIECES_PER_PARTITION", 2)
-    table, row = KeyedTable.hashed(lake, "t", ["id"]), spark.range(1)
-    for number in range(5):
-        table.append(row.withColumn("n", F.lit(number)), table.partitions_of(row), f"load {number}")
-    assert bag(table.read()) == bag((0, number) for number in range(5))
-    assert len(table.read().inputFiles()) <= 2
+def test_a_streams_loads_take_no_more_room_over_time(spark, lake):
+    table, file_counts = lake.table("t"), set()
+    for position in "012":
+        table.append(spark.range(0), load=Load("stream", position))
+        file_counts.add(len(list(Path(lake.root).rglob("*"))))
+    assert len(file_counts) == 1 and table.has_load(Load("stream", "2"))
 
 
 def test_a_sink_counts_what_it_writes(spark, tmp_path):
