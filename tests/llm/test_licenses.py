@@ -68,6 +68,6 @@ def test_the_notices_in_a_corpus_are_found(spark, corpus_dir):
     def named(text: str | None) -> str:
         return ",".join(name for line, name in NOTICES.items() if line in (text or "").split("\n"))
 
-    assert bag(document_licenses(spark, corpus_dir).select("doc_id", "licenses")) == bag(
-        (doc_id, named(text)) for doc_id, text in read_rows(corpus_dir, "documents", "doc_id", "text")
-    )
+    rows = read_rows(corpus_dir, "documents", "doc_id", "text")
+    found = document_licenses(spark, corpus_dir).select("doc_id", "licenses")
+    assert bag(found) == bag((doc_id, named(text)) for doc_id, text in rows)
