@@ -5,53 +5,31 @@ the first wrongly admits, the third the listed keys that the second wrongly admi
 none is left (Larisch et al., "CRLite", 2017). No Python runs in tasks.
 """
 
-import json
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrace.llm.bloom_filter import BloomFilter, bits_needed
 from terrace.sources.workspace import materialize_counted
 
-WORD_BITS = 64
-# Small levels get this much room, which costs nothing and saves passes.
-MIN_LEVEL_BITS = 1 << 10
+# Each level wrongly admits about this share of the smaller of its two sides.
+SHRINKAGE = 1 / 4
 
 
 class CascadeTooLarge(Exception):
     """The filters would not fit the size that may be sent to every task."""
 
 
-@dataclass(frozen=True)
-class Level:
-    """One Bloom filter. Its depth seeds its hashes, so that the levels err independently."""
-
-    depth: int
-    n_hashes: int
-    words: list[int]
-
-    def positions(self, key: Column) -> Column:
-        seeds = F.lit([self.depth << 8 | number for number in range(self.n_hashes)])
-        n_bits = F.lit(WORD_BITS * len(self.words))
-        return F.transform(seeds, lambda seed: F.pmod(F.xxhash64(seed, key), n_bits))
-
-    def admits(self, key: Column) -> Column:
-        words = F.from_json(F.lit(json.dumps(self.words)), "array<bigint>")
-        return F.forall(
-            self.positions(key), lambda at: F.get(words, _word(at)).bitwiseAND(_mask(at)) != 0
-        )
-
-
 @dataclass(frozen=True)
 class Cascade:
-    levels: tuple[Level, ...]
+    levels: tuple[BloomFilter, ...]
 
     def contains(self, key: Column) -> Column:
         """Whether a key is listed. Exact within the universe, a guess outside; false for null."""
         verdict = F.when(key.isNull(), False)
-        for level in self.levels:
-            verdict = verdict.when(~level.admits(key), level.depth % 2 == 1)
+        for depth, level in enumerate(self.levels):
+            verdict = verdict.when(~level.admits(key), depth % 2 == 1)
         return verdict.otherwise(len(self.levels) % 2 == 1)
 
 
@@ -69,35 +47,13 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bits: int = 1 << 2
     held, others = keys.where("listed"), keys.where("NOT listed")
     n_held = held.count()
     n_others = n_keys - n_held
-    levels: list[Level] = []
+    levels, total_bits = [], 0
     while n_held:
-        n_words, n_hashes = _dimensions(n_held, n_others)
-        if WORD_BITS * (n_words + sum(len(level.words) for level in levels)) > max_bits:
+        n_bits = bits_needed(n_held, SHRINKAGE * n_held / max(n_held, n_others))
+        total_bits += n_bits
+        if total_bits > max_bits:
             raise CascadeTooLarge(f"the cascade needs more than {max_bits} bits")
-        levels.append(_fill(Level(len(levels), n_hashes, [0] * n_words), held))
+        levels.append(BloomFilter.of(held.select("key"), n_held, n_bits, seed=len(levels)))
         mistaken, n_mistaken = materialize_counted(others.where(levels[-1].admits(F.col("key"))))
         held, n_held, others, n_others = mistaken, n_mistaken, held, n_held
     return Cascade(tuple(levels))
-
-
-def _dimensions(n_held: int, n_others: int) -> tuple[int, int]:
-    """Words and hashes of a filter that wrongly admits about a quarter of the smaller side."""
-    error_rate = min(1.0, n_held / max(n_others, 1)) / 4
-    n_bits = max(MIN_LEVEL_BITS, -n_held * math.log(error_rate) / math.log(2) ** 2)
-    return math.ceil(n_bits / WORD_BITS), round(-math.log2(error_rate))
-
-
-def _fill(level: Level, keys: DataFrame) -> Level:
-    at = F.col("at")
-    bits = keys.select(F.explode(level.positions(F.col("key"))).alias("at"))
-    for index, word in bits.groupBy(_word(at)).agg(F.bit_or(_mask(at))).collect():
-        level.words[index] = word
-    return level
-
-
-def _word(position: Column) -> Column:
-    return (position / WORD_BITS).cast("int")
-
-
-def _mask(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), (position % WORD_BITS).cast("int"))

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrace.llm.bloom_filter import prefiltered
 from terrace.llm.cluster import settle, ship_package
 from terrace.llm.columns import document_key, unused_name
 from terrace.llm.group_matrix import all_links, assign_groups, build_groups, connecting_links
@@ -91,9 +92,10 @@ def _classify(docs: DataFrame, similarity: Similarity, count_links: bool = False
     texts = docs.select(document_key().alias("key"), F.col("text").alias("text"))
     members = settle(texts.select("key", _describe(width).alias("set")).select("key", "set.*"))
     sets = settle(_distinct_sets(members))
-    assigned = assign_groups(settle(_linkable(sets, texts, similarity)), similarity.group_tokens)
-    filled = balanced_join(texts, assigned, "key").withColumn("tokens", _packed_tokens(width))
-    groups = settle(build_groups(filled, min_percent))
+    linkable = settle(_linkable(sets, texts, similarity))
+    assigned = assign_groups(linkable, similarity.group_tokens)
+    filled = balanced_join(prefiltered(texts, "key", linkable.select("key")), assigned, "key")
+    groups = settle(build_groups(filled.withColumn("tokens", _packed_tokens(width)), min_percent))
     links = (all_links if count_links else connecting_links)(groups, min_percent)
     classes = _classes(sets, links)
     return balanced_join(members, classes, ["digest", "check"], "left").selectExpr(
