@@ -1,9 +1,9 @@
 """Finding licences by the digests of canonical texts. No Python runs in tasks."""
 
+import json
 from functools import reduce
 from pathlib import Path
 
-import pyarrow as pa
 import yaml
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +61,8 @@ def known_licenses(spark: SparkSession, file: Path = CATALOGUE_FILE) -> DataFram
             *(f"{title}\n{body}" for body in bodies for title in ["", *cited]),
         ]
         rows += [{"license": identifier, "category": entry["category"], "text": t} for t in texts]
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    schema = "array<struct<license: string, category: string, text: string>>"
+    return spark.tvf.inline(F.from_json(F.lit(json.dumps(rows)), schema))
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:

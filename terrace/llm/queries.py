@@ -7,7 +7,6 @@ to it.
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,7 +106,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the rules, and failing those by the blocked domains."""
     domains = [f"{site}.{parent}" for site in BLOCKED_SITES for parent in BLOCKED_UNDER]
-    blocked = spark.createDataFrame(pa.table({"domain": domains}))
+    blocked = spark.tvf.explode(F.lit(domains)).toDF("domain")
     judged = judge_urls(read_table(spark, data_dir, "pages"), blocked, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
 
