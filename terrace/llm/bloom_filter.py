@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrace.llm.columns import let
+
 WORD_BITS = 64
 # Small filters get this much room, which costs nothing and makes them all but exact.
 MIN_BITS = 1 << 10
@@ -49,15 +51,15 @@ def bits_needed(n_keys: int, error_rate: float) -> int:
     return max(MIN_BITS, math.ceil(-n_keys * math.log(error_rate) / math.log(2) ** 2))
 
 
-def prefiltered(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Spare a coming join most of the wide rows whose key is not in `wanted`, a stored column.
+def might_be_in(wanted: DataFrame, key: Column) -> Column:
+    """True for every key in `wanted`, a stored column, and false for most others.
 
-    No wanted row is ever lost. The filter's size is bounded, so with more than some ten million
-    keys it lets ever more rows through, and the join then drops them itself.
+    This spares a coming join the wide rows that cannot match. The filter's size is bounded, so with
+    more than some ten million keys it lets ever more rows through, and the join judges them itself.
     """
     n_keys = wanted.count()
     n_bits = min(bits_needed(n_keys, PREFILTER_ERROR_RATE), MAX_PREFILTER_BITS)
-    return rows.where(BloomFilter.of(wanted, n_keys, n_bits).admits(F.col(key)))
+    return let(key, BloomFilter.of(wanted, n_keys, n_bits).admits)
 
 
 def _word(position: Column) -> Column:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.llm.bloom_filter import prefiltered
+from terrace.llm.bloom_filter import might_be_in
 from terrace.llm.cluster import settle
 from terrace.llm.token_groups import Arrays, TokenGroup, form_group, links_between, prefix_entries
 from terrace.operators.graph import connected_components
@@ -189,7 +189,7 @@ def _open(groups: DataFrame, pairs: DataFrame, min_percent: int) -> DataFrame:
     requests = balanced_join(ends, demand, "group_id").selectExpr(
         "pair", "group_id", "pmod(xxhash64(pair), salts) AS salt"
     )
-    needed = prefiltered(groups, "group_id", ends.select("group_id"))
+    needed = groups.where(might_be_in(ends.select("group_id"), F.col("group_id")))
     copies = needed.join(demand, "group_id").selectExpr(
         "group_id", "group", "explode(sequence(0, salts - 1)) AS salt"
     )

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrace.llm.bloom_filter import prefiltered
+from terrace.llm.bloom_filter import might_be_in
 from terrace.llm.cluster import settle, ship_package
 from terrace.llm.columns import document_key, unused_name
 from terrace.llm.group_matrix import all_links, assign_groups, build_groups, connecting_links
@@ -66,13 +66,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     classes = _classify(docs, similarity).where("n_links > 0")
     verdicts = classes.groupBy("key").agg(F.max("leads").alias("leads"), F.count("*").alias("rows"))
     verdicts = settle(verdicts.where("NOT leads OR rows > 1"))
-    name = unused_name(docs, "_verdict")
+    name, suspect = unused_name(docs, "_verdict"), might_be_in(verdicts[["key"]], document_key())
 
     def rows_of(keys: DataFrame, how: str) -> DataFrame:
         listed = keys.select(F.col("key").alias(name))
-        return balanced_join(docs, listed, document_key() == F.col(name), how)
+        return balanced_join(docs.where(suspect), listed, document_key() == F.col(name), how)
 
-    sole, repeated = rows_of(verdicts, "left_anti"), verdicts.where("leads")
+    sole = docs.where(~suspect).union(rows_of(verdicts, "left_anti"))
+    repeated = verdicts.where("leads")
     if repeated.isEmpty():
         return sole
     rows = rows_of(repeated, "left_semi").select(
@@ -94,8 +95,9 @@ def _classify(docs: DataFrame, similarity: Similarity, count_links: bool = False
     sets = settle(_distinct_sets(members))
     linkable = settle(_linkable(sets, texts, similarity))
     assigned = assign_groups(linkable, similarity.group_tokens)
-    filled = balanced_join(prefiltered(texts, "key", linkable.select("key")), assigned, "key")
-    groups = settle(build_groups(filled.withColumn("tokens", _packed_tokens(width)), min_percent))
+    needed = texts.where(might_be_in(linkable.select("key"), F.col("key")))
+    filled = balanced_join(needed, assigned, "key").withColumn("tokens", _packed_tokens(width))
+    groups = settle(build_groups(filled, min_percent))
     links = (all_links if count_links else connecting_links)(groups, min_percent)
     classes = _classes(sets, links)
     return balanced_join(members, classes, ["digest", "check"], "left").selectExpr(
