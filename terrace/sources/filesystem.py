@@ -82,3 +82,7 @@ class FreshFolder(Folder):
     def discard_at_exit(self) -> None:
         """Have the folder removed when the application ends. Call this once it has content."""
         self._fs.deleteOnExit(self._path())
+
+    def keep(self) -> None:
+        """Take back `discard_at_exit`."""
+        self._fs.cancelDeleteOnExit(self._path())

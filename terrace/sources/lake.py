@@ -187,7 +187,7 @@ class LakeTable:
         loads: Sequence[Load] = (),
         clear: Collection[Any] = (),
     ) -> StagedWrite:
-        """Write the rows where no reader sees them. If that fails, their files are discarded.
+        """Write the rows where no reader sees them. Files that are never published are discarded.
 
         `replace_partitions` drops the stored partitions that the rows have values for, and also
         those in `clear`.
@@ -200,6 +200,7 @@ class LakeTable:
         except Exception:
             draft.discard()
             raise
+        draft.discard_at_exit()
         replaced = []
         if change == "replace_partitions":
             named = {*draft.names(), *(self.partition_folder(str(value)) for value in clear)}
@@ -286,6 +287,7 @@ class Lake:
         switch = Switch()
         for write in writes:
             write.add_to(switch)
+            write.draft.keep()
         publishing.carry_out(self.folder, switch)
         for write in writes:
             write.draft.discard()
