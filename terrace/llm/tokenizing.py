@@ -1,7 +1,8 @@
 """Turning texts into token ids with a `tokenizers` vocabulary file."""
 
+import re
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -9,14 +10,17 @@ from tokenizers import Tokenizer
 
 from terrace.llm.words import Splitter, offsets_of, ranges
 
-# A worker forgets the words it has encoded once they weigh this much.
-CACHE_BYTES = 160 << 20
+# Once the words that a worker has encoded weigh this much, it forgets the later and rarer half.
+CACHE_BYTES = 80 << 20
 ENTRY_OVERHEAD_BYTES = 130
-TEXTS_PER_CALL = 4096
 
 # Encoding these words one by one changes the ids of any tokenizer that sees white space.
 SPACING_PROBE = " One  two,\tthree's\n\n4 5\r\n(six)\x0bof the\x0c? "
 
+# Latin, Greek and Cyrillic letters, and the marks that commonly follow a word.
+LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x386, 0x460)])))
+MARKS = '!"#$%&)*,.:;?'
+
 
 class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never cut short.
@@ -31,9 +35,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = plain_specials
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        self.by_word = self._drops_white_space()
+        self.by_word = _drops_white_space(self._tokenizer)
+        self._words = _WordIds(self._tokenizer) if self.by_word else None
 
     @property
     def greatest_id(self) -> int:
@@ -44,47 +47,90 @@ class Encoder:
         if self.by_word:
             ids, offsets = self._encode_by_word(texts)
         else:
-            ids, offsets = self._encode_whole(texts.fill_null("").to_pylist())
+            ids, offsets = _unpack([_ids(self._tokenizer, own or "") for own in texts.to_pylist()])
         return np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
 
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = [
-            encoding.ids
-            for start in range(0, len(texts), TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + TEXTS_PER_CALL], add_special_tokens=False
-            )
-        ]
-        lengths = np.fromiter(map(len, lists), np.int64)
-        return np.fromiter(chain.from_iterable(lists), np.uint32), offsets_of(lengths)
-
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Splitter()(texts)
-        packed = self._look_up(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
-        ids = np.frombuffer(b"".join(packed), np.uint32)
-        lengths = np.fromiter(map(len, packed), np.int64) // ids.itemsize
-        starts, counts = offsets_of(lengths)[words.codes], lengths[words.codes]
-        return ids[ranges(starts, counts)], offsets_of(counts)[words.offsets]
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        ids, offsets = self._encode_whole(new)
-        packed, bounds = ids.tobytes(), (offsets * ids.itemsize).tolist()
-        self._known.update(zip(new, (packed[a:b] for a, b in zip(bounds, bounds[1:]))))
-        self._known_bytes += len(packed) + sum(map(len, new)) + ENTRY_OVERHEAD_BYTES * len(new)
-        return [self._known[word] for word in words]
-
-    def _drops_white_space(self) -> bool:
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(token.content.split() != [token.content] for token in added):
-            return False
-        whole, _ = self._encode_whole([SPACING_PROBE])
-        return np.array_equal(whole, self._encode_whole(SPACING_PROBE.split())[0])
+        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
+        ids, offsets = _unpack(list(map(self._words.__getitem__, vocabulary)))
+        counts = np.diff(offsets)[words.codes]
+        return ids[ranges(offsets[words.codes], counts)], offsets_of(counts)[words.offsets]
+
+
+class _WordIds(dict[str, bytes]):
+    """The packed ids of each word, encoded when it is first asked for.
+
+    The tokenizer spends most of its time on normalizing and splitting. If it turns a run of
+    `LETTERS` and a run of `MARKS` into one piece each, character by character, then words of that
+    form go straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model, self._weight = tokenizer, tokenizer.model, 0
+        self._images = _character_images(tokenizer)
+        letters, marks = (re.escape(_among(run, self._images)) for run in (LETTERS, MARKS))
+        self._simple = re.compile(f"([{letters}]+)([{marks}]*)") if self._images else None
+
+    def __missing__(self, word: str) -> bytes:
+        if self._weight > CACHE_BYTES:
+            while self._weight > CACHE_BYTES // 2:
+                self._weight -= _weight(*self.popitem())
+        self[word] = packed = self._encode(word)
+        self._weight += _weight(word, packed)
+        return packed
+
+    def _encode(self, word: str) -> bytes:
+        runs = self._simple and self._simple.fullmatch(word)
+        if not runs:
+            return _ids(self._tokenizer, word)
+        pieces = [self._model.tokenize(run.translate(self._images)) for run in runs.groups() if run]
+        return array("I", [token.id for tokens in pieces for token in tokens]).tobytes()
 
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str, plain_specials: bool = False) -> Encoder:
     """One encoder per process, so that the words it knows serve a worker's later tasks too."""
     return Encoder(definition, plain_specials)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _weight(word: str, packed: bytes) -> int:
+    return len(word) + len(packed) + ENTRY_OVERHEAD_BYTES
+
+
+def _unpack(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.frombuffer(b"".join(packed), np.uint32)
+    return ids, offsets_of(np.fromiter(map(len, packed), np.int64)) // ids.itemsize
+
+
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
+def _drops_white_space(tokenizer: Tokenizer) -> bool:
+    one_by_one = b"".join(_ids(tokenizer, word) for word in SPACING_PROBE.split())
+    single_words = all(token.split() == [token] for token in _added_tokens(tokenizer))
+    return single_words and one_by_one == _ids(tokenizer, SPACING_PROBE)
+
+
+def _character_images(tokenizer: Tokenizer) -> dict[int, str]:
+    """What each letter and mark has become when it reaches the model; none if that depends."""
+
+    def pieces(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    characters = set(LETTERS + MARKS)
+    if not tokenizer.pre_tokenizer or any(map(characters.issuperset, _added_tokens(tokenizer))):
+        return {}
+    images = {ord(own): found[0] for own in characters if len(found := pieces(own)) == 1}
+    runs = [2 * _among(run, images) for run in (LETTERS, MARKS)]
+    return images if pieces("".join(runs)) == [run.translate(images) for run in runs] else {}
+
+
+def _among(characters: str, images: dict[int, str]) -> str:
+    return "".join(character for character in characters if ord(character) in images)

@@ -1,7 +1,7 @@
 import os
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from terrace.llm.plane_format import Layout, PlaneReader, PlaneWriter
 from terrace.llm.queries import stored_token_checksums, tokenizer_path
 from terrace.llm.token_planes import read_token_planes, write_token_planes
-from terrace.llm.tokenizing import Encoder
+from terrace.llm.tokenizing import LETTERS, MARKS, Encoder
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, read_rows, with_clashing_columns
 
 TRICKY_CHARACTERS = st.sampled_from(" \t\n\x0b\x1c\x85\xa0́'sStΣİé1#<|>")
@@ -54,6 +54,12 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(both_encoders, texts):
     assert (4 * lengths).tolist() == list(map(len, expected))
 
 
+def test_words_that_bypass_the_splitter_get_the_same_ids(both_encoders):
+    encoder, tokenizer = both_encoders
+    text = " ".join(f"{one}a{one}{one}{mark}!" for one, mark in product(LETTERS, MARKS))
+    assert encoder.encode(pa.array([text]), 2)[0].tobytes() == packed_ids(tokenizer, text, 2)
+
+
 @pytest.mark.parametrize("id_bytes", [1, 2, 3, 4])
 @pytest.mark.parametrize("plane_bits", [1, 8])
 @pytest.mark.parametrize("n_ids", [13 * 7, 100])
