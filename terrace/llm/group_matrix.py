@@ -37,7 +37,7 @@ ENTRY_SCHEMA = (
     "token long, anchor long, n_sets long, min_size long, max_size long, group_id long,"
     " probes boolean"
 )
-LINK_SCHEMA = "set_id long, anchor long, n_links long"
+LINK_SCHEMA = "set_id long, anchor long, reached long, n_links long"
 
 
 def assign_groups(sets: DataFrame, group_tokens: int) -> DataFrame:
@@ -83,42 +83,54 @@ def build_groups(members: DataFrame, min_percent: int) -> DataFrame:
     return members.groupBy("group_id").agg(group.alias("group"))
 
 
-def all_links(groups: DataFrame, min_percent: int) -> DataFrame:
-    """Rows of `LINK_SCHEMA` that add up to every link. The work grows with their number."""
+def link_sets(groups: DataFrame, min_percent: int, count_links: bool) -> DataFrame:
+    """For each `set_id` with a link, the `family` of sets connected to it, and `n_links`.
+
+    With `count_links`, every candidate pair of groups is opened, and the work grows with the
+    number of links. Without, `n_links` is only a lower bound.
+    """
     entries = settle(_prefix_entries(groups, min_percent))
-    pairs = _candidate_pairs(entries, entries, min_percent)
-    return _links_within(groups).union(_open(groups, settle(pairs), min_percent))
+    if count_links:
+        pairs = settle(_candidate_pairs(entries.where("probes"), entries, min_percent))
+        links = _open(groups, pairs, min_percent)
+        roots = connected_components(links, "anchor", "reached")
+    else:
+        links, roots = _connect(groups, entries, min_percent)
+    members = groups.selectExpr("inline(arrays_zip(group.set_ids, group.anchors, group.n_links))")
+    found = links.drop("reached").union(members).where("n_links > 0")
+    counted = found.groupBy("set_id", "anchor").agg(F.sum("n_links").alias("n_links"))
+    return _with_family(counted, roots).drop("anchor")
 
 
-def connecting_links(groups: DataFrame, min_percent: int) -> DataFrame:
-    """Rows of `LINK_SCHEMA` that connect the same sets as all links would.
+def _connect(
+    groups: DataFrame, entries: DataFrame, min_percent: int
+) -> tuple[DataFrame, DataFrame]:
+    """Links between groups that connect the same anchors as all would, and those components.
 
     First each entry is held only against its token's hub, the entry with the most sets. Two
     entries that this connects to their hub need not meet, which keeps the work for a huge family
     of near copies in proportion to its size. Every other entry then meets all its candidates.
     """
-    entries = settle(_prefix_entries(groups, min_percent))
-    hub = F.max_by(F.struct("*"), F.struct("n_sets", "anchor")).alias("hub")
+    hub = F.max_by(F.struct("*"), F.struct("n_sets", -F.col("anchor"))).alias("hub")
     hubs = entries.where("NOT probes").groupBy("token").agg(hub).select("hub.*")
     opened = settle(_candidate_pairs(entries, hubs, min_percent))
-    links = _links_within(groups).union(_open(groups, opened, min_percent))
-    roots = connected_components(links, "set_id", "anchor")
-
-    def with_family(rows: DataFrame) -> DataFrame:
-        rooted = lookup(rows, roots, {"anchor": "node"}, {"family": "component"})
-        return rooted.withColumn("family", F.coalesce("family", "anchor"))
+    to_hubs = _open(groups, opened, min_percent)
+    roots = connected_components(to_hubs, "anchor", "reached")
 
-    loose = balanced_join(with_family(entries), with_family(hubs), ["token", "family"], "left_anti")
-    loose = settle(loose)
-    remaining = _candidate_pairs(loose, entries, min_percent).union(
-        _candidate_pairs(entries, loose, min_percent)
-    )
-    return links.union(_open(groups, settle(remaining.subtract(opened)), min_percent))
+    sides = (_with_family(rows, roots) for rows in (entries, hubs))
+    loose = balanced_join(*sides, ["token", "family"], "left_anti")
+    candidates = _candidate_pairs(loose, entries, min_percent)
+    remaining = settle(candidates.join(opened, opened.columns, "left_anti"))
+    if remaining.isEmpty():
+        return to_hubs, roots
+    others = _open(groups, remaining, min_percent)
+    edges = roots.union(others.select("anchor", "reached"))
+    return to_hubs.union(others), connected_components(edges, *roots.columns)
 
 
-def _links_within(groups: DataFrame) -> DataFrame:
-    members = groups.selectExpr("inline(arrays_zip(group.set_ids, group.anchors, group.n_links))")
-    return members.toDF("set_id", "anchor", "n_links").where("n_links > 0")
+def _with_family(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = lookup(rows, roots, {"anchor": "node"}, {"family": "component"})
+    return rooted.withColumn("family", F.coalesce("family", "anchor"))
 
 
 def _prefix_entries(groups: DataFrame, min_percent: int) -> DataFrame:
@@ -151,26 +163,28 @@ def _prefix_entries(groups: DataFrame, min_percent: int) -> DataFrame:
     return _map_batches(groups.join(shared, "group_id").where(enough), entries, ENTRY_SCHEMA)
 
 
-def _candidate_pairs(probing: DataFrame, probed: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs of different groups whose entries agree in a token and fit in size."""
+def _candidate_pairs(some: DataFrame, others: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs of groups in which a probing entry meets a probed one of a fitting size."""
 
     def by_group(entries: DataFrame) -> DataFrame:
-        return entries.groupBy("token", "group_id").agg(
+        return entries.groupBy("token", "probes", "group_id").agg(
             F.min("min_size").alias("min_size"), F.max("max_size").alias("max_size")
         )
 
-    larger = by_group(probing.where("probes")).alias("larger")
-    smaller = by_group(probed.where("NOT probes")).alias("smaller")
-    fitting = F.expr(
-        "larger.token = smaller.token AND larger.group_id != smaller.group_id"
-        " AND smaller.min_size <= larger.max_size"
-        f" AND 100 * smaller.max_size >= {min_percent} * larger.min_size"
-    )
-    pairs = balanced_join(larger, smaller, fitting).selectExpr(
-        "least(larger.group_id, smaller.group_id) AS left_id",
-        "greatest(larger.group_id, smaller.group_id) AS right_id",
+    def fit(larger: str, smaller: str) -> str:
+        return (
+            f"{smaller}.min_size <= {larger}.max_size"
+            f" AND 100 * {smaller}.max_size >= {min_percent} * {larger}.min_size"
+        )
+
+    meet = F.expr(
+        "a.token = b.token AND a.probes != b.probes AND a.group_id != b.group_id"
+        f" AND IF(a.probes, {fit('a', 'b')}, {fit('b', 'a')})"
     )
-    return pairs.distinct()
+    pairs = balanced_join(by_group(some).alias("a"), by_group(others).alias("b"), meet)
+    return pairs.selectExpr(
+        "least(a.group_id, b.group_id) AS left_id", "greatest(a.group_id, b.group_id) AS right_id"
+    ).distinct()
 
 
 def _open(groups: DataFrame, pairs: DataFrame, min_percent: int) -> DataFrame:

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from terrace.llm.bloom_filter import might_be_in
 from terrace.llm.cluster import settle, ship_package
 from terrace.llm.columns import document_key, unused_name
-from terrace.llm.group_matrix import all_links, assign_groups, build_groups, connecting_links
+from terrace.llm.group_matrix import assign_groups, build_groups, link_sets
 from terrace.llm.own_tokens import count_own_tokens
 from terrace.llm.shingles import set_digest, shingle_sets
-from terrace.operators.graph import connected_components
 from terrace.operators.joins import balanced_join
 
 # A set's least tokens, from which its group is chosen.
@@ -98,8 +97,7 @@ def _classify(docs: DataFrame, similarity: Similarity, count_links: bool = False
     needed = texts.where(might_be_in(linkable.select("key"), F.col("key")))
     filled = balanced_join(needed, assigned, "key").withColumn("tokens", _packed_tokens(width))
     groups = settle(build_groups(filled, min_percent))
-    links = (all_links if count_links else connecting_links)(groups, min_percent)
-    classes = _classes(sets, links)
+    classes = _classes(sets, link_sets(groups, min_percent, count_links))
     return balanced_join(members, classes, ["digest", "check"], "left").selectExpr(
         "key",
         "size AS n_shingles",
@@ -154,16 +152,13 @@ def _linkable(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
 
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """For each set with copies or links: its documents' `n_links`, and their `leader`'s key."""
-    counts = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    roots = connected_components(links, "set_id", "anchor").withColumnRenamed("node", "set_id")
-    labelled = sets.join(counts, "set_id", "left").join(roots, "set_id", "left")
-    linked = labelled.selectExpr(
+    labelled = sets.join(links, "set_id", "left").selectExpr(
         "digest",
         "check",
         "first",
-        "coalesce(component, set_id) AS component",
+        "coalesce(family, set_id) AS family",
         "coalesce(n_links, 0) + copies - 1 AS n_links",
-    ).where("n_links > 0")
-    linked = settle(linked)
-    leaders = linked.groupBy("component").agg(F.min("first")["key"].alias("leader"))
-    return balanced_join(linked, leaders, "component").drop("first", "component")
+    )
+    linked = settle(labelled.where("n_links > 0"))
+    leaders = linked.groupBy("family").agg(F.min("first")["key"].alias("leader"))
+    return balanced_join(linked, leaders, "family").drop("first", "family")

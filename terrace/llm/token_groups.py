@@ -82,7 +82,7 @@ def prefix_entries(group: TokenGroup, spread: np.ndarray, lengths: np.ndarray) -
 
 
 def links_between(left: TokenGroup, right: TokenGroup, min_percent: int) -> Arrays | None:
-    """For each set with links into the other group, their number and an anchor that they reach.
+    """For each set with links into the other group: their number, and the least anchor `reached`.
 
     The right group is opened only if a left set overlaps its union enough.
     """
@@ -92,12 +92,17 @@ def links_between(left: TokenGroup, right: TokenGroup, min_percent: int) -> Arra
     opened = _qualifying(right, np.isin(right.union, left.union, assume_unique=True), min_percent)
     linked = _linked(queries, opened, min_percent)
     ours, theirs = np.nonzero(linked)
-    set_ids = np.concatenate([left.set_ids[queries.members], right.set_ids[opened.members]])
-    n_links = np.concatenate(
-        [linked @ right.copies[opened.members], left.copies[queries.members] @ linked]
-    )
-    anchors, found = _anchors(set_ids, ours, theirs + len(queries.members)), n_links > 0
-    return {"set_id": set_ids[found], "anchor": anchors[found], "n_links": n_links[found]}
+    anchors = np.concatenate([left.anchors[queries.members], right.anchors[opened.members]])
+    distinct, nodes = np.unique(anchors, return_inverse=True)
+    rows = {
+        "set_id": np.concatenate([left.set_ids[queries.members], right.set_ids[opened.members]]),
+        "anchor": anchors,
+        "reached": _anchors(distinct, nodes[ours], nodes[theirs + len(queries.members)])[nodes],
+        "n_links": np.concatenate(
+            [linked @ right.copies[opened.members], left.copies[queries.members] @ linked]
+        ),
+    }
+    return {name: values[rows["n_links"] > 0] for name, values in rows.items()}
 
 
 def _qualifying(group: TokenGroup, held: np.ndarray, min_percent: int) -> _Opened:
