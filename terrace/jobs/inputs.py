@@ -64,6 +64,10 @@ SCHEMAS = {
     "flow_steps": """
         step_id bigint, pipeline_name string, step_name string, stage_name string,
         depends_on array<string>, max_retries int""",
+    "student_registrations": """
+        registration_id bigint, first_name string, middle_name string, last_surname string,
+        birth_date string, email string, school_id bigint, audit_round int,
+        audit_person_id bigint""",
     "dq_rules": """
         rule_id bigint, table_name string, column_name string, rule_kind string,
         check_operator string, expected bigint""",

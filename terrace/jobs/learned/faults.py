@@ -1,24 +1,15 @@
 """Learning from past audits which school associations are likely to be wrong."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.dates import school_year
 from terrace.functions.parsing import written_date
 from terrace.jobs.inputs import CHANGE_ORDER, Inputs
+from terrace.jobs.learned.signs import fit_signs, with_probability
 from terrace.operators.joins import balanced_join
 from terrace.operators.latest import latest_per_key
 from terrace.sources.lake import Lake
-from terrace.sources.workspace import materialize
-
-FEATURE_SLOTS = 4096
-# Enough to keep the weight of a rare sign finite, and little enough to let a few rows speak.
-REGULARIZATION = 0.0003
-MAX_ITERATIONS = 25
 
 UNINFORMED_SCORE = 0.5
 
@@ -36,32 +27,13 @@ def learned_faulty_associations(
     rows = balanced_join(inputs["school_associations"], _birth_dates(inputs), "student_usi", "left")
     described = rows.withColumns(signs)
     current = described.where(F.col("school_year") >= current_year).drop("audit_faulty")
-    # Every sign takes few values, so any number of audited rows shrinks to a small weighted table.
-    examples = materialize(
-        described.where((F.col("school_year") < current_year) & F.col("audit_faulty").isin(0, 1))
-        .groupBy("audit_faulty", *signs)
-        .count()
-    )
-    if examples.select("audit_faulty").distinct().count() < 2:
-        return current.select("association_id", F.lit(UNINFORMED_SCORE).alias("fault_score"))
-
+    audited = (F.col("school_year") < current_year) & F.col("audit_faulty").isin(0, 1)
     path = Lake(spark, lake_dir).fresh_path("models/faulty_associations")
-    _fit(examples, list(signs)).save(path)
-    scored = PipelineModel.load(path).transform(current)
-    return scored.select("association_id", vector_to_array("probability")[1].alias("fault_score"))
-
-
-def _fit(examples: DataFrame, signs: list[str]) -> PipelineModel:
-    hasher = FeatureHasher(inputCols=signs, outputCol="features", numFeatures=FEATURE_SLOTS)
-    regression = LogisticRegression(
-        labelCol="audit_faulty",
-        weightCol="count",
-        regParam=REGULARIZATION,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-    )
-    in_fixed_order = examples.sortWithinPartitions(*examples.columns)
-    return PipelineModel([hasher, regression.fit(hasher.transform(in_fixed_order))])
+    model = fit_signs(described.where(audited), "audit_faulty", signs, path)
+    if model is None:
+        return current.select("association_id", F.lit(UNINFORMED_SCORE).alias("fault_score"))
+    scored = with_probability(model, current, "fault_score")
+    return scored.select("association_id", "fault_score")
 
 
 def _birth_dates(inputs: Inputs) -> DataFrame:

@@ -6,11 +6,8 @@ duplicates to expect, and how often true duplicates agree on each combination of
 strangers would agree follows from how common the values are.
 
 Students are grouped by what they agree on and never compared in pairs. A placeholder that half the
-table shares is merely a common value, which proves nothing and links nobody.
-
-To allow for a typo, the block of students who agree on two fields is split by the spellings of a
-third with one letter left out. Two values that are a slip or a swap apart share such a spelling,
-however large the block. Their Levenshtein distance then weakens the evidence.
+table shares is merely a common value, which proves nothing and links nobody. Where a group allows
+for a typo, the Levenshtein distance weakens its evidence.
 """
 
 from math import log
@@ -19,34 +16,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.compare import all_of
-from terrace.functions.parsing import written_date
-from terrace.functions.text import PADDING, plain_letters, trimmed
 from terrace.jobs.inputs import CHANGE_ORDER, Inputs
+from terrace.jobs.learned.blocking import (
+    FIELDS,
+    MATCH_KEYS,
+    MAX_EDITS,
+    NEAR,
+    comparable,
+    memberships,
+    spellings,
+    terms_of,
+)
 from terrace.jobs.silver.derived import shared_id_links
 from terrace.operators.joins import balanced_join, lookup
 from terrace.operators.latest import latest_per_key
 from terrace.session import run_together
 from terrace.sources.workspace import materialize, materialize_counted
 
-FIELDS = ("first", "last", "born", "email", "first_sound", "last_sound")
-
-# The combinations of fields on which two records may agree. Emails are made from first names, so
-# those two are never taken as independent evidence.
-MATCH_KEYS = (
-    ("first", "last", "born"),
-    ("first_sound", "last_sound", "born"),
-    ("last", "born"),
-    ("first", "born"),
-    ("email", "born"),
-    ("email", "last"),
-    ("last", "born", "near_first"),
-    ("first", "born", "near_last"),
-    ("first", "last", "near_born"),
-)
-# Marks the last field of a match key as one that may hold a typo.
-NEAR = "near_"
-MAX_EDITS = 2
-
 # One person may have been registered this often. A larger group must share a default value.
 PLAUSIBLE_KEYS = 50
 
@@ -71,7 +57,7 @@ def match_students(students: DataFrame, min_probability: float) -> DataFrame:
     links = shared_id_links(students).toDF(*_PAIR).distinct()
     records, (known, known_count), student_count = run_together(
         students.sparkSession,
-        lambda: materialize(_comparable(students)),
+        lambda: materialize(comparable(students, "student_usi", *CHANGE_ORDER)),
         lambda: materialize_counted(links),
         students.select("student_usi").distinct().count,
     )
@@ -79,7 +65,7 @@ def match_students(students: DataFrame, min_probability: float) -> DataFrame:
     agreements = _agreements_among(known, records)
     key_log_odds = [log(prior_odds * (count + 1) / (known_count + 2)) for count in agreements]
 
-    members = materialize(_memberships(records))
+    members = materialize(memberships(records, "student_usi"))
     groups = _weigh_groups(members, records, student_count, key_log_odds)
     # Each edit could have struck any letter, so strangers come that near so many times more often.
     log_odds = F.expr("log_odds - edit_distance * ln(length(spelling))")
@@ -97,19 +83,6 @@ def match_students(students: DataFrame, min_probability: float) -> DataFrame:
     )
 
 
-def _comparable(students: DataFrame) -> DataFrame:
-    """Undo what varies between two entries of one value: case, padding, accents, date format."""
-    email = F.replace(F.lower(trimmed("email", PADDING)), F.lit(" at "), F.lit("@"))
-    return students.select(
-        "student_usi",
-        *CHANGE_ORDER,
-        plain_letters("first_name").alias("first"),
-        plain_letters("last_surname").alias("last"),
-        written_date("birth_date").cast("string").alias("born"),
-        email.alias("email"),
-    ).withColumns({"first_sound": F.soundex("first"), "last_sound": F.soundex("last")})
-
-
 def _agreements_among(pairs: DataFrame, records: DataFrame) -> list[int]:
     """For each match key, the number of pairs whose latest records agree on it."""
     latest = latest_per_key(records, ["student_usi"], CHANGE_ORDER, FIELDS)
@@ -121,42 +94,7 @@ def _agreements_among(pairs: DataFrame, records: DataFrame) -> list[int]:
 
 def _agree(field: str) -> Column:
     a, b = (F.col(f"{side}.{field.removeprefix(NEAR)}") for side in "ab")
-    return F.arrays_overlap(_spellings(a), _spellings(b)) if field.startswith(NEAR) else a == b
-
-
-def _spellings(value: Column) -> Column:
-    """The hashes of a value as it is, and with each of its letters left out."""
-    places = F.sequence(F.lit(1), F.length(value) + 1)
-    return F.transform(places, lambda place: F.xxhash64(F.overlay(value, F.lit(""), place, 1)))
-
-
-def _terms(field: str) -> Column:
-    """The hashes under which a record is filed for a field; null if it has no value."""
-    value = F.col(field.removeprefix(NEAR))
-    exact = F.when(value.isNotNull(), F.array(F.xxhash64(value)))
-    spellings = _spellings(value) if field.startswith(NEAR) else exact
-    return F.transform(spellings, lambda spelling: F.xxhash64(F.lit(field), spelling))
-
-
-def _memberships(records: DataFrame) -> DataFrame:
-    """The groups that each student is in, with their `spelling` of the match key's last field."""
-    keys = (
-        F.struct(
-            F.concat(*map(_terms, block)).alias("block"),
-            _terms(last).alias("splits"),
-            F.col(last.removeprefix(NEAR)).alias("spelling"),
-        )
-        for *block, last in MATCH_KEYS
-    )
-    return (
-        records.drop(*CHANGE_ORDER)
-        .distinct()
-        .select("student_usi", F.posexplode(F.array(*keys)).alias("match_key", "key"))
-        .where("key.block IS NOT NULL")
-        .withColumn("split", F.explode("key.splits"))
-        .groupBy("student_usi", "match_key", F.expr("array_append(key.block, split) AS terms"))
-        .agg(F.min("key.spelling").alias("spelling"))
-    )
+    return F.arrays_overlap(spellings(a), spellings(b)) if field.startswith(NEAR) else a == b
 
 
 def _weigh_groups(
@@ -164,7 +102,7 @@ def _weigh_groups(
 ) -> DataFrame:
     """For each group of several students, its least key and the odds that they are one person."""
     fields = dict.fromkeys(field for key in MATCH_KEYS for field in key)
-    terms = F.flatten(F.array_compact(F.array(*map(_terms, fields))))
+    terms = F.flatten(F.array_compact(F.array(*map(terms_of, fields))))
     holders = (
         records.select("student_usi", F.explode(terms).alias("term"))
         .groupBy("term")

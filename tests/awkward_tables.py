@@ -106,6 +106,9 @@ class AwkwardTables:
             "flow_steps": self.flow_steps(),
             "dq_rules": self.rules(),
             "code_values": [(code, "set", *self.draw(TEXTS[1:])) for code in CODES[1:-1]],
+            "student_registrations": self.numbered(
+                120, (TEXTS, TEXTS, few_texts, DATE_TEXTS, TEXTS, SCHOOLS, CODES[:3], CODES)
+            ),
         }
 
     def draw(self, *pools) -> tuple:

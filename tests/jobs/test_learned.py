@@ -1,6 +1,6 @@
 """Learned checks are judged on rows that they did not learn from."""
 
-from math import isfinite
+from math import comb, isfinite
 from pathlib import Path
 from statistics import median
 
@@ -12,6 +12,7 @@ from terrace.jobs.learned.anomalies import learned_batch_anomalies
 from terrace.jobs.learned.durations import learned_step_duration
 from terrace.jobs.learned.faults import learned_faulty_associations
 from terrace.jobs.learned.matching import learned_student_matching, match_students
+from terrace.jobs.learned.registrations import learned_registration_matching
 from terrace.jobs.silver.derived import student_identity_clusters
 from tests.support import bag, duckdb_rows
 
@@ -128,6 +129,26 @@ def test_a_shared_placeholder_links_nobody(spark, sample_dir):
     assert links.where(anonymous).isEmpty()
 
 
+def test_forms_of_the_second_audit_are_grouped_as_its_auditors_did(spark, sample_dir):
+    audited = Inputs(spark, sample_dir)["student_registrations"].where("audit_round = 2")
+    people = learned_registration_matching(spark, sample_dir).join(audited, "registration_id")
+    forms = people.select("person_id", "audit_person_id").collect()
+    found, true, both = (
+        sum(comb(size, 2) for size in bag(form[part] for form in forms).values())
+        for part in (0, 1, slice(None))
+    )
+    print(f"precision {both / found:.3f}, recall {both / true:.3f}")
+    assert both / found >= 0.85 and both / true >= 0.85
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_every_form_gets_one_person(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    people = learned_registration_matching(spark, data_dir).where("person_id <= registration_id")
+    every_form = duckdb_rows(data_dir, "SELECT registration_id FROM student_registrations")
+    assert bag(people.select("registration_id")) == bag(every_form)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(
     ("job", "column", "highest"),
