@@ -12,6 +12,7 @@ from terrace.jobs.flows.drill import configured_flow_run
 from terrace.jobs.flows.transforms import roster_preview
 from terrace.jobs.flows.warehouse import Warehouse, enrollment_report
 from terrace.jobs.history.merges import merge_enrollment_versions
+from terrace.jobs.history.rollback import RevocableEnrollments
 from terrace.jobs.inputs import Inputs
 from terrace.jobs.monitoring.compaction import compact_run_log
 from terrace.operators import checks
@@ -141,6 +142,17 @@ def test_a_failed_fact_leaves_the_whole_star_as_it_was(spark, lake, growing_dirs
     assert bag(gold.read("gold/dim_school")[ids]) >= schools
 
 
+def test_nights_can_be_withdrawn_one_at_a_time_and_again(spark, lake, awkward_dir):
+    inputs, nights = Inputs(spark, awkward_dir), [date(2025, 9, 2), date(2025, 5, 1)]
+    baseline, changes = inputs["target_enrollments"], inputs.keyed("source_enrollments")
+    withdrawn, never_loaded = (RevocableEnrollments(lake.area(name)) for name in "ab")
+    withdrawn.load(baseline, changes)
+    for night in [*nights, nights[0]]:
+        withdrawn.withdraw([night])
+    never_loaded.load(baseline, changes.where(~changes.load_date.isin(nights)))
+    assert bag(withdrawn.current.read()) == bag(never_loaded.current.read())
+
+
 def test_a_placeholder_keeps_its_key_when_the_student_arrives(spark, lake, sample_dir, tmp_path):
     for feed in ("source_students.parquet", "source_enrollments.parquet"):
         early = [("load_date", "<", date(2025, 7, 1))]

@@ -9,7 +9,9 @@ from terrace.operators import checks, scd
 from terrace.operators.periods import merge_periods
 from terrace.operators.temporal import as_of_join
 from terrace.operators.vault import Hub, Link, Satellite
-from tests.support import bag, frame
+from terrace.session import overridden
+from terrace.sources.workspace import materialize
+from tests.support import bag, frame, planned
 
 HISTORY = "key int, value string, start_date date, end_date date, current_flag int"
 
@@ -42,6 +44,16 @@ def test_scd2_versions_a_change_from_null_and_is_idempotent(spark):
     assert bag(scd.scd2_merge(once, source, ["key"], ["value"], day(6))) == bag(once)
 
 
+def test_scd2_shuffles_no_closed_version(spark):
+    history = frame(spark, HISTORY, [(1, "A", day(0), day(1), 0), (1, "B", day(1), None, 1)])
+    source = frame(spark, "key int, value string", [(1, "C")])
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, settings):
+        plan = planned(scd.scd2_merge(materialize(history), source, ["key"], ["value"], day(5)))
+    closed_branch = plan.split("FileScan")[0]
+    assert "Union" in closed_branch and "Exchange" not in closed_branch
+
+
 STATES = st.dictionaries(st.integers(0, 9), st.sampled_from([None, "A", "B"]), min_size=5)
 
 
@@ -125,3 +137,10 @@ def test_satellite_grows_alike_in_one_load_or_nightly(spark):
     first_night = satellite.new_rows(source.where(source.load_date == day(0)), order=[])
     assert bag(first_night.union(satellite.new_rows(source, [], first_night))) == bag(at_once)
     assert satellite.new_rows(source, [], at_once).isEmpty()
+
+
+def test_a_satellite_can_ignore_what_is_older_than_an_unchanged_state(spark):
+    changes = [(1, day(0), 1, "A"), (1, day(1), 3, "A"), (1, day(2), 2, "B"), (1, day(3), 4, "C")]
+    source = frame(spark, "key int, load_date date, at int, x string", changes)
+    rows = Satellite(["key"], ["x"], newest_wins=True).new_rows(source, order=["at"])
+    assert bag(rows.select("load_date", "x")) == bag([(day(0), "A"), (day(3), "C")])
