@@ -115,7 +115,6 @@ def test_matching_recovers_duplicates_whose_ids_were_hidden(spark, sample_dir, s
     wanted = {key for key, master in masters.items() if master in hidden and key != master}
     precision = len(right) / len(links)
     recall = len(wanted & {link.student_usi for link in right}) / len(wanted)
-    print(f"precision {precision:.3f}, recall {recall:.3f}")
     assert precision >= 0.85 and recall >= 0.85
 
 
@@ -137,7 +136,6 @@ def test_forms_of_the_second_audit_are_grouped_as_its_auditors_did(spark, sample
         sum(comb(size, 2) for size in bag(form[part] for form in forms).values())
         for part in (0, 1, slice(None))
     )
-    print(f"precision {both / found:.3f}, recall {both / true:.3f}")
     assert both / found >= 0.85 and both / true >= 0.85
 
 
