@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from terrace.llm.cluster import ship_package
 from terrace.llm.sampling import sample_by_label
-from terrace.llm.words import as_bytes
+from terrace.llm.words import as_bytes, slices
 from terrace.sources.workspace import scratch_table
 
 BAD, GOOD = 0, 1
@@ -91,7 +91,8 @@ def _score(docs: DataFrame, model: QualityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.scores(as_bytes(texts)))
+        scores = [model.scores(as_bytes(texts[rows])) for rows in slices(texts)]
+        return pa.array(np.concatenate(scores))
 
     return score("text")
 

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from terrace.llm.words import Splitter, offsets_of, ranges
 
 # Once the words that a worker has encoded weigh this much, it forgets the later and rarer half.
-CACHE_BYTES = 80 << 20
+CACHE_BYTES = 64 << 20
 ENTRY_OVERHEAD_BYTES = 130
 
 # Encoding these words one by one changes the ids of any tokenizer that sees white space.
