@@ -1,4 +1,4 @@
-"""What Python tasks need on a cluster: this package's code, and a way into the shared folders."""
+"""What Python tasks need on a cluster: this code, small batches and a way into shared folders."""
 
 import zipfile
 from pathlib import Path
@@ -10,9 +10,11 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 import terrace
+from terrace.llm.words import SLICE_BYTES
 from terrace.session import overridden
 from terrace.sources.workspace import fresh_folder, materialize
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -24,6 +26,18 @@ def locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Send tasks the package, and from now on one slice of rows at a time.
+
+    A batch is held several times over outside the heap, by the executor and by its Python worker.
+    Its size is read when a result is computed, so it has to stay set for the session. A size that
+    the user has chosen is left alone.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+    ship_package(spark)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make the package importable in tasks, whether or not the executors have it installed."""
     if spark.sparkContext in _supplied:

@@ -9,7 +9,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrace.llm.cluster import ship_package
+from terrace.llm.cluster import prepare_tasks
 from terrace.llm.sampling import sample_by_label
 from terrace.llm.words import as_bytes, slices
 from terrace.sources.workspace import scratch_table
@@ -87,7 +87,7 @@ def remove_low_quality(docs: DataFrame, model: QualityModel, threshold: float =
 
 
 def _score(docs: DataFrame, model: QualityModel) -> Column:
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

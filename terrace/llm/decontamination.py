@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from terrace.llm.cluster import locate, ship_package
+from terrace.llm.cluster import locate, prepare_tasks
 from terrace.llm.columns import with_fields
 from terrace.llm.suffix_array import NO_WORD, SuffixArray
 from terrace.llm.words import SLICE_BYTES, Splitter, offsets_of, ranges, run_starts, slices
@@ -43,7 +43,8 @@ def mark_contamination(
     it starts in the document (`start`) and the item (`item_start`).
 
     Null and empty texts match nothing. Items that share an id, or have none, are reported as one.
-    `shard_bytes` changes no result; larger shards need more memory and fewer searches.
+    `shard_bytes` changes no result; larger shards need more memory and fewer searches. A shard is
+    cut from one Arrow batch, so raise the session's batch size along with it.
     """
     marked = with_fields(docs, _overlap(benchmark, min_words, shard_bytes))
     return marked.withColumn("contaminated", F.col("n_hit") > 0)
@@ -69,7 +70,7 @@ def longest_matches(marked: DataFrame) -> DataFrame:
 
 
 def _overlap(benchmark: DataFrame, min_words: int, shard_bytes: int) -> Column:
-    ship_package(benchmark.sparkSession)
+    prepare_tasks(benchmark.sparkSession)
     folder = fresh_folder(benchmark.sparkSession, "benchmark")
     items = benchmark.selectExpr("string(item_id) AS item_id", "text AS text").distinct()
     items.hint("rebalance").write.parquet(folder.uri)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.llm.bloom_filter import might_be_in
-from terrace.llm.cluster import settle, ship_package
+from terrace.llm.cluster import prepare_tasks, settle
 from terrace.llm.columns import document_key, unused_name
 from terrace.llm.group_matrix import assign_groups, build_groups, link_sets
 from terrace.llm.own_tokens import count_own_tokens
@@ -87,7 +87,7 @@ def _classify(docs: DataFrame, similarity: Similarity, count_links: bool = False
 
     Unless links are counted, `n_links` is a lower bound that is 0 only if there are none.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     width, min_percent = similarity.shingle_words, similarity.min_percent
     texts = docs.select(document_key().alias("key"), F.col("text").alias("text"))
     members = settle(texts.select("key", _describe(width).alias("set")).select("key", "set.*"))

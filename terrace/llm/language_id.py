@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from terrace.llm.cluster import ship_package
+from terrace.llm.cluster import prepare_tasks
 from terrace.llm.columns import with_fields
 from terrace.llm.crf import Chains, Field, Trainer
 from terrace.llm.sampling import sample_by_label
@@ -86,7 +86,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is `und` with score 0, as is any text for a model that
     knows no language.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     slice_bytes = SLICE_BYTES // (1 + len(model.languages) // LANGUAGES_PER_SLICE)
 
     @F.arrow_udf(from_arrow_type(LABELLING))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.llm.cluster import locate, ship_package
+from terrace.llm.cluster import locate, prepare_tasks
 from terrace.llm.prefix_scan import scan_preceding
 from terrace.session import task_count
 from terrace.sources.workspace import materialize
@@ -37,7 +37,7 @@ def count_tokens(
     document that is not `terminated`. An empty file or folder has no documents, and a file that
     ends within an id is an error.
     """
-    ship_package(spark)
+    prepare_tasks(spark)
     id_type = np.dtype(dtype)
     block_bytes = block_ids * id_type.itemsize
 

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.llm.cluster import locate, ship_package
+from terrace.llm.cluster import locate, prepare_tasks
 from terrace.llm.plane_format import Layout, PlaneReader, PlaneWriter
 from terrace.llm.prefix_scan import scan_preceding
 from terrace.llm.tokenizing import shared_encoder
@@ -51,7 +51,7 @@ def write_token_planes(
     folder = Folder(spark, path)
     if folder.exists():
         raise FileExistsError(path)
-    ship_package(spark)
+    prepare_tasks(spark)
     uri = folder.qualified_uri()
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     id_bits = max(shared_encoder(definition).greatest_id, end_id).bit_length()
@@ -87,7 +87,7 @@ def read_token_planes(spark: SparkSession, path: str) -> DataFrame:
     `start` counts the ids of all documents before it. `ids` holds its ids, the end id included, as
     little-endian unsigned 32-bit integers. A damaged file is an error.
     """
-    ship_package(spark)
+    prepare_tasks(spark)
     uri = Folder(spark, path).qualified_uri()
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{uri}/manifest")
     placed = scan_preceding(manifest, [], ["part", "file"], {"start": (F.sum, "n_ids")})

@@ -54,7 +54,7 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of whole texts, each of at most `max_bytes` or else a single text.
+    """Consecutive runs of whole texts, each ending with the text that takes it to `max_bytes`.
 
     Arrow would hold on to what each run has freed, in a worker that outlives the task. That memory
     is given back before the next run.
@@ -62,7 +62,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     ends = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1)
+        stop = int(np.clip(np.searchsorted(ends, ends[start] + max_bytes), start + 1, len(texts)))
         yield slice(start, stop)
         pa.default_memory_pool().release_unused()
         start = stop
