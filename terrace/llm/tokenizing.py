@@ -6,13 +6,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from terrace.llm.words import Splitter, offsets_of, ranges
+from terrace.llm.words import Splitter, offsets_of
 
 # Once the words that a worker has encoded weigh this much, it forgets the later and rarer half.
-CACHE_BYTES = 64 << 20
-ENTRY_OVERHEAD_BYTES = 130
+CACHE_BYTES = 20 << 20
+CACHE_CHUNKS = 64
+CACHE_SCHEMA = pa.schema({"word": pa.large_string(), "ids": pa.list_(pa.uint32())})
 
 # Encoding these words one by one changes the ids of any tokenizer that sees white space.
 SPACING_PROBE = " One  two,\tthree's\n\n4 5\r\n(six)\x0bof the\x0c? "
@@ -52,14 +54,14 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Splitter()(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        ids, offsets = _unpack(list(map(self._words.__getitem__, vocabulary)))
-        counts = np.diff(offsets)[words.codes]
-        return ids[ranges(offsets[words.codes], counts)], offsets_of(counts)[words.offsets]
+        encoded = self._words.look_up(words.vocabulary).take(words.codes)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets].astype(np.int64)
 
 
-class _WordIds(dict[str, bytes]):
-    """The packed ids of each word, encoded when it is first asked for.
+class _WordIds:
+    """The ids of each word, encoded when it is first asked for.
+
+    Known words are kept in Arrow columns, in a fraction of the memory of as many Python objects.
 
     The tokenizer spends most of its time on normalizing and splitting. If it turns a run of
     `LETTERS` and a run of `MARKS` into one piece each, character by character, then words of that
@@ -67,18 +69,30 @@ class _WordIds(dict[str, bytes]):
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._model, self._weight = tokenizer, tokenizer.model, 0
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._known = CACHE_SCHEMA.empty_table()
         self._images = _character_images(tokenizer)
         letters, marks = (re.escape(_among(run, self._images)) for run in (LETTERS, MARKS))
         self._simple = re.compile(f"([{letters}]+)([{marks}]*)") if self._images else None
 
-    def __missing__(self, word: str) -> bytes:
-        if self._weight > CACHE_BYTES:
-            while self._weight > CACHE_BYTES // 2:
-                self._weight -= _weight(*self.popitem())
-        self[word] = packed = self._encode(word)
-        self._weight += _weight(word, packed)
-        return packed
+    def look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of these distinct words."""
+        places = pc.index_in(self._known["word"], words)
+        known_ids = self._known["ids"].filter(places.is_valid())
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        ids = pa.concat_arrays([*known_ids.chunks, self._learn(words.take(unknown))])
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
+
+    def _learn(self, words: pa.Array) -> pa.ListArray:
+        ids, offsets = _unpack(list(map(self._encode, words.to_numpy(zero_copy_only=False))))
+        encoded = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        known = self._known
+        while known.nbytes > CACHE_BYTES:
+            known = known.slice(0, len(known) // 2)
+        known = pa.concat_tables([known, pa.table([words, encoded], schema=CACHE_SCHEMA)])
+        self._known = known.combine_chunks() if known["word"].num_chunks > CACHE_CHUNKS else known
+        return encoded
 
     def _encode(self, word: str) -> bytes:
         runs = self._simple and self._simple.fullmatch(word)
@@ -98,10 +112,6 @@ def _ids(tokenizer: Tokenizer, text: str) -> bytes:
     return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
-def _weight(word: str, packed: bytes) -> int:
-    return len(word) + len(packed) + ENTRY_OVERHEAD_BYTES
-
-
 def _unpack(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     ids = np.frombuffer(b"".join(packed), np.uint32)
     return ids, offsets_of(np.fromiter(map(len, packed), np.int64)) // ids.itemsize

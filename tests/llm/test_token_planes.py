@@ -60,6 +60,14 @@ def test_words_that_bypass_the_splitter_get_the_same_ids(both_encoders):
     assert encoder.encode(pa.array([text]), 2)[0].tobytes() == packed_ids(tokenizer, text, 2)
 
 
+def test_forgotten_words_are_encoded_again(both_encoders, monkeypatch):
+    monkeypatch.setattr("terrace.llm.tokenizing.CACHE_BYTES", 4000)
+    monkeypatch.setattr("terrace.llm.tokenizing.CACHE_CHUNKS", 2)
+    encoder, tokenizer = both_encoders
+    for text in [prose(seed % 7, 60) for seed in range(30)]:
+        assert encoder.encode(pa.array([text]), 2)[0].tobytes() == packed_ids(tokenizer, text, 2)
+
+
 @pytest.mark.parametrize("id_bytes", [1, 2, 3, 4])
 @pytest.mark.parametrize("plane_bits", [1, 8])
 @pytest.mark.parametrize("n_ids", [13 * 7, 100])
