@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Tasks work on this much text at a time, which bounds their memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # An odd multiplier with well-spread bits: 2**64 over the golden ratio.
 GOLDEN_RATIO_BITS = np.uint64(0x9E3779B97F4A7C15)
 
