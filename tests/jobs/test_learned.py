@@ -1,5 +1,6 @@
 """Learned checks are judged on rows that they did not learn from."""
 
+from hashlib import sha256
 from math import comb, isfinite
 from pathlib import Path
 from statistics import median
@@ -14,7 +15,7 @@ from terrace.jobs.learned.faults import learned_faulty_associations
 from terrace.jobs.learned.matching import learned_student_matching, match_students
 from terrace.jobs.learned.registrations import learned_registration_matching
 from terrace.jobs.silver.derived import student_identity_clusters
-from tests.support import bag, duckdb_rows
+from tests.support import bag, duckdb_rows, frame
 
 
 @pytest.fixture
@@ -31,6 +32,21 @@ def altered(spark, sample_dir, tmp_path):
     return write
 
 
+@pytest.fixture
+def people_of(spark, sample_dir, tmp_path):
+    """The person of each of some unaudited forms, numbered from 0 and added to the sample."""
+
+    def match(forms: list[tuple]) -> list[int]:
+        table = "student_registrations"
+        rows = [(number, *form, None, None) for number, form in enumerate(forms)]
+        extended = Inputs(spark, sample_dir)[table].union(frame(spark, SCHEMAS[table], rows))
+        extended.write.parquet(str(tmp_path / f"{table}.parquet"))
+        people = dict(learned_registration_matching(spark, str(tmp_path)).collect())
+        return [people[number] for number in range(len(forms))]
+
+    return match
+
+
 @pytest.fixture(scope="module")
 def fault_scores(spark, sample_dir):
     return dict(learned_faulty_associations(spark, sample_dir).collect())
@@ -139,6 +155,28 @@ def test_forms_of_the_second_audit_are_grouped_as_its_auditors_did(spark, sample
     assert both / found >= 0.85 and both / true >= 0.85
 
 
+@pytest.mark.parametrize("namesakes", [2, 150])
+def test_forms_that_meet_only_among_namesakes_are_matched(people_of, namesakes):
+    # Made-up people of one name, each with two undated forms whose emails are a slip apart.
+    words = [sha256(bytes([number])).hexdigest() for number in range(namesakes)]
+    words = [word.translate(str.maketrans("0123456789", "ghijklmnop")) for word in words]
+    forms = [
+        ("Quill", word, "Zarvane", None, f"{word}{slip}@mail.example", school)
+        for school, word in enumerate(words)
+        for slip in ("", "x")
+    ]
+    assert people_of(forms) == [number - number % 2 for number in range(len(forms))]
+
+
+def test_copies_of_a_form_are_one_person_unless_they_say_nothing(people_of):
+    # The forms are made up.
+    form = ("Quill", "Oren", "Zarvane", "1971-02-03", "quill@mail.example", 1)
+    crossed, blank = ("Zarvane", "Oren", "Quill", *form[3:]), (None,) * 6
+    other = ("Ysolde", "Pim", "Wexlow", "1968-11-25", "ysolde@mail.example", 2)
+    forms = [form, crossed, form, crossed, other, other, blank, blank]
+    assert people_of(forms) == [0, 0, 0, 0, 4, 4, 6, 7]
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_every_form_gets_one_person(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
