@@ -14,6 +14,9 @@ from terrace.sources.workspace import materialize
 
 CATALOGUE_FILE = Path(__file__).with_name("known_licenses.yaml")
 
+# What follows this line only tells how to apply a licence, and copies often leave it out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 # From the least to the most restrictive.
 CATEGORIES = ["public-domain", "permissive", "copyleft", "non-commercial", "proprietary"]
 
@@ -60,6 +63,10 @@ def known_licenses(spark: SparkSession, file: Path = CATALOGUE_FILE) -> DataFram
             *(notice.format(name=name) for notice in catalogue["notices"] for name in cited),
             *(f"{title}\n{body}" for body in bodies for title in ["", *cited]),
         ]
+        if "file" in entry:
+            published = (file.parent / entry["file"]).read_text(encoding="utf-8")
+            terms, end, _ = published.partition(END_OF_TERMS)
+            texts += sorted({terms, terms + end, published})
         rows += [{"license": identifier, "category": entry["category"], "text": t} for t in texts]
     schema = "array<struct<license: string, category: string, text: string>>"
     return spark.tvf.inline(F.from_json(F.lit(json.dumps(rows)), schema))

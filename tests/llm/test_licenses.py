@@ -25,6 +25,34 @@ def findings(spark, texts: list[str | None]) -> list[tuple]:
     return scanned.select("licenses", "whole_text_license", "license_category").collect()
 
 
+def published(name: str) -> str:
+    file = CATALOGUE_FILE.with_name("license_texts") / f"{name.removesuffix('-only')}.txt"
+    return file.read_text(encoding="utf-8")
+
+
+def test_long_licences_are_known_by_their_full_texts(spark):
+    copyleft = ["CC-BY-SA-4.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0"]
+    kinds = {"Apache-2.0": "permissive", "CC0-1.0": "public-domain"}
+    kinds |= dict.fromkeys(copyleft, "copyleft")
+    texts = [textwrap.indent(published(name), "# ") for name in kinds]
+    # The appendix of this licence quotes the header for "any later version".
+    quoted = {"GPL-3.0-only": ["GPL-3.0-or-later"]}
+    wanted = [([name, *quoted.get(name, [])], name, kind) for name, kind in kinds.items()]
+    assert findings(spark, texts) == wanted
+
+
+def test_the_appendix_of_a_licence_is_optional_but_its_terms_are_not(spark):
+    apache = published("Apache-2.0")
+    # The holder and the changed term are made up.
+    texts = [
+        apache.replace("[yyyy] [name of copyright owner]", "2020 Nobody"),
+        apache.partition("APPENDIX")[0],
+        apache.partition("END OF TERMS")[0],
+        apache.replace("royalty-free", "royalty-bearing"),
+    ]
+    assert [whole for _, whole, _ in findings(spark, texts)] == [*["Apache-2.0"] * 3, None]
+
+
 def test_layout_copyright_lines_and_spelling_make_no_difference(spark):
     # The holders are made up.
     rewrapped = textwrap.fill(MIT.upper(), 24, initial_indent=" * ", subsequent_indent=" * ")
