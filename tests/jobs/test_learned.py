@@ -15,7 +15,7 @@ from terrace.jobs.learned.faults import learned_faulty_associations
 from terrace.jobs.learned.matching import learned_student_matching, match_students
 from terrace.jobs.learned.registrations import learned_registration_matching
 from terrace.jobs.silver.derived import student_identity_clusters
-from tests.support import bag, duckdb_rows, frame
+from tests.support import bag, duckdb_rows, frame, recorded_writes
 
 
 @pytest.fixture
@@ -168,6 +168,19 @@ def test_forms_that_meet_only_among_namesakes_are_matched(people_of, namesakes):
     assert people_of(forms) == [number - number % 2 for number in range(len(forms))]
 
 
+def test_pairs_of_namesakes_are_judged_without_being_stored(spark, sample_dir, people_of):
+    # Made-up people who have only their name in common.
+    words = [sha256(bytes([number])).hexdigest() for number in range(250)]
+    forms = [
+        ("Quill", word, "Zarvane", None, f"{word}@mail.example", school)
+        for school, word in enumerate(words)
+    ]
+    with recorded_writes() as writes:
+        assert people_of(forms) == list(range(len(forms)))
+    form_count = Inputs(spark, sample_dir)["student_registrations"].count() + len(forms)
+    assert max(write.row_count for write in writes) <= form_count
+
+
 def test_copies_of_a_form_are_one_person_unless_they_say_nothing(people_of):
     # The forms are made up.
     form = ("Quill", "Oren", "Zarvane", "1971-02-03", "quill@mail.example", 1)
