@@ -55,9 +55,10 @@ def learned_student_matching(
 def match_students(students: DataFrame, min_probability: float) -> DataFrame:
     """Match on all rows of a student feed, so that former names and emails count too."""
     links = shared_id_links(students).toDF(*_PAIR).distinct()
+    changes = comparable(students, "student_usi", *CHANGE_ORDER)
     records, (known, known_count), student_count = run_together(
         students.sparkSession,
-        lambda: materialize(comparable(students, "student_usi", *CHANGE_ORDER)),
+        lambda: materialize(latest_per_key(changes, ["student_usi", *FIELDS], CHANGE_ORDER)),
         lambda: materialize_counted(links),
         students.select("student_usi").distinct().count,
     )
@@ -97,17 +98,23 @@ def _agree(field: str) -> Column:
     return F.arrays_overlap(spellings(a), spellings(b)) if field.startswith(NEAR) else a == b
 
 
+def _holders(records: DataFrame) -> DataFrame:
+    """The number of students who hold each `term`. Tasks count theirs before they shuffle any."""
+
+    def terms(field: str) -> Column:
+        values = F.collect_set(field.removeprefix(NEAR))
+        return F.flatten(F.transform(values, lambda value: terms_of(field, value)))
+
+    fields = dict.fromkeys(field for key in MATCH_KEYS for field in key)
+    held = records.groupBy("student_usi").agg(F.concat(*map(terms, fields)).alias("terms"))
+    each = held.select(F.explode(F.array_distinct("terms")).alias("term"))
+    return each.groupBy("term").agg(F.count("*").alias("holders"))
+
+
 def _weigh_groups(
     members: DataFrame, records: DataFrame, student_count: int, key_log_odds: list[float]
 ) -> DataFrame:
     """For each group of several students, its least key and the odds that they are one person."""
-    fields = dict.fromkeys(field for key in MATCH_KEYS for field in key)
-    terms = F.flatten(F.array_compact(F.array(*map(terms_of, fields))))
-    holders = (
-        records.select("student_usi", F.explode(terms).alias("term"))
-        .groupBy("term")
-        .agg(F.count_distinct("student_usi").alias("holders"))
-    )
     shared = (
         members.groupBy("match_key", "terms")
         .agg(
@@ -125,7 +132,7 @@ def _weigh_groups(
     log_odds = F.get(F.lit(key_log_odds), "match_key") - F.greatest(independent, together)
     names = F.lit(["+".join(key) for key in MATCH_KEYS])
     return (
-        balanced_join(shared.withColumn("term", F.explode("terms")), holders, "term")
+        balanced_join(shared.withColumn("term", F.explode("terms")), _holders(records), "term")
         .groupBy("match_key", "terms", "matched_usi", "matched_spelling", "size")
         .agg(log_odds.alias("log_odds"))
         .withColumn("matched_on", F.get(names, "match_key"))
