@@ -144,3 +144,15 @@ def test_a_satellite_can_ignore_what_is_older_than_an_unchanged_state(spark):
     source = frame(spark, "key int, load_date date, at int, x string", changes)
     rows = Satellite(["key"], ["x"], newest_wins=True).new_rows(source, order=["at"])
     assert bag(rows.select("load_date", "x")) == bag([(day(0), "A"), (day(3), "C")])
+
+
+def test_a_satellite_shuffles_no_hashes_as_text(spark):
+    rows = [(1, day(0), "A"), (1, day(1), "A"), (1, day(2), "B")]
+    source = materialize(frame(spark, "key int, load_date date, x string", rows))
+    satellite = Satellite(["key"], ["x"])
+    stored = materialize(satellite.new_rows(source.where(source.load_date == day(0)), order=[]))
+    added = satellite.new_rows(source, [], stored)
+    assert bag(added.select("load_date", "x")) == bag([(day(2), "B")])
+    after_shuffles, _, before = planned(added).partition("Exchange")
+    assert "sha2(" in after_shuffles
+    assert "sha2(" not in before and "unhex(" in before
