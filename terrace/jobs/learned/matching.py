@@ -124,15 +124,18 @@ def _weigh_groups(
         )
         .where("size > 1")
     )
+    # Added in the order of the key's fields, or the join's row order would round ties either way.
+    share, places = F.log((F.col("holders") - 1) / student_count), range(max(map(len, MATCH_KEYS)))
+    independent = sum(F.sum(F.when(F.col("place") == n, share).otherwise(0.0)) for n in places)
     # Values that come together far more often than by chance, such as a default name with a
     # default birth date, are not independent. The group's own share of all pairs then counts.
-    independent = F.sum(F.log((F.col("holders") - 1) / student_count))
     size = F.col("size")
     together = F.when(size > PLAUSIBLE_KEYS, 2 * F.log((size - 1) / student_count))
     log_odds = F.get(F.lit(key_log_odds), "match_key") - F.greatest(independent, together)
     names = F.lit(["+".join(key) for key in MATCH_KEYS])
+    by_term = shared.select("*", F.posexplode("terms").alias("place", "term"))
     return (
-        balanced_join(shared.withColumn("term", F.explode("terms")), _holders(records), "term")
+        balanced_join(by_term, _holders(records), "term")
         .groupBy("match_key", "terms", "matched_usi", "matched_spelling", "size")
         .agg(log_odds.alias("log_odds"))
         .withColumn("matched_on", F.get(names, "match_key"))

@@ -15,6 +15,7 @@ from terrace.jobs.learned.faults import learned_faulty_associations
 from terrace.jobs.learned.matching import learned_student_matching, match_students
 from terrace.jobs.learned.registrations import learned_registration_matching
 from terrace.jobs.silver.derived import student_identity_clusters
+from terrace.session import overridden
 from tests.support import bag, duckdb_rows, frame, recorded_writes
 
 
@@ -134,6 +135,14 @@ def test_matching_recovers_duplicates_whose_ids_were_hidden(spark, sample_dir, s
     assert precision >= 0.85 and recall >= 0.85
 
 
+def test_ties_between_match_keys_do_not_depend_on_the_join(spark, sample_dir):
+    data_dir, results = str(Path(sample_dir).with_name("sf0.1")), []
+    for threshold in ("-1", "100m"):
+        with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            results.append(bag(learned_student_matching(spark, data_dir)))
+    assert results[0] == results[1]
+
+
 def test_a_shared_placeholder_links_nobody(spark, sample_dir):
     placeholders = {"first_name": "Unknown", "last_surname": "Pupil", "birth_date": "2000-01-01"}
     anonymous = F.col("student_usi") % 3 == 0
