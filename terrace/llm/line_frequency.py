line_frequency: count documents only for lines that are common

Symptom: Removing frequent lines shuffled 359 MB for 0.51 GB of documents, although no text is shuffled.
Evidence: Every line went through three shuffles with its document key and host (75, 75 and 84 MB): the distinct count ran twice, and the join back took all lines, of which only 13 % occur often enough to matter.
Fix: Count occurrences by digest first and give only the lines above the lower limit to the exact count, which is stored and so runs once. No broadcast is hinted; Spark decides from the stored sizes.
Effect: at 0.6 GB of input CPU 774 -> 779 s, shuffle 0.50 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.30 GB, longest task 31 -> 33 s, peak JVM execution memory of a task 84 -> 69 MB; at 6 GB of input CPU 4847 -> 4550 s, shuffle 4.91 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 13.31 -> 12.95 GB, longest task 76 -> 65 s, peak JVM execution memory of a task 537 -> 268 MB; with hot keys, at 0.6 GB of input CPU 455 -> 454 s, shuffle 0.14 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.40 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 72 -> 69 MB.

@@ -40,7 +40,7 @@ def remove_frequent_lines(
     Lines without a word always stay. A null host is a host of its own. Rows that agree in id, text
     and host count as one document, and each gets the result. A null text stays null, not kept.
     """
-    removals = _removals(_lines(docs, host), limits)
+    removals = _removals(_candidates(_lines(docs, host), limits), limits)
     match, total = unused_name(docs, "_removal"), unused_name(docs, "_words")
     sized = docs.withColumn(total, word_count(text_or_empty()))
     lines = F.col(match)["lines"]
@@ -82,15 +82,30 @@ def _lines(docs: DataFrame, host: str) -> DataFrame:
     )
 
 
+def _candidates(lines: DataFrame, limits: LineLimits) -> DataFrame:
+    """The lines that occur more often than the lower limit, stored. No other can be frequent.
+
+    Most lines are rare. Counting occurrences rules them out by their digests alone, whereas
+    counting documents shuffles a key and a host with each.
+    """
+    limit = min(limits.max_host_documents, limits.max_corpus_documents)
+    common = lines.groupBy("digest").count().where(F.col("count") > limit).select("digest")
+    return materialize(balanced_join(lines, materialize(common), "digest", "left_semi"))
+
+
 def _removals(lines: DataFrame, limits: LineLimits) -> DataFrame:
     """For each document `key` with frequent lines, their positions and their number of words."""
-    on_host = lines.groupBy("digest", "host").agg(F.count_distinct("key").alias("on_host"))
+    on_host = materialize(
+        lines.groupBy("digest", "host").agg(F.count_distinct("key").alias("on_host"))
+    )
     overall = on_host.groupBy("digest").agg(F.sum("on_host").alias("overall"))
     widespread = overall.where(F.col("overall") > limits.max_corpus_documents)
     frequent = balanced_join(on_host, widespread, "digest", "left").where(
         (F.col("on_host") > limits.max_host_documents) | F.isnotnull("overall")
     )
-    removed = balanced_join(lines, frequent, ["digest", "host"], "left_semi")
+    # Once stored, its size is known, and Spark shuffles the lines only if it is large.
+    boilerplate = materialize(frequent.select("digest", "host"))
+    removed = balanced_join(lines, boilerplate, ["digest", "host"], "left_semi")
     per_document = removed.groupBy("key").agg(
         F.collect_set(F.struct("position", "n_words")).alias("removed")
     )

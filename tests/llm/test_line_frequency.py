@@ -1,12 +1,14 @@
 from collections import Counter
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from terrace.llm.line_frequency import LineLimits, remove_frequent_lines
 from terrace.llm.text_statistics import with_text_statistics
+from terrace.session import overridden
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns, words_of
-from tests.support import bag, frame
+from tests.support import bag, frame, planned, recorded_writes
 
 LIMITS = LineLimits(max_host_documents=2, max_corpus_documents=4, min_words_left=2)
 REPETITIVE_TEXT = st.lists(st.sampled_from(["a ", "a ", "a ", "b\t", "é#\n", "\n"]), max_size=60)
@@ -67,3 +69,36 @@ def test_repeated_lines_and_rows_count_as_one_document(spark):
     text = "the refrain\nthe refrain\nthe refrain"
     rows = [*[(1, "a", text)] * 3, (None, "a", text), (2, "a", None), (3, "a", "")]
     assert cleaned(spark, rows) == bag((doc_id, own, bool(own)) for doc_id, _, own in rows)
+
+
+def test_documents_are_counted_once_and_only_for_common_lines(spark):
+    rows = [(n, "a", f"own {'x' * n}\nmore {'y' * n}" + "\nShare" * (n < 3)) for n in range(30)]
+    docs = frame(spark, "doc_id long, source string, text string", rows)
+    with recorded_writes() as writes:
+        result = remove_frequent_lines(docs, limits=LIMITS)
+    assert bag(result.where("n_lines_removed = 1").select("doc_id")) == bag([(0,), (1,), (2,)])
+    assert "count(distinct" not in planned(result)
+    assert [write.row_count for write in writes if "count(distinct" in write.plan] == [1]
+
+
+@pytest.mark.parametrize(("host_limit", "corpus_limit", "broadcast"), [(2, 9, "-1"), (9, 2, "10m")])
+def test_the_lower_limit_holds_exactly_with_nulls_and_copies(
+    spark, host_limit, corpus_limit, broadcast
+):
+    texts = [
+        (None, "thrice\ntwice", "twice"),
+        (1, "thrice\nown", "own"),
+        *[(1, "thrice\ntwice\ntwice", "twice\ntwice")] * 2,
+        (2, None, None),
+        (3, "", ""),
+    ]
+    rows = [(doc_id, None, text) for doc_id, text, _ in texts]
+    docs = frame(spark, "doc_id long, source string, text string", rows)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast}):
+        result = remove_frequent_lines(docs, limits=LineLimits(host_limit, corpus_limit))
+        assert bag(result.select("doc_id", "text", "clean_text")) == bag(texts)
+
+
+def test_a_corpus_may_be_empty_or_have_no_common_line(spark):
+    assert cleaned(spark, []) == bag([])
+    assert cleaned(spark, [(1, "a", "own words")]) == bag([(1, "own words", True)])
