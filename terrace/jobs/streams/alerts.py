stream_stalled_steps: join only the slots that can match

Symptom: Tracking stalled steps shuffled 182 MB for a run log of 13 MB.
Evidence: Every slot of a delivery was shuffled twice to look up stored events, of which a few dozen matched, and the ends of every slot were shuffled a second time to meet starts that were nearly all cleared.
Fix: Filter before both joins. Rows later than all stored events skip the lookup, which also serves the failure alerts, and slots without a start after their last end are dropped as soon as they are aggregated.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 598 -> 585 s, shuffle 2.43 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.69 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1991 -> 1608 s, shuffle 14.81 -> 10.32 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 4.11 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 641 -> 530 s, shuffle 2.68 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.72 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -100,21 +100,25 @@ def _alerts(failures: DataFrame) -> DataFrame:
 
 
 def _stalled_attempts(marks: DataFrame) -> DataFrame:
-    """Of all ends, only the last in an attempt's slot and the first in the next need be tried."""
+    """Of all ends, only the last in an attempt's slot and the first in the next need be tried.
+
+    Most slots have no start after their last end. They hold nothing stalled and skip the join.
+    """
     timeout = F.lit(timedelta(minutes=STALL_MINUTES))
-    time = F.col("logged_at")
+    time, is_start = F.col("logged_at"), F.col("is_start")
     in_slot = time < F.col("slot") + timeout
-    ends = (
-        marks.where("NOT is_start")
-        .groupBy(*_STALL_KEY)
+    open_slots = (
+        marks.groupBy(*_STALL_KEY)
         .agg(
-            F.max(F.when(in_slot, time)).alias("last_end"),
-            F.min(F.when(~in_slot, time)).alias("next_end"),
+            F.max(F.when(is_start, time)).alias("last_start"),
+            F.max(F.when(~is_start & in_slot, time)).alias("last_end"),
+            F.min(F.when(~is_start & ~in_slot, time)).alias("next_end"),
         )
+        .where(F.isnotnull("last_start") & ~holds(F.col("last_end") >= F.col("last_start")))
     )
     cleared = (F.col("last_end") >= time) | (F.col("next_end") <= time + timeout)
     return (
-        balanced_join(marks.where("is_start"), ends, _STALL_KEY, "left")
+        balanced_join(marks.where(is_start), open_slots, _STALL_KEY)
         .where(~holds(cleared))
         .select(*_STALL_KEY, time.alias("started_at"))
         .distinct()

@@ -85,7 +85,7 @@ def refresh_touched_keys(
 
     def handle(delivery: DataFrame, load: Load) -> None:
         stored = events.read(events.partitions_of(delivery))
-        touched = delivery.select(*events.keys).distinct()
+        touched = _not_after(delivery, stored, events.time).select(*events.keys).distinct()
         with scratch_table(balanced_join(stored, touched, events.keys, "left_semi")) as earlier:
             old, new = compute(earlier), compute(earlier.unionByName(delivery))
             writes = run_together(
@@ -157,6 +157,13 @@ def keep_totals(totals: DataFrame, target: LakeTable) -> DataFrame:
     return target.read()
 
 
+def _not_after(delivery: DataFrame, stored: DataFrame, time: str | None) -> DataFrame:
+    """Where each key has a fixed `time`, rows later than all stored ones share no key with them."""
+    if not time:
+        return delivery
+    return delivery.where(F.col(time) <= stored.select(F.max(time)).scalar())
+
+
 def _unseen(delivery: DataFrame, table: KeyedTable, partitions: list[str]) -> DataFrame:
     unseen = delivery.distinct().join(table.read(partitions), list(table.keys), "left_anti")
     return unseen.select(*delivery.columns)
